@@ -56,7 +56,7 @@ class Audit:
     @cached_property
     def _prepared(self) -> DataFrame:
         """The rows with the working columns that the rules look at."""
-        prepared = self.rows.withColumns({name: build() for name, build in self.suite.derived.items()})
+        prepared = self.suite.with_derived(self.rows)
         for rule in self.suite.rules:
             if isinstance(rule, Unique) and rule != self._unique_id and rule.marker not in prepared.columns:
                 key = [*self.batch_columns, rule.column]

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from numbers import Real
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -139,3 +139,7 @@ class Suite:
     def labels(self) -> list[str]:
         """The rules' labels, in order."""
         return [rule.label for rule in self.rules]
+
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        """Add the derived columns that ``rows`` lack. Rows that have them can be audited without their source."""
+        return rows.withColumns({name: build() for name, build in self.derived.items() if name not in rows.columns})

@@ -15,7 +15,6 @@ from vialtrace.plans.curation.merging import merge_records, merge_verdicts, refr
 from vialtrace.plans.curation.rollback import withdraw_batch
 from vialtrace.plans.curation.transform import ingest_and_transform, transform, update_silver
 from vialtrace.plans.loading.ingest import publish_feed
-from vialtrace.plans.loading.queries import land_extracts
 from vialtrace.runtime import side_by_side
 from vialtrace.settings import DEFAULT_BREACH_MINUTES, DEFAULT_WINDOW_DAYS, REPORTING_DATE, Settings
 from vialtrace.study import Study
@@ -117,7 +116,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, as_of: date = date(2026,
     study = Study(spark, data_dir)
     return ingest_and_transform(
         spark,
-        land_extracts(study, *FEEDS),
+        study.land_extracts(*FEEDS),
         Warehouse.scratch(spark).root,
         Settings(as_of=as_of),
         history={feed: study.delivered(feed) for feed in FEEDS},

@@ -38,16 +38,8 @@ LOG_AND_RANGE_ENDS = (
 )
 
 
-def land_extracts(study: Study, *feeds: Feed) -> str:
-    """Lay the study's extract lines of some feeds out as CSV files in a new landing folder."""
-    folder = scratch_folder(study.spark, "landing")
-    wanted = F.col("feed").isin([feed.name for feed in feeds])
-    Landing(study.spark, folder).lay_out(study.extract_lines().filter(wanted))
-    return folder
-
-
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> AuditedTable:
-    landing = Landing(spark, land_extracts(Study(spark, data_dir), feed))
+    landing = Landing(spark, Study(spark, data_dir).land_extracts(feed))
     return ingest_feed(landing, Warehouse.scratch(spark), feed)
 
 
@@ -78,7 +70,7 @@ def ingest_dosing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled ingest over all CSV files, and report what became of each batch."""
-    return ingest(spark, land_extracts(Study(spark, data_dir), *FEEDS), Warehouse.scratch(spark).root)
+    return ingest(spark, Study(spark, data_dir).land_extracts(*FEEDS), Warehouse.scratch(spark).root)
 
 
 def publish_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vialtrace.anomalies import Detector
 from vialtrace.feeds import SHIPMENTS, Feed
 from vialtrace.operators.versions import current_wide_rows, latest_versions
+from vialtrace.runtime import scratch_folder
 from vialtrace.settings import REPORTING_DATE, Settings
+from vialtrace.sources.landing import Landing
 from vialtrace.trackers import TRACKER_SCHEMA
 
 EXTRACT_LINE_SCHEMA = "file_name string, line_no long, feed string, batch_date date, line_text string"
@@ -49,6 +52,13 @@ class Study:
         """The lines of CSV files that have not been ingested yet."""
         return self._table("extract_lines", EXTRACT_LINE_SCHEMA)
 
+    def land_extracts(self, *feeds: Feed) -> str:
+        """Lay the extract lines of some feeds out as CSV files, and return the new landing folder."""
+        folder = scratch_folder(self.spark, "landing")
+        wanted = F.col("feed").isin([feed.name for feed in feeds])
+        Landing(self.spark, folder).lay_out(self.extract_lines().filter(wanted))
+        return folder
+
     def published(self, feed: Feed, derive: RowWiseStep = lambda rows: rows) -> DataFrame:
         """All versions that pass the audit, with the columns that silver derives.
 

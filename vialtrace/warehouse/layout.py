@@ -34,13 +34,17 @@ class Warehouse:
         """The current version of each of a feed's published records."""
         return CurrentTable(self.spark, f"{self.root}/silver/{feed.name}", feed.id_column)
 
+    def gold_path(self, name: str) -> str:
+        """The folder of a gold table."""
+        return f"{self.root}/gold/{name}"
+
     def gold(self, name: str, partition_by: str | None = None) -> Table:
         """A table of verdicts or a stored report."""
-        return Table(self.spark, f"{self.root}/gold/{name}", partition_by)
+        return Table(self.spark, self.gold_path(name), partition_by)
 
     def merged_gold(self, name: str, feed: Feed) -> CurrentTable:
         """A table of verdicts that batches are merged into directly, without a silver table in between."""
-        return CurrentTable(self.spark, f"{self.root}/gold/{name}_merged", feed.id_column)
+        return CurrentTable(self.spark, self.gold_path(f"{name}_merged"), feed.id_column)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of a gold table and return them as read back from it."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,13 @@ class Table:
     Args:
         path: The table's folder.
         partition_by: A non-null column or SQL expression with few values, by which writes are split.
-        version: An earlier version to open in place of the latest.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, version: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
-        self._manifest = Manifest(spark, path, version)
+        self._manifest = Manifest(spark, path)
 
     @property
     def version(self) -> int:
@@ -52,9 +50,11 @@ class Table:
         """The folders of each partition, by the partition's value as text."""
         return self._manifest.content.get("partitions", {})
 
-    def at_version(self, version: int) -> Table:
+    def at_version(self, version: int) -> Self:
         """The table as it was after ``version`` commits."""
-        return Table(self.spark, self.path, self._partition_by, version)
+        earlier = copy.copy(self)
+        earlier._manifest = Manifest(self.spark, self.path, version)
+        return earlier
 
     def partitions_changed_since(self, earlier: Table) -> list[str]:
         """The partitions that were added, rewritten or dropped after an earlier version."""
