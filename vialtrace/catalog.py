@@ -19,6 +19,7 @@ PACKAGES = (
     "plans.dosing",
     "plans.enrollment",
     "streaming",
+    "models",
 )
 
 

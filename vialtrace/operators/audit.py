@@ -103,6 +103,10 @@ class Audit:
         """The rows that have nothing wrong in themselves. Another row of their id may still spoil them."""
         return self._prepared.filter(self._row_is_sound).select(*self.rows.columns)
 
+    def with_soundness(self, name: str) -> DataFrame:
+        """Every row, with a column that says whether it is one of :meth:`sound_rows`."""
+        return self._prepared.select(*self.rows.columns, self._row_is_sound.alias(name))
+
     def shared_failures(self, findings: DataFrame) -> DataFrame:
         """The part of ``findings`` that a row can't tell from its own values: failed ids with several rows."""
         return findings.filter(self._has_id & F.expr("row_count > 1 AND NOT is_valid")).select(
