@@ -46,3 +46,18 @@ def equal_stretches(values: Column) -> Column:
     return adjacent(
         let(values, edges), lambda start, end: F.struct(start.alias("start"), (end - start).alias("length"))
     )
+
+
+def stretches_where(values: Column, holds: Callable[[Column], Column]) -> Column:
+    """The maximal stretches of neighbours for which ``holds`` is true, as an array of arrays."""
+
+    def cut(bound: Column, hits: Column) -> Column:
+        # Along a stretch, a hit's position and its number among the hits grow in step.
+        stretches = equal_stretches(F.transform(hits, lambda position, number: position - number))
+        return F.transform(stretches, lambda each: F.slice(bound, hits[each["start"]] + 1, each["length"]))
+
+    def split(bound: Column) -> Column:
+        hits = F.array_remove(F.transform(bound, lambda value, at: F.when(holds(value), at).otherwise(-1)), -1)
+        return let(hits, lambda bound_hits: cut(bound, bound_hits))
+
+    return let(values, split)

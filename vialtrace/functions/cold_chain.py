@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vialtrace.functions.arrays import equal_stretches, let
+from vialtrace.functions.arrays import let, stretches_where
 from vialtrace.functions.instants import minutes_between
 from vialtrace.functions.readings import ordered_readings, strays_from
 from vialtrace.settings import DEFAULT_BREACH_MINUTES
@@ -31,26 +31,24 @@ def excursion_runs(log: Column, min_c: Column, max_c: Column) -> Column:
     A log that never leaves its range gives null without being sorted, as does a null range.
     """
 
-    def runs(times: Column, excursions: Column) -> Column:
-        def describe(stretch: Column) -> Column:
-            start, length = stretch["start"], stretch["length"]
-            first, last = F.get(times, start), F.get(times, start + length - 1)
-            return F.struct(
-                first.alias("run_start"),
-                last.alias("run_end"),
-                minutes_between(first, last).alias("duration_minutes"),
-                length.cast("long").alias("readings"),
-                F.array_max(F.slice(excursions, start + 1, length)).alias("peak_c"),
-            )
-
-        stretches = equal_stretches(F.transform(excursions, lambda degrees: degrees > 0))
-        return F.transform(F.filter(stretches, lambda each: F.get(excursions, each["start"]) > 0), describe)
-
-    def runs_of(readings: Column) -> Column:
-        excursions = F.transform(readings["temp_c"], lambda temp_c: excursion(temp_c, min_c, max_c))
-        return let(readings["timestamp"], lambda times: let(excursions, lambda degrees: runs(times, degrees)))
-
-    return F.when(strays_from(log, min_c, max_c), let(ordered_readings(log), runs_of))
+    def degrees(temp_c: Column) -> Column:
+        return excursion(temp_c, min_c, max_c)
+
+    def describe(run: Column) -> Column:
+        first, last = run[0]["timestamp"], F.element_at(run, -1)["timestamp"]
+        return F.struct(
+            first.alias("run_start"),
+            last.alias("run_end"),
+            minutes_between(first, last).alias("duration_minutes"),
+            F.array_size(run).cast("long").alias("readings"),
+            F.array_max(F.transform(run["temp_c"], degrees)).alias("peak_c"),
+        )
+
+    def is_out(reading: Column) -> Column:
+        return ~reading["temp_c"].between(min_c, max_c) & ~F.isnan(reading["temp_c"])
+
+    runs = F.transform(stretches_where(ordered_readings(log), is_out), describe)
+    return F.when(strays_from(log, min_c, max_c), runs)
 
 
 def longest_run(runs: Column) -> Column:

@@ -36,16 +36,21 @@ def usable_readings(log: Column) -> Column:
     return F.filter(log, lambda entry: entry["timestamp"].isNotNull() & entry["temp_c"].isNotNull())
 
 
-def ordered_readings(log: Column) -> Column:
-    """The usable entries by time; entries of equal time keep their stored order."""
+def in_time_order(readings: Column) -> Column:
+    """Usable readings by time; those of equal time keep their stored order. Most need no sorting."""
+
+    def ordered(bound: Column) -> Column:
+        times = bound["timestamp"]
+        places = F.transform(times, lambda time, at: F.struct(time.alias("time"), at.alias("at")))
+        rearranged = F.transform(F.sort_array(places), lambda place: bound[place["at"]])
+        return F.when(F.sort_array(times) == times, bound).otherwise(rearranged)
 
-    def in_order(readings: Column) -> Column:
-        times = readings["timestamp"]
-        places = F.sort_array(F.transform(times, lambda time, at: F.struct(time.alias("time"), at.alias("at"))))
-        rearranged = F.transform(places, lambda place: F.get(readings, place["at"]))
-        return F.when(F.sort_array(times) == times, readings).otherwise(rearranged)
+    return let(readings, ordered)
 
-    return let(usable_readings(log), in_order)
+
+def ordered_readings(log: Column) -> Column:
+    """A log's usable entries in time order."""
+    return in_time_order(usable_readings(log))
 
 
 def range_bounds(required_range: Column) -> tuple[Column, Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vialtrace.functions.arrays import adjacent, array_sum, equal_stretches, let
 from vialtrace.functions.cold_chain import excursion, excursion_runs
 from vialtrace.functions.instants import minutes_between
-from vialtrace.functions.readings import ordered_readings, usable_readings
+from vialtrace.functions.readings import in_time_order, ordered_readings, strays_from, usable_readings
 from vialtrace.settings import DEFAULT_BREACH_MINUTES
 
 # The activation energy over the gas constant that is customary for mean kinetic temperature.
@@ -101,10 +101,11 @@ def with_thermal_exposure(shipments: DataFrame) -> DataFrame:
         )
 
     def exposure(readings: Column) -> Column:
-        spells = F.filter(adjacent(readings, spell), lambda held: held.isNotNull())
+        held = F.filter(adjacent(in_time_order(readings), spell), lambda each: each.isNotNull())
+        spells = F.when(strays_from(readings, min_c, max_c), held).otherwise(F.array())
         return F.when(F.array_size(readings) > 0, let(spells, lambda bound: totals(readings, bound)))
 
-    measured = let(ordered_readings(F.col("temperature_log")), exposure)
+    measured = let(usable_readings(F.col("temperature_log")), exposure)
     return shipments.withColumn("exposure", F.when(min_c.isNotNull(), measured))
 
 
