@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -54,16 +53,3 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_statement(actual: DataFrame, name: str, data_dir: Path | str) -> None:
     assert_same_rows(actual, run_sql(data_dir, statement(name)))
-
-
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

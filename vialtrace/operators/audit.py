@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrace.operators.expectations import Suite, Unique
@@ -18,6 +18,10 @@ from vialtrace.operators.joins import lookup, without
 
 REASON_SEPARATOR = "; "
 
+# The share of rows in which to look for ids with thousands of copies, and how many such ids to broadcast.
+PROBE_FRACTION = 0.01
+MAX_HEAVY_IDS = 10_000
+
 
 def failure_reason(failed_rules: Column | str = "failed_rules") -> Column:
     """Spell out an array of ``(label, rows)``: each label once per failing row, in rule order.
@@ -36,8 +40,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class Audit:
     """The outcome of a suite on some rows, as lazy DataFrames.
 
-    Ids are only ever counted, with partial aggregation, and never gathered. An id with millions of
-    copies costs the shuffle one row per task.
+    Failing ids are never collected, and an id with millions of copies is never sent to one task.
 
     Args:
         rows: Any table.
@@ -114,12 +117,33 @@ class Audit:
         )
 
     def valid_rows(self) -> DataFrame:
-        """The rows that may be published, unchanged."""
-        if self._unique_id in self.suite.rules:
-            spoiled = repeated_keys(self.rows, self.record_key)
-        else:
-            spoiled = self.shared_failures(self.findings())
-        return without(self.sound_rows(), spoiled, self.record_key)
+        """The rows that may be published, unchanged.
+
+        Where ids must be unique, this takes one shuffle, by id, and later steps on an id reuse it.
+        """
+        if self._unique_id not in self.suite.rules:
+            return without(self.sound_rows(), self.shared_failures(self.findings()), self.record_key)
+        same_record = Window.partitionBy(self.suite.id_column)
+        if self.batch_columns:
+            same_record = same_record.orderBy(*self.batch_columns).rangeBetween(0, 0)
+        return (
+            self.with_soundness("_is_sound")
+            .filter(self._has_id)
+            .join(F.broadcast(self._heavily_repeated()), self.record_key, "left_anti")
+            .withColumn("_rows", F.count("*").over(same_record))
+            .filter("_is_sound AND _rows = 1")
+            .select(*self.rows.columns)
+        )
+
+    def _heavily_repeated(self) -> DataFrame:
+        """Ids with so many rows in a batch that they would overload a task of the shuffle by id.
+
+        An id seen twice in the probe is certain to be invalid, so it needn't be shuffled to find that
+        out. The shuffle counts all other ids exactly: the probe affects the balance, never the result.
+        """
+        probe = self.rows.select(*self.record_key).filter(self._has_id).sample(PROBE_FRACTION, seed=0)
+        repeats = probe.groupBy(*self.record_key).agg(F.count("*").alias("_rows")).filter("_rows > 1")
+        return repeats.orderBy(F.desc("_rows")).limit(MAX_HEAVY_IDS).drop("_rows")
 
     def judged_rows(self, shared_failures: DataFrame | None = None) -> DataFrame:
         """Every row with ``failed_rules``, which is null for a valid one. See :func:`failure_reason`.

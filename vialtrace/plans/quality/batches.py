@@ -59,16 +59,16 @@ def column_profile(delivered: DataFrame) -> DataFrame:
 
 def batch_changes(feed: Feed, delivered: DataFrame) -> DataFrame:
     """How many of each batch's published rows are new, differ from the id's previous one, or repeat it."""
-    published = feed.audit(delivered).valid_rows()
-    content = F.struct(*feed.record_schema.names)
+    rows, content = delivered, F.struct(*feed.record_schema.names)
     if feed.is_wide:
         # Only an id that comes more than once has anything to be compared with.
         resent = broadcast_if_small(repeated_keys(delivered, [feed.id_column]))
-        published = published.join(resent.withColumn("resent", F.lit(True)), feed.id_column, "left")
+        rows = lookup(delivered, resent.withColumn("resent", F.lit(True)), [feed.id_column], "left")
         content = F.when(F.col("resent"), content)
     previous = F.lag("content").over(Window.partitionBy(feed.id_column).orderBy("batch_date"))
     return (
-        published.select(feed.id_column, "batch_date", content.alias("content"))
+        feed.audit(rows.withColumn("content", content))
+        .valid_rows()
         .withColumn("previous", previous)
         .selectExpr("batch_date", "previous IS NULL AS is_new", "previous = content AS is_same")
         .unionByName(delivered.select("batch_date"), allowMissingColumns=True)

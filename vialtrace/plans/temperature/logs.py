@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vialtrace.functions.arrays import adjacent, array_sum, equal_stretches, let
 from vialtrace.functions.cold_chain import excursion, excursion_runs
-from vialtrace.functions.instants import minutes_between
+from vialtrace.functions.instants import MICROS_PER_MINUTE, micros_between, minutes_between
 from vialtrace.functions.readings import in_time_order, ordered_readings, strays_from, usable_readings
 from vialtrace.settings import DEFAULT_BREACH_MINUTES
 
@@ -128,14 +128,16 @@ def with_log_integrity(shipments: DataFrame) -> DataFrame:
 
     def integrity(times: Column) -> Column:
         in_transit = F.filter(times, lambda time: time.between(shipped, arrived))
-        gaps = adjacent(F.sort_array(F.concat(F.array(shipped, arrived), in_transit)), minutes_between)
-        return let(F.array_max(gaps), lambda longest_gap: findings(times, longest_gap))
+        gaps = adjacent(F.sort_array(F.concat(F.array(shipped, arrived), in_transit)), micros_between)
+        return let(F.array_max(gaps) / MICROS_PER_MINUTE, lambda longest_gap: findings(times, longest_gap))
 
     return shipments.withColumn("integrity", let(usable_readings(log)["timestamp"], integrity))
 
 
 def with_stuck_spells(shipments: DataFrame, min_readings: int = STUCK_AFTER_READINGS) -> DataFrame:
     """Add ``stuck_spells``, the stretches of at least ``min_readings`` readings of one value."""
+    if min_readings < 2:
+        raise ValueError(f"min_readings must be at least 2, not {min_readings}")
 
     def spells(readings: Column) -> Column:
         def describe(stretch: Column) -> Column:
@@ -149,8 +151,11 @@ def with_stuck_spells(shipments: DataFrame, min_readings: int = STUCK_AFTER_READ
                 last["timestamp"].alias("stuck_until"),
             )
 
-        stretches = equal_stretches(readings["temp_c"])
-        return F.transform(F.filter(stretches, lambda stretch: stretch["length"] >= min_readings), describe)
+        # A spell can't slip between these spot checks, and most logs fail them all.
+        spots = F.sequence(F.lit(0), F.array_size(readings), F.lit(min_readings - 1))
+        repeats = F.exists(spots, lambda at: F.get(readings, at)["temp_c"] == F.get(readings, at + 1)["temp_c"])
+        long_ones = F.filter(equal_stretches(readings["temp_c"]), lambda each: each["length"] >= min_readings)
+        return F.when(repeats, F.transform(long_ones, describe))
 
     return shipments.withColumn("stuck_spells", let(ordered_readings(F.col("temperature_log")), spells))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vialtrace.runtime import configured
 from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
 
@@ -55,7 +56,10 @@ class StreamJob(ABC):
         """Work off what has arrived and stop, or keep going at an interval such as ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source().writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.state_path("progress")).foreachBatch(self.apply).start()
+        writer = writer.option("checkpointLocation", self.state_path("progress")).foreachBatch(self.apply)
+        # No job here waits for the watermark to emit, so a micro-batch that only moves it would be wasted.
+        with configured(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Work off what has arrived, and wait until that is done."""
