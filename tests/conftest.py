@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from vialtrace.runtime import build_session
 from vialtrace.warehouse.layout import Warehouse
+from vialtrace.warehouse.manifest import Manifest
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +38,23 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A block in which the job must die just before its n-th commit to any table."""
+
+    @contextmanager
+    def crashing(before_commit: int):
+        attempts, commit = itertools.count(1), Manifest.commit
+
+        def doomed_commit(manifest, **entries):
+            if next(attempts) >= before_commit:
+                raise RuntimeError("staged crash")
+            commit(manifest, **entries)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+            patch.setattr(Manifest, "commit", doomed_commit)
+            yield
+
+    return crashing

@@ -26,7 +26,7 @@ def _progress(reports: DataFrame) -> DataFrame:
     """Each site's features, measured against the terms that it first agreed to, while it was recruiting."""
     counted = reports.filter("enrollment_actual IS NOT NULL AND enrollment_target IS NOT NULL")
     sites = counted.groupBy("site_id").agg(
-        F.expr("max(enrollment_actual) AS enrolled"),
+        F.expr("double(max(enrollment_actual)) AS enrolled"),
         F.expr("min_by(enrollment_target, batch_date) AS target"),
         F.expr("min_by(enrollment_start_date, batch_date) AS opened_on"),
         F.expr("min_by(enrollment_deadline, batch_date) AS deadline"),

@@ -10,17 +10,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from vialtrace.anomalies import Detector
-from vialtrace.feeds import SHIPMENTS, Feed
+from vialtrace.feeds import SHIPMENTS, Feed, struct
 from vialtrace.operators.versions import current_wide_rows, latest_versions
 from vialtrace.runtime import scratch_folder
 from vialtrace.settings import REPORTING_DATE, Settings
 from vialtrace.sources.landing import Landing
 from vialtrace.trackers import TRACKER_SCHEMA
 
-EXTRACT_LINE_SCHEMA = "file_name string, line_no long, feed string, batch_date date, line_text string"
+EXTRACT_LINE_SCHEMA = struct(
+    file_name=T.StringType(),
+    line_no=T.LongType(),
+    feed=T.StringType(),
+    batch_date=T.DateType(),
+    line_text=T.StringType(),
+)
 
 RowWiseStep = Callable[[DataFrame], DataFrame]
 
@@ -33,7 +39,7 @@ class Study:
     data_dir: str
     settings: Settings = Settings(as_of=REPORTING_DATE)
 
-    def _table(self, name: str, schema: StructType | str) -> DataFrame:
+    def _table(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
 
     def delivered(self, feed: Feed) -> DataFrame:
