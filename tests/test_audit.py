@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.records import NAN, values
 from vialtrace.feeds import FEEDS
-from vialtrace.operators import audit as audit_module
+from vialtrace.operators import joins
 from vialtrace.operators.audit import Audit
 from vialtrace.operators.expectations import Between, InSet, NotNull, PairGreater, Suite, Unique
 from vialtrace.runtime import small_frame
@@ -104,7 +104,7 @@ def test_no_rows_pass_every_rule(spark):
 
 @pytest.mark.parametrize("fraction, max_ids", [(0.0, 10), (0.01, 10_000), (1.0, 1), (1.0, 10_000)])
 def test_the_probe_for_heavy_ids_never_changes_the_result(spark, monkeypatch, fraction, max_ids):
-    monkeypatch.setattr(audit_module, "PROBE_FRACTION", fraction)
-    monkeypatch.setattr(audit_module, "MAX_HEAVY_IDS", max_ids)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", fraction)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_ids)
     rows = spark.range(9_000).selectExpr("CASE WHEN id < 3000 THEN 0 WHEN id < 6000 THEN id DIV 2 ELSE id END AS id")
     assert values(Audit(rows, Suite("id", [UNIQUE_ID])).valid_rows(), "id") == list(range(6_000, 9_000))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
 from vialtrace import runtime
 from vialtrace.anomalies import COLD_CHAIN
 from vialtrace.catalog import all_queries
@@ -93,23 +94,21 @@ def test_the_copies_of_a_heavy_id_stay_out_of_the_audits_shuffle(spark, plan_of)
     assert max(map(float, shuffled)) == 500
 
 
-def test_spark_splits_the_hot_key_of_a_lookup(spark, plan_of):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 10 = 0, id, -1) AS key", "md5(hex(id)) AS text")
-    sizes = rows.groupBy("key").count()
-    totals = joins.lookup(rows, sizes, ["key"]).groupBy("key").agg(F.max("text"), F.max("count"))
-    with configured(spark, small_partitions):
-        assert len(totals.collect()) == 6_001
-    assert "skew=true" in plan_of(totals)
+@pytest.mark.parametrize("hot_key", ["0", "-1", "NULL"], ids=["matched", "unmatched", "null"])
+def test_a_lookup_spreads_the_copies_of_a_hot_key_over_tasks(spark, hot_key):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(f"IF(id % 10 = 0, id, {hot_key}) AS key")
+    other = spark.range(0, 30_000).selectExpr("id AS key", "id * 2 AS doubled")
+    joined = joins.lookup(rows, other, ["key"], "left")
+    assert_same_rows(joined, rows.join(other, "key", "left"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("doubled"))
+        assert max(row.rows for row in per_task.collect()) < 30_000
 
 
 @pytest.mark.parametrize("limit_bytes, is_broadcast", [(10_000, True), (1_000, False)])
 def test_a_side_is_broadcast_only_within_the_limit(spark, plan_of, monkeypatch, limit_bytes, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit_bytes)
-    remaining = joins.without(spark.range(100), joins.broadcast_if_small(spark.range(60)), ["id"])
+    remaining = joins.without(spark.range(100), spark.range(60), ["id"])
     assert ("BroadcastHashJoin" in plan_of(remaining)) == is_broadcast
     assert remaining.count() == 40
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pytest
@@ -10,19 +11,31 @@ import pytest
 from tests.comparing import assert_same_rows, run_sql
 from tests.studies import awkward_tables, write_study
 from vialtrace.catalog import all_queries
+from vialtrace.operators import joins
 from vialtrace.runtime import configured
 from vialtrace.statements import has_statement, statement
 
 QUERIES = all_queries()
 QUERIES_AT_ONCE = 4
 
-# Makes tiny data take the paths of large data: shuffle joins and many slices. Nothing may depend on the zone.
-CLUSTER_LIKE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.session.timeZone": "America/St_Johns",
-}
+
+@contextmanager
+def as_if_large(spark):
+    """Make tiny data take the paths of large data: salted shuffle joins and many slices.
+
+    The time zone is one with a half-hour offset and daylight saving, on which nothing may depend.
+    """
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+        patch.setattr(joins, "PROBE_FRACTION", 0.5)
+        patch.setattr(joins, "HOT_KEY_ROWS", 4)
+        yield
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -39,7 +52,7 @@ def study(request, spark, data_root, tmp_path_factory) -> tuple[str, Path, dict[
     def run(name: str):
         return QUERIES[name](spark, str(folder)).toArrow()
 
-    with configured(spark, CLUSTER_LIKE if kind == "awkward" else {}):
+    with as_if_large(spark) if kind == "awkward" else nullcontext():
         with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
             return kind, folder, {name: pool.submit(run, name) for name in sorted(names)}
 

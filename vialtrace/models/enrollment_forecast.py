@@ -75,15 +75,15 @@ def forecast_enrollment(warehouse: Warehouse, reports: DataFrame, cutoff: date,
     rehearsals = _projected(known.filter("later_date IS NOT NULL"), F.col("later_date"))
     model = linear.fit(rehearsals, FEATURES, miss, family="gaussian")
 
-    latest = linear.predict(model, _projected(known.filter("is_latest"), F.lit(until)), FEATURES, "correction")
+    correction = linear.prediction(model, FEATURES) / 100 * F.col("enrollment_target")
     actual = F.col("enrollment_actual")
     pace = daily_pace(actual, F.col("enrollment_start_date"), F.col("batch_date"))
-    forecasts = latest.select(
+    forecasts = _projected(known.filter("is_latest"), F.lit(until)).select(
         "site_id",
         F.col("batch_date").alias("report_date"),
         actual.alias("last_actual"),
         (actual + pace * F.datediff(F.lit(until), "batch_date")).alias("linear_forecast"),
-        F.greatest(actual, F.expr("projection + correction / 100 * enrollment_target")).alias("forecast"),
+        F.greatest(actual, F.col("projection") + correction).alias("forecast"),
         "enrollment_target",
     )
     linear.report(warehouse, "enrollment_forecast", _mean_errors(forecasts, reports, until))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vialtrace.operators.scoring import ranking_quality
 from vialtrace.operators.unions import union_all
-from vialtrace.runtime import checkpoint, side_by_side
+from vialtrace.runtime import checkpoint, materialize, side_by_side
 from vialtrace.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,10 +27,6 @@ PRIOR_WEIGHT = 0.5
 FOLDS = 3
 
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
 def fit(
     examples: DataFrame, features: Sequence[str], label: Column, family: str = "binomial"
 ) -> GeneralizedLinearRegressionModel:
@@ -47,18 +43,19 @@ def fit(
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
         F.col("id").cast("double").alias("label"), F.lit(PRIOR_WEIGHT).alias("weight")
     )
-    training = checkpoint(_assembled(union_all([weighted, prior]).fillna(0.0), features).drop(*features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    training = checkpoint(assembler.transform(union_all([weighted, prior]).fillna(0.0)).drop(*features))
     learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=TOLERANCE)
     # Spark starts from the labels themselves where weights are large, which is too far out to converge.
     total = training.agg(F.sum("weight")).first()[0]
     return learner.fit(training.withColumn("weight", F.col("weight") / total))
 
 
-def predict(
-    model: GeneralizedLinearRegressionModel, rows: DataFrame, features: Sequence[str], name: str
-) -> DataFrame:
-    """Add the model's prediction, which for a binomial one is a probability."""
-    return model.transform(_assembled(rows, features)).drop("features").withColumnRenamed("prediction", name)
+def prediction(model: GeneralizedLinearRegressionModel, features: Sequence[str]) -> Column:
+    """The model as a plain expression, which needs no vector per row. A binomial one gives a probability."""
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    linear_part = sum(terms, F.lit(model.intercept))
+    return 1 / (1 + F.exp(-linear_part)) if model.getFamily() == "binomial" else linear_part
 
 
 def predict_held_out(
@@ -68,14 +65,14 @@ def predict_held_out(
 
     A hash of the id deals the rows into folds, and each fold is scored by a fit to the others.
     """
-    dealt = checkpoint(rows.withColumn("_fold", F.pmod(F.xxhash64(id_column), F.lit(FOLDS)).cast("int")))
-    models = side_by_side(
-        rows.sparkSession, lambda fold: fit(dealt.filter(F.col("_fold") != fold), features, label), range(FOLDS)
-    )
-    by_fold = [f"_fold{fold}" for fold in range(FOLDS)]
-    for model, column in zip(models, by_fold):
-        dealt = predict(model, dealt, features, column)
-    return dealt.select(*rows.columns, F.get(F.array(*by_fold), "_fold").alias(name))
+    rows = materialize(rows)
+    own_fold = F.pmod(F.xxhash64(id_column), F.lit(FOLDS)).cast("int")
+
+    def fitted_without(fold: int) -> Column:
+        return prediction(fit(rows.filter(own_fold != fold), features, label), features)
+
+    by_fold = side_by_side(rows.sparkSession, fitted_without, range(FOLDS))
+    return rows.withColumn(name, F.get(F.array(*by_fold), own_fold))
 
 
 def report(warehouse: Warehouse, model_name: str, figures: DataFrame) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialtrace.models import linear
-from vialtrace.operators.joins import lookup
+from vialtrace.operators.joins import hot_keys, lookup
 from vialtrace.runtime import materialize
 from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
@@ -69,7 +69,7 @@ class TrackRecordModel:
         known = rows.select(id_column, *self.parties, *traits)
         described = self._with_records(known, table.read(), table.marks["overall_rate"])
         regression = GeneralizedLinearRegressionModel.load(f"{table.path}/{table.marks['regression']}")
-        return linear.predict(regression, described, self.features, name).select(id_column, name)
+        return described.select(id_column, linear.prediction(regression, self.features).alias(name))
 
     def _table(self, warehouse: Warehouse) -> Table:
         return Table(warehouse.spark, f"{warehouse.root}/models/{self.name}")
@@ -83,7 +83,9 @@ class TrackRecordModel:
             cases, positives = cases - 1, positives - own_outcome
         rate = (positives + PRIOR_CASES * overall_rate) / (cases + PRIOR_CASES)
         lift = _log_odds(rate) - _log_odds(F.lit(overall_rate))
+        hot = hot_keys(rows.select(F.explode(F.array(*self.parties)).alias("value")), ["value"])
         for party in self.parties:
             of_party = records.filter(F.col("party") == party).drop("party").withColumnRenamed("value", party)
-            rows = lookup(rows, of_party, [party], "left").select(*rows.columns, lift.alias(f"{party}_record"))
+            joined = lookup(rows, of_party, [party], "left", hot)
+            rows = joined.select(*rows.columns, lift.alias(f"{party}_record"))
         return rows.withColumns({name: F.zeroifnull(F.col(name).cast("double")) for name in self.features})

@@ -14,14 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrace.operators.expectations import Suite, Unique
-from vialtrace.operators.joins import lookup, without
+from vialtrace.operators.joins import frequent_keys, lookup, measured_lookup, without
 
 REASON_SEPARATOR = "; "
 
-# The share of rows in which to look for ids with thousands of copies, and how many such ids to broadcast.
-PROBE_FRACTION = 0.01
-MAX_HEAVY_IDS = 10_000
-
 
 def failure_reason(failed_rules: Column | str = "failed_rules") -> Column:
     """Spell out an array of ``(label, rows)``: each label once per failing row, in rule order.
@@ -38,7 +34,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Audit:
-    """The outcome of a suite on some rows, as lazy DataFrames.
+    """The outcome of a suite on some rows, as DataFrames.
 
     Failing ids are never collected, and an id with millions of copies is never sent to one task.
 
@@ -126,29 +122,22 @@ class Audit:
         same_record = Window.partitionBy(self.suite.id_column)
         if self.batch_columns:
             same_record = same_record.orderBy(*self.batch_columns).rangeBetween(0, 0)
+        # An id seen twice in the probe is certainly invalid, so its copies needn't go to one task to find
+        # that out. The window counts the rows of all other ids exactly.
+        heavily_repeated = frequent_keys(self.rows, self.record_key, min_sightings=2)
         return (
             self.with_soundness("_is_sound")
             .filter(self._has_id)
-            .join(F.broadcast(self._heavily_repeated()), self.record_key, "left_anti")
+            .join(F.broadcast(heavily_repeated), self.record_key, "left_anti")
             .withColumn("_rows", F.count("*").over(same_record))
             .filter("_is_sound AND _rows = 1")
             .select(*self.rows.columns)
         )
 
-    def _heavily_repeated(self) -> DataFrame:
-        """Ids with so many rows in a batch that they would overload a task of the shuffle by id.
-
-        An id seen twice in the probe is certain to be invalid, so it needn't be shuffled to find that
-        out. The shuffle counts all other ids exactly: the probe affects the balance, never the result.
-        """
-        probe = self.rows.select(*self.record_key).filter(self._has_id).sample(PROBE_FRACTION, seed=0)
-        repeats = probe.groupBy(*self.record_key).agg(F.count("*").alias("_rows")).filter("_rows > 1")
-        return repeats.orderBy(F.desc("_rows")).limit(MAX_HEAVY_IDS).drop("_rows")
-
-    def judged_rows(self, shared_failures: DataFrame | None = None) -> DataFrame:
+    def judged_rows(self, shared_failures: DataFrame | None = None, their_bytes: int | None = None) -> DataFrame:
         """Every row with ``failed_rules``, which is null for a valid one. See :func:`failure_reason`.
 
-        A caller that has already computed :meth:`shared_failures` can pass them in.
+        A caller that has already computed :meth:`shared_failures` and their size can pass them in.
         """
         if shared_failures is None:
             shared_failures = self.shared_failures(self.findings())
@@ -160,7 +149,7 @@ class Audit:
         failed_rules = F.when(~self._has_id, F.array(no_id)).when(
             shared.isNotNull() | ~self._row_is_sound, self._failed_rules(F.coalesce(shared, own))
         )
-        joined = lookup(self._prepared, shared_failures, self.record_key, "left")
+        joined = measured_lookup(self._prepared, shared_failures, self.record_key, "left", their_bytes)
         return joined.select(*self.rows.columns, failed_rules.alias("failed_rules"))
 
     def invalid_rows(self) -> DataFrame:

@@ -7,17 +7,19 @@ Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions"
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialtrace.operators.joins import lookup
+from vialtrace.operators.joins import hot_keys, lookup
 from vialtrace.runtime import materialize
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders. Nodes without one stay as they are."""
-    joined = lookup(rows, leaders.toDF(column, "_leader"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+    joined = lookup(rows, leaders.toDF(column, "_leader"), [column], "left", hot)
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
@@ -25,24 +27,26 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the lowest-ranked node within two hops. Ranks are hashes, so retries agree."""
+def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """Each node's leader, and the graph of the leaders. Ranks are hashes, so retried tasks agree."""
     reach = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, leader)")
+    hubs = hot_keys(reach, ["leader"])
     lowest = F.min_by("leader", F.struct(F.xxhash64("leader", F.lit(step)), "leader")).alias("leader")
     one_hop = reach.groupBy("node").agg(lowest)
-    return _relabel(reach, "leader", one_hop).groupBy("node").agg(lowest)
+    leaders = materialize(_relabel(reach, "leader", one_hop, hubs).groupBy("node").agg(lowest))
+    relabelled = _relabel(_relabel(edges, "a", leaders, hubs), "b", leaders, hubs)
+    return leaders, materialize(_simple_graph(relabelled))
 
 
 def with_component(rows: DataFrame, left: str, right: str, name: str) -> DataFrame:
     """Treat each row as an edge between the nodes in two columns, and add its connected component.
 
-    A component is named after one of its nodes. ``rows`` is read twice.
+    A component is named after one of its nodes. ``rows`` is read more than once.
     """
     edges = materialize(_simple_graph(rows.select(F.col(left).alias("a"), F.col(right).alias("b"))))
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, len(steps)))
-        edges = materialize(_simple_graph(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+        leaders, edges = _contract(edges, len(steps))
         steps.append(leaders)
 
     labelled = rows.withColumn(name, F.col(left))

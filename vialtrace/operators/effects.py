@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from vialtrace.operators.joins import lookup
+from vialtrace.operators.joins import hot_keys, lookup
 from vialtrace.runtime import materialize, small_frame
 
 # Up to this many combinations of the coarse factors, their equations are solved in memory.
@@ -129,6 +129,7 @@ def _solve_by_conjugate_gradients(
     No eigenvalue of the system is below ``penalty``, so the residual's length divided by it bounds
     the error of every effect.
     """
+    hot = {factor: hot_keys(cells, [factor]) for factor in factors}
 
     def per_level(values: DataFrame, *columns: str) -> DataFrame:
         return values.unpivot(list(columns), list(factors), *LEVEL).groupBy(*LEVEL).agg(*_sums(*columns))
@@ -138,7 +139,7 @@ def _solve_by_conjugate_gradients(
         moved = cells.withColumn("image", F.lit(0.0))
         for factor in factors:
             steps = state.filter(F.col("factor") == factor).select("factor_value", "direction")
-            moved = lookup(moved, steps.toDF(factor, "step"), [factor])
+            moved = lookup(moved, steps.toDF(factor, "step"), [factor], hot=hot[factor])
             moved = moved.withColumn("image", F.expr("image + rows * step")).drop("step")
         joined = state.join(per_level(moved, "image"), LEVEL)
         return materialize(joined.withColumn("image", F.col("image") + F.col("direction") * penalty))

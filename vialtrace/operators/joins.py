@@ -1,4 +1,8 @@
-"""Joins that hold up when one key owns a large share of the left side."""
+"""Joins that stay balanced when one key owns a large share of the left side.
+
+Spark's own skew handling goes by compressed bytes. Rows that are copies of each other compress a
+hundredfold, so it overlooks the very keys that matter here. These joins find hot keys by counting rows.
+"""
 
 from __future__ import annotations
 
@@ -12,28 +16,80 @@ from vialtrace.runtime import checkpoint
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 HASH_TABLE_BYTES_PER_ROW = 64
 
+# Hot keys are looked for in this share of the rows. What is found affects balance, never a result.
+PROBE_FRACTION = 0.01
+HOT_KEY_ROWS = 5_000
+MAX_HOT_KEYS = 2_000
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str], min_sightings: int) -> DataFrame:
+    """The keys seen most often in a probe of ``rows``, ``MAX_HOT_KEYS`` at most."""
+    sightings = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).agg(F.count("*").alias("_seen"))
+    frequent = sightings.filter(F.col("_seen") >= min_sightings)
+    return frequent.orderBy(F.desc("_seen")).limit(MAX_HOT_KEYS).drop("_seen")
+
 
-def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join ``rows`` with a side that has few rows per key, in a form whose hot keys Spark can split.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that have too many rows for one task. Runs a job over those columns."""
+    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+    return [row.hash for row in frequent_keys(hashes, ["hash"], int(HOT_KEY_ROWS * PROBE_FRACTION)).collect()]
 
-    Adaptive execution splits a skewed partition only if both sides of the join come straight from a
-    shuffle and no later step relies on the join's partitioning. A side that was just grouped by the
-    join key breaks the first condition, and a grouping by that key afterwards breaks the second.
-    Joining on a hash of the key as well gives the join shuffles of its own, which meets both.
+
+def lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """An inner or left equi-join with a side that has few rows per key, salted for hot keys.
+
+    Each task sends its rows of a hot key to a partition of their own, and their match in ``other`` is
+    copied to all of those. All other keys are shuffled as usual.
+
+    Args:
+        hot: The result of :func:`hot_keys`, if it is known or can be had from something cheaper to
+            evaluate than ``rows``.
+        where: A further condition that matching rows must meet.
+    """
+    hot = hot_keys(rows, on) if hot is None else hot
+    columns, keys = [*rows.columns, *(name for name in other.columns if name not in on)], list(on)
+    if hot:
+        salts = F.when(F.xxhash64(*on).isin(*hot), _shuffle_partitions(rows)).otherwise(1)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        other = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
+    other = other.withColumnsRenamed({name: f"_other_{name}" for name in keys})
+    conditions = [F.col(name) == F.col(f"_other_{name}") for name in keys]
+    return rows.join(other, conditions if where is None else [*conditions, where], how).select(*columns)
+
+
+def measured_lookup(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", other_bytes: int | None = None
+) -> DataFrame:
+    """Like :func:`lookup`, but broadcasts ``other`` if it proves small, so that ``rows`` stay in place.
+
+    Worth the extra job when ``rows`` are wide. Left to itself, Spark learns the size only after it
+    has shuffled both sides. A caller that has summed :func:`row_bytes` already can pass the figure.
     """
-    route = F.xxhash64(*on)
-    joined = rows.withColumn("_route", route).join(other.withColumn("_route", route), ["_route", *on], how)
-    return joined.drop("_route")
+    if other_bytes is None:
+        other, other_bytes = _measured(other)
+    if other_bytes <= BROADCAST_LIMIT_BYTES:
+        return lookup(rows, F.broadcast(other), on, how, hot=())
+    return lookup(rows, other, on, how)
 
 
 def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``unwanted``.
+    """The rows whose key is not in ``unwanted``, by a :func:`measured_lookup`."""
+    marked = measured_lookup(rows, unwanted.select(*on, F.lit(True).alias("_unwanted")), on, "left")
+    return marked.filter("_unwanted IS NULL").drop("_unwanted")
 
-    Written as an outer join because the optimizer moves an anti join below projections. That would
-    shuffle whole temperature logs in place of the few values that were computed from them.
-    """
-    marked = lookup(rows, unwanted.select(*on, F.lit(True).alias("_unwanted")), on, "left")
-    return marked.filter("_unwanted IS NULL").select(*rows.columns)
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Compute a side of a join that has no hot keys, and mark it for broadcast if its size allows that."""
+    side, size = _measured(side)
+    return F.broadcast(side) if size <= BROADCAST_LIMIT_BYTES else side
 
 
 def row_bytes(*columns: str) -> Column:
@@ -41,16 +97,10 @@ def row_bytes(*columns: str) -> Column:
     return F.octet_length(F.to_json(F.struct(*columns))) + HASH_TABLE_BYTES_PER_ROW
 
 
-def broadcast_within_limit(side: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark a join side for broadcast if its measured size allows it, else leave it to a shuffle join."""
-    return F.broadcast(side) if measured_bytes <= BROADCAST_LIMIT_BYTES else side
-
+def _measured(side: DataFrame) -> tuple[DataFrame, int]:
+    stored = checkpoint(side)
+    return stored, stored.agg(F.sum(row_bytes(*stored.columns))).first()[0] or 0
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Compute a join side now, measure it, and mark it for broadcast if it is small enough.
 
-    Worth the extra job when the other side is wide. Left to itself, Spark learns the size only after
-    it has shuffled both sides.
-    """
-    stored = checkpoint(side)
-    return broadcast_within_limit(stored, stored.agg(F.sum(row_bytes(*stored.columns))).first()[0] or 0)
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

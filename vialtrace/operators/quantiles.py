@@ -26,7 +26,7 @@ def exact_quantiles(
 ) -> DataFrame:
     """Each group's quantiles of ``value``, interpolated linearly at position ``q * (n - 1)``.
 
-    Reads ``rows`` twice. Null keys form groups of their own, and null values are left out.
+    Reads ``rows`` more than once. Null keys form groups of their own, and null values are left out.
 
     Args:
         quantiles: The output columns and the quantile that each holds.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialtrace.operators.joins import lookup
+from vialtrace.operators.joins import hot_keys, lookup
 from vialtrace.operators.unions import union_all
 from vialtrace.runtime import materialize
 
@@ -46,9 +46,9 @@ def trimmed_moments(rows: DataFrame, keys: Sequence[str], value: str, deviations
         settled = F.expr("least = most OR (low = least AND high = most)")
         return materialize(moments.withColumns(bounds).withColumn("settled", settled))
 
-    history = [describe(values, 0)]
+    history, large_groups = [describe(values, 0)], hot_keys(values, keys)
     while not (unsettled := history[-1].filter("NOT settled")).isEmpty():
-        bounded = lookup(values, unsettled.select(*keys, "total", "low", "high"), keys)
+        bounded = lookup(values, unsettled.select(*keys, "total", "low", "high"), keys, hot=large_groups)
         history.append(describe(bounded.filter("value BETWEEN low AND high"), len(history)))
     final = union_all(history).filter("settled")
     return final.select(*keys, "total", F.expr("total - kept AS dropped"), "passes", "mean", "stddev")

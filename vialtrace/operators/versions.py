@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrace.operators.audit import Audit
-from vialtrace.operators.joins import broadcast_if_small, without
+from vialtrace.operators.joins import without
 
 
 def latest_versions(published: DataFrame, id_column: str) -> DataFrame:
@@ -32,4 +32,4 @@ def current_wide_rows(audit: Audit) -> DataFrame:
         .filter("IF(is_valid, batch_date < _winner, row_count > 1)")
         .select(*audit.record_key)
     )
-    return without(audit.sound_rows(), broadcast_if_small(losers), audit.record_key)
+    return without(audit.sound_rows(), losers, audit.record_key)

@@ -15,14 +15,15 @@ from vialtrace.warehouse.current import CurrentTable
 def merge_records(table: CurrentTable, feed: Feed, delivered: DataFrame) -> None:
     """Audit whole batches and merge the rows that pass. Batches that the table has seen are skipped."""
     batches = on_batch_branches(delivered)
-    table.merge(feed.enrich(feed.audit(batches).valid_rows()), branch_names(batches))
+    table.merge(feed.enrich(feed.audit(batches).valid_rows()), branch_names(batches), offered=batches)
 
 
 def merge_verdicts(table: CurrentTable, detector: Detector, delivered: DataFrame, settings: Settings) -> None:
     """Like :func:`merge_records`, but store each row with its verdict and without its log."""
     batches = on_batch_branches(delivered)
     judged = detector.judge(detector.feed.enrich(batches), settings)
-    table.merge(detector.feed.audit(judged).valid_rows().drop("temperature_log"), branch_names(batches))
+    published = detector.feed.audit(judged).valid_rows().drop("temperature_log")
+    table.merge(published, branch_names(batches), offered=batches)
 
 
 def refresh_cold_chain(table: CurrentTable, delivered: DataFrame, settings: Settings) -> DataFrame:

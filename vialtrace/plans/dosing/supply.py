@@ -23,19 +23,15 @@ EXPOSURE_DAYS = 14
 def doses_after_breach(shipment_verdicts: DataFrame, doses: DataFrame) -> DataFrame:
     """The doses for which the site's latest delivery, up to and including that day, was breached."""
     doses = checkpoint(doses.filter("site_id IS NOT NULL").select("event_id", "patient_id", *SITE_DAY))
-    deliveries = shipment_verdicts.select(
-        "trial_id",
-        F.col("destination_site").alias("site_id"),
-        utc_date("actual_arrival").alias("actual_date"),
-        F.struct("actual_arrival", "shipment_id", "is_breach", "severity").alias("delivery"),
-    )
-    so_far = Window.partitionBy("trial_id", "site_id").orderBy("actual_date")
+    dosing_days = doses.select(*SITE_DAY).distinct()
+    last_of_day = shipment_verdicts.groupBy(
+        "trial_id", F.col("destination_site").alias("site_id"), utc_date("actual_arrival").alias("actual_date")
+    ).agg(F.max(F.struct("actual_arrival", "shipment_id", "is_breach", "severity")).alias("delivery"))
+    through_day = Window.partitionBy("trial_id", "site_id").orderBy("actual_date")
     breached_days = (
-        union_all([deliveries, doses.select(*SITE_DAY)])
-        .groupBy(*SITE_DAY)
-        .agg(F.max("delivery").alias("delivery"))
-        .select(*SITE_DAY, F.max("delivery").over(so_far).alias("supply"))
-        .filter("supply.is_breach")
+        union_all([last_of_day, dosing_days])
+        .withColumn("supply", F.max("delivery").over(through_day))
+        .filter("delivery IS NULL AND supply.is_breach")
     )
     return lookup(doses, breached_days, SITE_DAY).select(
         *doses.columns,

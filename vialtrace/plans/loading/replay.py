@@ -41,14 +41,14 @@ def replay_quarantine(table: AuditedTable, repair: Callable[[DataFrame], DataFra
     """
     origins = [branch.name for branch in table.open_quarantines() if branch.state == State.PUBLISHED]
     retries = {_next_attempt(name): name for name in origins}
-    routes = small_frame(
+    route_per_batch = small_frame(
         table.spark,
         [{BRANCH: name, QUARANTINED_FROM: origin} for name, origin in retries.items()],
         f"{BRANCH} string, {QUARANTINED_FROM} string",
     )
     repaired = (
         repair(table.quarantine())
-        .join(routes, QUARANTINED_FROM)
+        .join(F.broadcast(route_per_batch), QUARANTINED_FROM)
         .groupBy(BRANCH, *table.schema.names)
         .agg(F.sum("source_rows").alias("source_rows"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from vialtrace.feeds import Feed
 from vialtrace.functions.arrays import array_sum
 from vialtrace.operators.audit import repeated_keys
-from vialtrace.operators.joins import broadcast_if_small, lookup
+from vialtrace.operators.joins import measured_lookup
 
 # Doses further off schedule than this many days share the outermost bin of the drift histogram.
 DRIFT_LIMIT_DAYS = 10
@@ -62,8 +62,8 @@ def batch_changes(feed: Feed, delivered: DataFrame) -> DataFrame:
     rows, content = delivered, F.struct(*feed.record_schema.names)
     if feed.is_wide:
         # Only an id that comes more than once has anything to be compared with.
-        resent = broadcast_if_small(repeated_keys(delivered, [feed.id_column]))
-        rows = lookup(delivered, resent.withColumn("resent", F.lit(True)), [feed.id_column], "left")
+        resent = repeated_keys(delivered, [feed.id_column]).withColumn("resent", F.lit(True))
+        rows = measured_lookup(delivered, resent, [feed.id_column], "left")
         content = F.when(F.col("resent"), content)
     previous = F.lag("content").over(Window.partitionBy(feed.id_column).orderBy("batch_date"))
     return (

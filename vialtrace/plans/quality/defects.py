@@ -9,7 +9,7 @@ from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, Feed
 from vialtrace.functions.readings import has_implausible_reading, is_plausible
 from vialtrace.operators.audit import repeated_keys
 from vialtrace.operators.expectations import Between, InSet
-from vialtrace.operators.joins import broadcast_if_small, lookup
+from vialtrace.operators.joins import lookup, measured_lookup
 from vialtrace.operators.unions import union_all, union_tagged
 from vialtrace.runtime import checkpoint
 
@@ -42,7 +42,7 @@ def duplicate_ids(feed: Feed, delivered: DataFrame) -> DataFrame:
     key = ["batch_date", feed.id_column]
     rows = delivered.filter(F.isnotnull(feed.id_column))
     if feed.is_wide:
-        rows = lookup(rows, broadcast_if_small(repeated_keys(rows, key)), key)
+        rows = measured_lookup(rows, repeated_keys(rows, key), key)
     return (
         rows.groupBy(*delivered.columns)
         .agg(F.count("*").alias("copies"))
@@ -87,7 +87,8 @@ def orphan_references(shipments: DataFrame, doses: DataFrame, sites: DataFrame)
             DOSING_EVENTS.name: doses.selectExpr("event_id AS record_id", "trial_id", "site_id"),
         },
     )
-    matched = lookup(records, sites.selectExpr("site_id", "trial_id AS site_trial_id"), ["site_id"], "left")
+    trials = sites.selectExpr("site_id", "trial_id AS site_trial_id")
+    matched = lookup(checkpoint(records), trials, ["site_id"], "left")
     return matched.filter("trial_id IS DISTINCT FROM site_trial_id").selectExpr(
         *records.columns,
         """CASE WHEN site_id IS NULL THEN 'no_site_id' WHEN site_trial_id IS NULL THEN 'unknown_site'

@@ -23,8 +23,10 @@ ZERO_CELSIUS_KELVIN = 273.15
 BLIND_SPOT_MINUTES = 90
 STUCK_AFTER_READINGS = 8
 
-# Quantile estimates miss their rank by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+# The size of a KLL sketch. At this one, 99 estimates in 100 miss their rank by less than 0.04%.
+SKETCH_SIZE = 8192
+# The tasks among which a group's sketches are shared out for merging, before the last merge.
+SKETCH_MERGERS = 256
 
 
 def list_readings(shipments: DataFrame) -> DataFrame:
@@ -169,17 +171,19 @@ def list_stuck_spells(shipments: DataFrame) -> DataFrame:
 def temperature_quantiles(shipments: DataFrame) -> DataFrame:
     """Estimates of the 1st, 50th and 99th percentile of all readings, by carrier and required range.
 
-    Each task sums its readings up in a sketch of bounded size, and only the sketches are shuffled.
+    Each task sums its readings up in a sketch of bounded size, and only the sketches are shuffled. They
+    are merged in two steps, since there are few groups and a large scan has very many tasks.
     """
     group = ["carrier", "min_c", "max_c"]
     return (
         shipments.filter("min_c IS NOT NULL")
         .select(*group, F.inline("temperature_log"))
         .filter("timestamp IS NOT NULL AND temp_c IS NOT NULL")
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
+        .groupBy(*group, "merger")
+        .agg(F.count("*").alias("readings"), F.kll_sketch_agg_double("temp_c", SKETCH_SIZE).alias("sketch"))
         .groupBy(*group)
-        .agg(
-            F.count("*").alias("readings"),
-            F.percentile_approx("temp_c", [0.01, 0.5, 0.99], QUANTILE_ACCURACY).alias("found"),
-        )
+        .agg(F.sum("readings").alias("readings"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .withColumn("found", F.kll_sketch_get_quantile_double("sketch", F.lit([0.01, 0.5, 0.99])))
         .selectExpr(*group, "readings", "found[0] AS p01_c", "found[1] AS p50_c", "found[2] AS p99_c")
     )

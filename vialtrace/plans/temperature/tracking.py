@@ -9,7 +9,7 @@ from vialtrace.functions.arrays import equal_stretches, let
 from vialtrace.functions.cold_chain import breach_verdict, excursion
 from vialtrace.functions.instants import MICROS_PER_MINUTE, minutes_between
 from vialtrace.functions.readings import ordered_readings
-from vialtrace.operators.joins import broadcast_if_small, lookup
+from vialtrace.operators.joins import broadcast_if_small, hot_keys, lookup
 from vialtrace.operators.series import state_runs
 from vialtrace.runtime import checkpoint
 from vialtrace.settings import DEFAULT_BREACH_MINUTES
@@ -28,7 +28,8 @@ def tracker_cold_chain(
     """The unrounded cold-chain verdict of each current shipment by its tracker, in place of its log."""
     ranges = shipments.filter("min_c IS NOT NULL").select("shipment_id", "min_c", "max_c")
     degrees = excursion(F.col("temp_c"), F.col("min_c"), F.col("max_c"))
-    readings = lookup(sound_readings(messages), ranges, ["shipment_id"]).select(
+    chatty = hot_keys(messages, ["shipment_id"])
+    readings = lookup(sound_readings(messages), ranges, ["shipment_id"], hot=chatty).select(
         "shipment_id", "measured_at", "reading_id", degrees.alias("degrees"), (degrees > 0).alias("is_out")
     )
     runs = state_runs(
@@ -96,14 +97,18 @@ def tracker_log_agreement(messages: DataFrame, shipments: DataFrame) -> DataFram
             "shipment_id", _catchments(F.col("temperature_log")).alias("catchments")
         )
     )
-    catchments = logs.select(F.col("shipment_id").alias("logged_id"), F.inline("catchments")).withColumn(
+    catchments = logs.select("shipment_id", F.inline("catchments")).withColumn(
         "bucket", F.explode(F.sequence(_time_bucket("first"), _time_bucket("last")))
     )
-    readings = sound_readings(messages).withColumn("time", F.unix_micros("measured_at"))
-    falls_in = F.expr("shipment_id = logged_id AND time BETWEEN first AND last")
+
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("time", F.unix_micros("measured_at")).withColumn("bucket", _time_bucket("time"))
+
+    meeting = ["shipment_id", "bucket"]
+    crowded, falls_in = hot_keys(bucketed(messages), meeting), F.expr("time BETWEEN first AND last")
     difference = F.abs(F.col("temp_c") - F.col("log_c"))
     return (
-        readings.join(catchments, falls_in & (_time_bucket("time") == F.col("bucket")), "left")
+        lookup(bucketed(sound_readings(messages)), catchments, meeting, "left", crowded, where=falls_in)
         .groupBy("shipment_id")
         .agg(
             F.count("*").alias("readings"),

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vialtrace.functions.arrays import let
+
 # Columns named like this hold known outcomes for scoring and must never reach an extract.
 GROUND_TRUTH_PREFIX = "_ground_truth_"
 
@@ -62,11 +64,14 @@ def _encode(value: Column, data_type: T.DataType) -> Column:
     if not isinstance(data_type, NESTED_TYPES):
         return value
     text = F.to_json(value, {**TIME_OPTIONS, "ignoreNullFields": "false"})
-    if not _holds_text(data_type):
-        # Spark quotes these numbers. Among real text they can't be told apart and stay quoted.
-        for word in ("NaN", "Infinity", "-Infinity"):
-            text = F.replace(text, F.lit(f'"{word}"'), F.lit(word))
-    return text
+    # Among real text, a quoted NaN can't be told from the word and has to stay quoted.
+    return text if _holds_text(data_type) else let(text, _unquote_special_numbers)
+
+
+def _unquote_special_numbers(json_text: Column) -> Column:
+    """Spark writes NaN and the infinities as JSON strings. Few rows have any, so look before replacing."""
+    has_any = json_text.contains("NaN") | json_text.contains("Infinity")
+    return F.when(has_any, F.regexp_replace(json_text, '"(NaN|-?Infinity)"', "$1")).otherwise(json_text)
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:

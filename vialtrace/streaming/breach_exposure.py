@@ -12,7 +12,7 @@ from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, Feed
 from vialtrace.functions.instants import utc_date
 from vialtrace.operators.unions import union_all, union_tagged
 from vialtrace.plans.dosing.supply import EXPOSURE_DAYS, breach_exposure
-from vialtrace.runtime import checkpoint, side_by_side
+from vialtrace.runtime import materialize, side_by_side
 from vialtrace.settings import Settings
 from vialtrace.streaming.job import StreamJob
 from vialtrace.warehouse.branches import BRANCH, branch_names, on_batch_branches
@@ -58,7 +58,7 @@ class BreachExposure(StreamJob):
         return union_tagged("feed", streams)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        arrived = checkpoint(on_batch_branches(batch))
+        arrived = materialize(on_batch_branches(batch))
         merged = side_by_side(self.spark, lambda feed: self._merge(feed, arrived), KEPT_COLUMNS)
         tables = dict(zip(KEPT_COLUMNS, merged))
 
@@ -78,7 +78,7 @@ class BreachExposure(StreamJob):
         table = CurrentTable(self.spark, self.state_path(feed.name), feed.id_column)
         batches = arrived.filter(F.col("feed") == feed.name)
         published = feed.audit(batches).valid_rows().select(*KEPT_COLUMNS[feed], "batch_date", BRANCH)
-        table.merge(published, branch_names(batches))
+        table.merge(published, branch_names(batches), offered=batches)
         return table
 
     @staticmethod

@@ -23,7 +23,6 @@ from vialtrace.warehouse.table import Table
 
 MESSAGE = TRACKER_SCHEMA.names
 ALERT = ["shipment_id", "run_start", "alert_at", "run_end", "readings", "max_excursion_c"]
-RUN = ["shipment_id", "run_no"]
 
 
 def _is_before(instant: str, horizon: int | None) -> Column:
@@ -47,29 +46,31 @@ def _out_of_range_runs(series: Series, horizon: int | None, breach_minutes: floa
     """One row per run, with the alert's columns and a summary of the part that lies before the horizon."""
     is_used, is_out = F.isnull("reason"), F.col("degrees") > 0
     ends_run = (is_used & ~is_out).cast("int")
-    # A run shares its number with the in-range reading that ends it.
-    readings = series.running_sum("ended", ends_run).rows.filter(is_used)
-    readings = readings.withColumn("run_no", F.col("ended") - ends_run)
-    starts = readings.filter(is_out).groupBy(*RUN).agg(F.min("measured_at").alias("run_start"))
+    # The first out-of-range reading since the last in-range one has the greatest of these.
+    opening = F.when(is_used & is_out, F.struct("ended", (-F.unix_micros("measured_at")).alias("earliness")))
+    readings = (
+        series.running_sum("ended", ends_run)
+        .running_max("opening", opening)
+        .rows.filter(is_used)
+        # Keep a run's readings and the in-range one that ends it.
+        .filter(F.col("ended") - ends_run == F.col("opening.ended"))
+        .withColumn("run_start", F.timestamp_micros(-F.col("opening.earliness")))
+    )
 
     def among(condition: Column, column: str) -> Column:
         return F.when(condition, F.col(column))
 
     is_due = minutes_between("run_start", "measured_at") >= breach_minutes
     is_final = is_out & _is_before("measured_at", horizon)
-    return (
-        lookup(readings, starts, RUN)
-        .groupBy(*RUN, "run_start")
-        .agg(
-            F.min(among(is_out & is_due, "measured_at")).alias("alert_at"),
-            F.max(among(is_out, "measured_at")).alias("run_end"),
-            F.sum(among(is_out, "readings")).alias("readings"),
-            F.max("degrees").alias("max_excursion_c"),
-            F.max(among(~is_out, "measured_at")).alias("back_in_range_at"),
-            F.max(among(is_final, "measured_at")).alias("final_end"),
-            F.sum(among(is_final, "readings")).alias("final_readings"),
-            F.max(among(is_final, "degrees")).alias("final_peak"),
-        )
+    return readings.groupBy("shipment_id", "opening.ended", "run_start").agg(
+        F.min(among(is_out & is_due, "measured_at")).alias("alert_at"),
+        F.max(among(is_out, "measured_at")).alias("run_end"),
+        F.sum(among(is_out, "readings")).alias("readings"),
+        F.max("degrees").alias("max_excursion_c"),
+        F.max(among(~is_out, "measured_at")).alias("back_in_range_at"),
+        F.max(among(is_final, "measured_at")).alias("final_end"),
+        F.sum(among(is_final, "readings")).alias("final_readings"),
+        F.max(among(is_final, "degrees")).alias("final_peak"),
     )
 
 

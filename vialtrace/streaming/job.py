@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vialtrace.runtime import configured
+from vialtrace.runtime import configured, is_single_machine
 from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
 
@@ -21,6 +21,15 @@ def read_parquet_stream(spark: SparkSession, folder: str, schema: StructType) ->
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # No job here waits for the watermark to emit, so a micro-batch that only moves it would be wasted.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    # State stores are never coalesced, and Spark's default of 200 is far too many for one machine.
+    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def has_applied(table: Table, epoch: int) -> bool:
     """Whether a table that marks its writes with the micro-batch's number already holds this one."""
     return table.marks.get("epoch", -1) >= epoch
@@ -57,8 +66,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.source().writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", self.state_path("progress")).foreachBatch(self.apply)
-        # No job here waits for the watermark to emit, so a micro-batch that only moves it would be wasted.
-        with configured(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        with configured(self.spark, _stream_settings(self.spark)):
             return writer.start()
 
     def catch_up(self) -> None:

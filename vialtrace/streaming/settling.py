@@ -32,7 +32,10 @@ def distinct_timely_messages(messages: DataFrame) -> DataFrame:
     """
     timely = messages.filter(F.isnotnull("shipment_id") & is_timely())
     watermarked = timely.withWatermark("measured_at", f"{MAX_DELAY_HOURS + 1} hours")
-    return watermarked.dropDuplicates(["reading_id", "measured_at"])
+    # Deduplication has no partial step, so a flood of copies is first thinned to one per input task.
+    message = ["reading_id", "measured_at"]
+    thinned = watermarked.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*message, "_salt"])
+    return thinned.drop("_salt").dropDuplicates(message)
 
 
 def horizon_of(rows: DataFrame, progress: str) -> int | None:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from vialtrace.operators.audit import Audit, failure_reason
 from vialtrace.operators.expectations import Suite
-from vialtrace.operators.joins import broadcast_within_limit, row_bytes
+from vialtrace.operators.joins import row_bytes
 from vialtrace.runtime import small_frame
 from vialtrace.warehouse.branches import BRANCH, Branch, Part, State, branch_names
 from vialtrace.warehouse.manifest import Manifest
@@ -135,9 +135,9 @@ class AuditedTable:
             folders = {}
             if faulty:
                 shared_bytes = sum(tally.shared_bytes for tally in tallies.values())
-                shared = broadcast_within_limit(audit.shared_failures(failed), shared_bytes)
+                judged = self._audit_of(faulty).judged_rows(audit.shared_failures(failed), shared_bytes)
                 part = F.when(F.isnull("failed_rules"), Part.VALID.value).otherwise(Part.QUARANTINE.value)
-                folders = self._write_parts(self._audit_of(faulty).judged_rows(shared), part)
+                folders = self._write_parts(judged, part)
         finally:
             failed.unpersist()
         self._commit(replace(each, folders=each.folders | folders.get(each.name, {})) for each in audited)

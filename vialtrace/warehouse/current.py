@@ -30,12 +30,13 @@ class CurrentTable(Table):
         """The branches whose rows the table reflects."""
         return set(self.marks.get("merged", ()))
 
-    def merge(self, published: DataFrame, branches: Collection[str]) -> None:
+    def merge(self, published: DataFrame, branches: Collection[str], offered: DataFrame | None = None) -> None:
         """Insert new ids and replace known ones by later rows.
 
         Args:
             published: Audited rows with ``batch_date`` and ``_branch``: at most one per id and branch.
             branches: All the branches that those rows come from.
+            offered: The rows before the audit, if their ids are cheaper to scan than the published ones.
         """
         new = sorted(set(branches) - self.merged)
         if self.exists and not new:
@@ -43,7 +44,7 @@ class CurrentTable(Table):
         if len(new) < len(branches):
             published = published.filter(F.col(BRANCH).isin(new))
         rivals = self._as_versions(published)
-        touched = self._partitions_holding(published.select(self.id_column))
+        touched = self._partitions_holding(published if offered is None else offered)
         if touched:
             rivals = rivals.unionByName(self.read(touched))
         self.replace(touched, self._winners(rivals), merged=sorted(self.merged.union(new)))
@@ -63,12 +64,12 @@ class CurrentTable(Table):
         rebuilt = self._winners(self._as_versions(remaining.join(affected, self.id_column, "left_semi")))
         self.replace(touched, unaffected.unionByName(rebuilt), merged=sorted(self.merged.difference(branches)))
 
-    def _partitions_holding(self, ids: DataFrame) -> list[str]:
-        """Scans ids only, and collects one date per partition."""
+    def _partitions_holding(self, rows: DataFrame) -> list[str]:
+        """The partitions in which ids of ``rows`` are stored. Collects one date per partition."""
         if not self.partitions:
             return []
-        holders = self.read().join(ids, self.id_column, "left_semi").select("batch_date").distinct()
-        return [str(row.batch_date) for row in holders.collect()]
+        holders = self.read().join(rows.select(self.id_column).distinct(), self.id_column, "left_semi")
+        return [str(row.batch_date) for row in holders.select("batch_date").distinct().collect()]
 
     @staticmethod
     def _as_versions(published: DataFrame) -> DataFrame:
