@@ -68,6 +68,8 @@ def _log(rng: random.Random, minute: float) -> list[dict | None] | None:
         if rng.random() < 0.35:
             temp_c = rng.choice([2.0, 5.0, 8.0, 8.125, 8.375, 11.0, 13.0, 1.0, 0.0, -0.0, 50.0, -50.0])
         readings.append((minute, temp_c))
+    if rng.random() < 0.04:
+        readings = [(time, abs(temp_c) % 10 * 1.8 + 32) for time, temp_c in readings]
     log: list[dict | None] = log_of(*readings)
     for blemish in [None, *log_of((None, 20.0), (minute, None), (minute - 2000, 9.0))]:
         if rng.random() < 0.2:
@@ -171,6 +173,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All tables of a study in which nearly every row is some kind of special case."""
     rng = random.Random(seed)
     tables = {feed.name: _delivered(rng, feed, BATCHES, 35 if feed is SITES else 100) for feed in FEEDS}
+    # A faultless last batch, from the sites that most shipments and doses name.
+    late = {"batch_date": date(2026, 1, 5)}
+    tables[SITES.name] += [
+        site(site_id="SITE-1", enrollment_actual=1, **late),
+        site(site_id="SITE-2", enrollment_actual=None, enrollment_start_date=date(2025, 2, 1), **late),
+    ]
     for feed in FEEDS:
         ids = sorted({row[feed.id_column] for row in tables[feed.name]} - {None})
         tables[feed.label_table] = [

@@ -13,6 +13,7 @@ from vialtrace.feeds import FEEDS
 from vialtrace.operators import joins
 from vialtrace.operators.audit import Audit
 from vialtrace.operators.expectations import Between, InSet, NotNull, PairGreater, Suite, Unique
+from vialtrace.plans.quality.custom_suites import split_table
 from vialtrace.runtime import small_frame
 
 HAS_CODE, UNIQUE_ID, SMALL = NotNull("code"), Unique("id"), Between("amount", maximum=10)
@@ -97,6 +98,14 @@ def test_each_batch_is_audited_alone(spark):
     assert outcomes == [("first", 2, 0, "fast_forward"), ("second", 1, 1, "reject")]
 
 
+def test_a_split_stores_valid_and_invalid_rows_apart(spark, warehouse):
+    rows = table(spark, (1, "a", 1.0), (2, None, 99.0), (None, "a", 1.0))
+    split = split_table(warehouse, "checked", rows, Suite("id", [HAS_CODE, SMALL]))
+    assert_same_rows(split.valid, rows.filter("id = 1"))
+    assert values(split.invalid, "id", "failure_reason") == [(2, reason(HAS_CODE, SMALL)), (None, "id is null")]
+    assert values(split.failed_ids, "record_id", "row_count") == [("2", 1)]
+
+
 def test_no_rows_pass_every_rule(spark):
     summary = Audit(table(spark), Suite("id", [UNIQUE_ID, SMALL])).summary()
     assert values(summary, "success", "total_rows", "expectation_pass_count") == [(True, 0, 2)]

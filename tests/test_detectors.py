@@ -11,6 +11,7 @@ import pytest
 from tests.records import NAN, at, dose, frame, log_of, shipment, site, values
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES
 from vialtrace.operators.detectors import judge_doses, judge_shipments, judge_sites
+from vialtrace.runtime import small_frame
 
 COLD_CHAIN_COLUMNS = ("is_breach", "breach_duration_minutes", "max_excursion_c", "severity", "breach_start")
 CLEAN = (False, 0.0, 0.0, "none", None)
@@ -82,6 +83,17 @@ def test_breach_minutes_scale_the_grades(spark):
         judge_shipments(rows, 0)
 
 
+def test_times_and_dates_may_come_as_iso_text(spark):
+    log = [{"timestamp": text, "temp_c": 9} for text in ("2025-01-06T00:45:00Z", "2025-01-06T02:00:00.000000+02:00")]
+    columns = "temperature_log array<struct<timestamp: string, temp_c: int>>, min_c double, max_c double"
+    logs = small_frame(spark, [{"temperature_log": log, "min_c": 2, "max_c": 8}], columns)
+    assert values(judge_shipments(SHIPMENTS.typed(logs)), *COLD_CHAIN_COLUMNS) == [(True, 45.0, 1.0, "high", at(0))]
+
+    record = dose(scheduled_date="2025-01-10", actual_date="2025-01-14T23:59:00")
+    doses = small_frame(spark, [record], "scheduled_date string, actual_date string, protocol_deviation_flag boolean")
+    assert values(judge_doses(DOSING_EVENTS.typed(doses)), "delta_days") == [4.0]
+
+
 def test_longest_run_agrees_with_brute_force_on_random_logs(spark):
     rng = random.Random(3)
     logs = [

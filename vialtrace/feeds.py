@@ -76,6 +76,15 @@ class Feed:
         flags = dict.fromkeys((self.anomaly_label, "data_defect"), T.BooleanType())
         return struct(**{self.id_column: T.StringType()}, **flags)
 
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Give those of the feed's columns that ``rows`` have their declared types.
+
+        ISO text becomes dates and instants, also inside a log, and a time in place of a date loses its
+        time of day. A value that can't be converted becomes null, for the audit to find.
+        """
+        present = [field for field in self.schema if field.name in rows.columns]
+        return rows.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in present})
+
     def audit(self, delivered: DataFrame) -> Audit:
         """Audit delivered rows, each ``batch_date`` alone."""
         return Audit(delivered, self.suite, ["batch_date"])

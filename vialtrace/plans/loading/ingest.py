@@ -17,9 +17,9 @@ REPORT_COLUMNS = """feed string, batch_date date, files long, rejected_lines lon
 
 
 def publish_feed(warehouse: Warehouse, feed: Feed, delivered: DataFrame) -> AuditedTable:
-    """Stage, audit and publish rows that are already typed, each ``batch_date`` on a branch of its own."""
+    """Stage, audit and publish rows from any source, each ``batch_date`` on a branch of its own."""
     table = warehouse.bronze(feed)
-    table.load(on_batch_branches(delivered))
+    table.load(on_batch_branches(feed.typed(delivered)))
     return table
 
 

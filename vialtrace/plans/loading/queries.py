@@ -73,6 +73,14 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, Study(spark, data_dir).land_extracts(*FEEDS), Warehouse.scratch(spark).root)
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all CSV files, and list the lines that were kept aside for their number of fields."""
+    warehouse = Warehouse.scratch(spark)
+    ingest(spark, Study(spark, data_dir).land_extracts(*FEEDS), warehouse.root)
+    lines = union_tagged("feed", {feed.name: warehouse.bronze(feed).rejected_lines() for feed in FEEDS})
+    return lines.select("feed", F.col(BRANCH).alias("branch_name"), "rejected_line")
+
+
 def publish_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, audit and publish the site reports: every row, and why it was quarantined if it was."""
     return _read_back(_published(spark, data_dir, SITES), *SITES.record_schema.names)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, Feed
-from vialtrace.functions.readings import has_implausible_reading, is_plausible
+from vialtrace.functions.readings import has_implausible_reading, is_plausible, range_bounds
 from vialtrace.operators.audit import repeated_keys
 from vialtrace.operators.expectations import Between, InSet
 from vialtrace.operators.joins import lookup, measured_lookup
@@ -76,6 +76,64 @@ def implausible_readings(shipments: DataFrame) -> DataFrame:
     )
 
 
+def fahrenheit_logs(shipments: DataFrame) -> DataFrame:
+    """The delivered logs that are never in range as written, but mostly are when read as Fahrenheit.
+
+    One that ``looks_plausible`` passes the audit's temperature check and then raises a false breach.
+    """
+    min_c, max_c = range_bounds(F.col("required_temp_range"))
+    temperatures = F.array_compact("temperature_log.temp_c")
+    is_ever_in_range = F.exists("temperature_log", lambda entry: entry["temp_c"].between(min_c, max_c))
+    fitting = F.filter(temperatures, lambda degrees: ((degrees - 32) * 5 / 9).between(min_c, max_c))
+    suspects = shipments.filter(~is_ever_in_range.eqNullSafe(True)).select(
+        "batch_date",
+        "shipment_id",
+        "carrier",
+        F.array_size(temperatures).alias("readings"),
+        F.array_size(fitting).alias("in_range_if_fahrenheit"),
+        (~has_implausible_reading(F.col("temperature_log"))).alias("looks_plausible"),
+    )
+    return suspects.filter("(2 * in_range_if_fahrenheit > readings) IS TRUE")
+
+
+def stale_enrollment_counts(reports: DataFrame) -> DataFrame:
+    """The published site reports whose count falls below an earlier one, although counts only grow.
+
+    ``repeats_batch`` is the latest earlier report with that same count, which was probably sent again.
+    """
+    earlier = Window.partitionBy("site_id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    same_count = Window.partitionBy("site_id", "enrollment_actual").orderBy("batch_date")
+    return reports.select(
+        "site_id",
+        "batch_date",
+        "enrollment_actual",
+        F.max("enrollment_actual").over(earlier).alias("earlier_peak"),
+        F.lag("batch_date").over(same_count).alias("repeats_batch"),
+    ).filter("enrollment_actual < earlier_peak")
+
+
+def enrollment_dosing_mismatch(sites: DataFrame, doses: DataFrame) -> DataFrame:
+    """The current sites that had dosed more patients than they report, or dosed any before they opened."""
+    site = ["site_id", "trial_id"]
+    # Reducing to one row per site and day keeps a large site's patients out of the join.
+    newcomers = (
+        doses.filter("site_id IS NOT NULL")
+        .groupBy(*site, "patient_id")
+        .agg(F.min("actual_date").alias("first_dosed"))
+        .groupBy(*site, "first_dosed")
+        .agg(F.count("*").alias("patients"))
+    )
+    return (
+        newcomers.join(sites, site)
+        .groupBy(*site, F.col("batch_date").alias("report_date"), "enrollment_actual")
+        .agg(
+            F.expr("sum(IF(first_dosed <= batch_date, patients, 0)) AS dosed_patients"),
+            F.expr("sum(IF(first_dosed < enrollment_start_date, patients, 0)) AS dosed_before_opening"),
+        )
+        .filter("dosed_patients > enrollment_actual OR dosed_before_opening > 0")
+    )
+
+
 def orphan_references(shipments: DataFrame, doses: DataFrame, sites: DataFrame) -> DataFrame:
     """The current shipments and doses for which no current site has both their site id and their trial."""
     records = union_tagged(

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from vialtrace.anomalies import COLD_CHAIN, DETECTORS
 from vialtrace.feeds import DOSING_EVENTS, FEEDS, SHIPMENTS, SITES, Feed
 from vialtrace.functions.instants import utc_date
-from vialtrace.operators.audit import Audit
 from vialtrace.operators.unions import union_tagged
 from vialtrace.plans.quality import batches, defects, detection, quarantine
+from vialtrace.plans.quality.custom_suites import split_table
 from vialtrace.study import Study
 from vialtrace.trackers import TRACKER_SUITE
+from vialtrace.warehouse.layout import Warehouse
 
 
 def _per_feed(
@@ -34,9 +35,15 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_feed(Study(spark, data_dir), lambda feed, rows: feed.audit(rows).summary())
 
 
+def failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that each batch's audit fails, with the reasons, as a list to send back to the source."""
+    return _per_feed(Study(spark, data_dir), lambda feed, rows: feed.audit(rows).failed_ids())
+
+
 def custom_suite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the tracker messages, which are no feed, by a suite of their own: the failed ids and why."""
-    return Audit(Study(spark, data_dir).tracker_readings(), TRACKER_SUITE).failed_ids()
+    """Split the tracker messages, which are no feed, by a suite of their own, and list the failed ids."""
+    messages = Study(spark, data_dir).tracker_readings()
+    return split_table(Warehouse.scratch(spark), "tracker_readings", messages, TRACKER_SUITE).failed_ids
 
 
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +61,22 @@ def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return defects.implausible_readings(Study(spark, data_dir).delivered(SHIPMENTS))
 
 
+def fahrenheit_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered logs whose logger was probably set to Fahrenheit."""
+    return defects.fahrenheit_logs(Study(spark, data_dir).delivered(SHIPMENTS))
+
+
+def stale_enrollment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published site reports whose enrollment count went down, which understates the site's pace."""
+    return defects.stale_enrollment_counts(Study(spark, data_dir).published(SITES))
+
+
+def enrollment_dosing_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites whose enrollment report contradicts the patients that they have dosed."""
+    current = Study(spark, data_dir).current
+    return defects.enrollment_dosing_mismatch(current(SITES), current(DOSING_EVENTS))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments and doses that point to an unknown site, or to a site of another trial."""
     current = Study(spark, data_dir).current

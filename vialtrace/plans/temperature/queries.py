@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vialtrace.anomalies import COLD_CHAIN
 from vialtrace.feeds import SHIPMENTS
 from vialtrace.plans.temperature import logs, tracking
+from vialtrace.runtime import materialize
 from vialtrace.study import Study
 from vialtrace.warehouse.layout import Warehouse
 
@@ -49,6 +51,18 @@ def tracker_cold_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.tracker_cold_chain(study.tracker_readings(), study.current(SHIPMENTS))
 
 
+def tracker_breach_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which breaches the trackers catch, miss or add, and how long before arrival they begin."""
+    study = Study(spark, data_dir)
+    by_log = materialize(study.verdicts(COLD_CHAIN))
+    return tracking.tracker_breach_coverage(tracking.tracker_cold_chain(study.tracker_readings(), by_log), by_log)
+
+
+def tracker_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracker's copies, faulty readings, late messages and clock error."""
+    return tracking.tracker_health(Study(spark, data_dir).tracker_readings())
+
+
 def tracker_log_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each tracker is from the shipment's own logger, to expose miscalibrated sensors."""
     study = Study(spark, data_dir)

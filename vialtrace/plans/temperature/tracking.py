@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from vialtrace.functions.arrays import equal_stretches, let
 from vialtrace.functions.cold_chain import breach_verdict, excursion
-from vialtrace.functions.instants import MICROS_PER_MINUTE, minutes_between
-from vialtrace.functions.readings import ordered_readings
+from vialtrace.functions.instants import MICROS_PER_MINUTE, hours_between, minutes_between
+from vialtrace.functions.readings import is_plausible, ordered_readings
 from vialtrace.operators.joins import broadcast_if_small, hot_keys, lookup
 from vialtrace.operators.series import state_runs
 from vialtrace.runtime import checkpoint
 from vialtrace.settings import DEFAULT_BREACH_MINUTES
-from vialtrace.trackers import sound_readings
+from vialtrace.trackers import MAX_DELAY_HOURS, sound_readings
 
 # A tracker reading is compared with a log reading at most this far away in time.
 PAIRING_MICROS = 10 * MICROS_PER_MINUTE
@@ -56,6 +56,25 @@ def tracker_cold_chain(
     return longest.withColumns(breach_verdict(F.col("run"), breach_minutes)).drop("run")
 
 
+def tracker_breach_coverage(tracker_verdicts: DataFrame, log_verdicts: DataFrame) -> DataFrame:
+    """The tracked shipments on which either sensor saw a breach, and which of them did.
+
+    ``hours_before_arrival`` counts from the start of the tracker's breach: the most warning it can give.
+    """
+    by_tracker = tracker_verdicts.selectExpr("shipment_id", "severity AS tracker_severity", "breach_start")
+    by_log = log_verdicts.selectExpr("shipment_id", "carrier", "severity AS log_severity", "actual_arrival")
+    on_tracker, in_log = F.col("tracker_severity") != "none", F.col("log_severity") != "none"
+    breached = by_tracker.join(by_log, "shipment_id").filter(on_tracker | in_log)
+    return breached.select(
+        "shipment_id",
+        "carrier",
+        F.when(~on_tracker, "log_only").when(~in_log, "tracker_only").otherwise("both").alias("seen_by"),
+        "log_severity",
+        "tracker_severity",
+        hours_between("breach_start", "actual_arrival").alias("hours_before_arrival"),
+    )
+
+
 def _catchments(log: Column) -> Column:
     """For each logged time, the microseconds ``first`` to ``last`` that are nearest to it and near enough.
 
@@ -122,6 +141,25 @@ def tracker_log_agreement(messages: DataFrame, shipments: DataFrame) -> DataFram
     )
 
 
+def tracker_health(messages: DataFrame) -> DataFrame:
+    """Per shipment, how many of its tracker's distinct messages have each kind of fault.
+
+    Some message always gets through promptly, so ``least_delay_minutes`` is about how far the tracker's
+    clock is behind the gateway's.
+    """
+    delay = minutes_between("measured_at", "received_at")
+    distinct = messages.filter("shipment_id IS NOT NULL").groupBy(*messages.columns).count()
+    return distinct.groupBy("shipment_id").agg(
+        F.count("*").alias("messages"),
+        F.sum(F.col("count") - 1).alias("extra_copies"),
+        F.count_if(~is_plausible(F.col("temp_c")).eqNullSafe(True)).alias("faulty"),
+        F.count_if(delay.isNull()).alias("untimed"),
+        F.count_if(delay < 0).alias("from_the_future"),
+        F.count_if(delay > MAX_DELAY_HOURS * 60).alias("too_late"),
+        F.min(delay).alias("least_delay_minutes"),
+    )
+
+
 def chatty_trackers(messages: DataFrame, share: float = CHATTY_SHARE) -> DataFrame:
     """The shipments that send at least ``share`` of all messages, copies and faulty ones included.
 

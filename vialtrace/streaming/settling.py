@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialtrace.functions.instants import MICROS_PER_HOUR, micros_between
+from vialtrace.trackers import MAX_DELAY_HOURS
 from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
 
-MAX_DELAY_HOURS = 24
 MAX_DELAY_MICROS = MAX_DELAY_HOURS * MICROS_PER_HOUR
 
 

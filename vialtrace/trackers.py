@@ -20,6 +20,9 @@ TRACKER_SCHEMA = struct(
     received_at=T.TimestampType(),
 )
 
+# Streams wait this long for a message. One that takes longer counts only in batch reports.
+MAX_DELAY_HOURS = 24
+
 TRACKER_SUITE = Suite(
     id_column="reading_id",
     rules=(
