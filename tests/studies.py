@@ -103,13 +103,14 @@ def _shipment(rng: random.Random, batch_date: date) -> dict:
 
 def _dose(rng: random.Random, batch_date: date) -> dict:
     scheduled = at(0).date() + timedelta(days=rng.choice([0, 3, 27, 61, 300]) + rng.randint(0, 15))
+    given = scheduled + timedelta(days=rng.choice([0] * 10 + [3, -3, 4, -4, 6, -9, 11, 365]))
     odd_patient = rng.choice(["PT-SITE-1-1 ", "pt-site-1-1", "PT-SITE-١-1", "PT-SITE--1", "unknown", ""])
     return dose(
         event_id=rng.choice(["EVT-", "EVT-", "EVT-", "ＥＶＴ-", "𝐄VT-"]) + str(rng.randint(1, 300)),
         patient_id=rng.choice([f"PT-SITE-{rng.choice([1, 1, 2, 3, 99])}-{rng.randint(1, 2)}"] * 9 + [odd_patient]),
         trial_id=rng.choice(TRIALS),
         scheduled_date=scheduled,
-        actual_date=scheduled + timedelta(days=rng.choice([0] * 10 + [3, -3, 4, -4, 6, -9, 11, 365])),
+        actual_date=given if rng.random() < 0.99 else rng.choice([date.min, date.max]),
         protocol_deviation_flag=rng.random() < 0.1,
         batch_date=batch_date,
     )

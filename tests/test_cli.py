@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+from pathlib import Path
 
 import pytest
 
 from tests.records import FEB, JAN, dose, frame, log_of, message, shipment, site, values
+from vialtrace.catalog import all_queries
 from vialtrace.cli import main
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES
 from vialtrace.plans.loading.exports import export_feeds
@@ -60,3 +62,8 @@ def test_watch(command, landing, warehouse):
 
 def test_query(command, data_root):
     assert command(f"query detection_score --tables {data_root / 'sf0.001'}").count() == 3
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in documented] == []

@@ -6,17 +6,20 @@ from datetime import date
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.records import APR, FEB, JAN, MAR, dose, frame, log_of, shipment, site, values
-from vialtrace.anomalies import COLD_CHAIN, DOSING_DEVIATION
-from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES
+from vialtrace.anomalies import COLD_CHAIN, DOSING_DEVIATION, ENROLLMENT_RISK
+from vialtrace.feeds import DOSING_EVENTS, FEEDS, SHIPMENTS, SITES
 from vialtrace.plans.curation.alerts import raise_warehouse_alerts
 from vialtrace.plans.curation.merging import merge_verdicts, refresh_cold_chain
 from vialtrace.plans.curation.rollback import withdraw_batch
-from vialtrace.plans.curation.transform import update_gold, update_silver
+from vialtrace.plans.curation.transform import transform, update_gold, update_silver
 from vialtrace.plans.enrollment.history import backfill_risk
+from vialtrace.plans.enrollment.overview import site_risk_scorecard
 from vialtrace.plans.loading.ingest import publish_feed
+from vialtrace.plans.temperature.logs import list_readings
 from vialtrace.settings import Settings
+from vialtrace.study import Study
 from vialtrace.warehouse.layout import Warehouse
 
 FOUR_DAYS_LATE, TEN_DAYS_LATE = date(2025, 1, 14), date(2025, 1, 20)
@@ -103,6 +106,18 @@ def test_a_refresh_equals_a_full_build_and_can_be_repeated(spark, warehouse):
     assert_same_rows(stepwise.read(), whole.read())
 
 
+def test_reports_give_the_same_from_stored_tables_as_from_raw_ones(spark, warehouse, data_root):
+    study = Study(spark, str(data_root / "sf0.001"))
+    for half in ("batch_date > '2025-06-30'", "batch_date <= '2025-06-30'"):
+        for feed in FEEDS:
+            publish_feed(warehouse, feed, study.delivered(feed).filter(half))
+        transform(spark, warehouse.root, study.settings)
+    detectors = (ENROLLMENT_RISK, COLD_CHAIN, DOSING_DEVIATION)
+    scorecard = site_risk_scorecard(*[warehouse.gold(detector.name).read() for detector in detectors])
+    assert_matches_statement(scorecard, "site_risk_scorecard", study.data_dir)
+    assert_matches_statement(list_readings(warehouse.silver(SHIPMENTS).read()), "reading_excursions", study.data_dir)
+
+
 def test_backfilling_one_date_again_replaces_only_its_snapshot(spark, warehouse):
     backfill_risk(warehouse, frame(spark, SITES.schema, [site(enrollment_actual=0)]), [JAN, FEB, MAR])
     complete = frame(spark, SITES.schema, [site(enrollment_actual=100)])

@@ -130,6 +130,16 @@ def test_an_hour_takes_in_a_message_that_is_a_whole_day_late_but_no_copy(warehou
     assert hours == [(at(0), 3, 1, 6.0), (at(DAY), 1, 0, 6.0)]
 
 
+def test_hours_leave_the_state_store_once_over_and_none_is_too_early(spark, warehouse, messages):
+    job = TemperatureWindows(warehouse, messages.stream)
+    minutes = [-60 * 365 * DAY, 0, 3 * DAY, 6 * DAY]
+    for minute in minutes:
+        messages.deliver(message(minute, minute, 5.0))
+        job.catch_up()
+    assert values(job.result(), "hour_start") == [at(minute) for minute in minutes]
+    assert spark.read.format("statestore").load(job.state_path("progress")).count() == 2
+
+
 def test_a_message_that_is_a_whole_day_late_unites_two_sessions(warehouse, messages):
     job = TrackerSessions(warehouse, messages.stream)
     messages.deliver(message(1, 0, 5.0), message(2, 120, None), message(3, DAY + 60, 5.0, delay=0))

@@ -28,3 +28,9 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day on which ``instant`` falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_hour(instant: Column | str) -> Column:
+    """The first instant of the UTC clock hour in which ``instant`` falls."""
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))

@@ -1,7 +1,7 @@
 """Learn which records carry wrong or missing values, including those that the audit lets through.
 
 The audit's findings are only part of the evidence: a repeated row is often harmless, while a dose that
-is a year off or a shipment to an unknown site passes every rule.
+is a year off, a stuck logger or a shipment to an unknown site passes every rule.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES, Feed
 from vialtrace.models import linear
 from vialtrace.operators.joins import lookup
 from vialtrace.operators.unions import union_tagged
+from vialtrace.plans.temperature.logs import with_stuck_spells
 from vialtrace.runtime import side_by_side
 from vialtrace.warehouse.layout import Warehouse
 
@@ -28,6 +29,7 @@ SYMPTOMS = {
         "odd_range": "(min_c < max_c) IS NOT TRUE",
         "lacks_log": "coalesce(reading_count, 0) = 0",
         "never_in_range": "array_min(temperature_log.temp_c) > max_c",
+        "stuck_logger": "size(stuck_spells) > 0",
     },
     DOSING_EVENTS: {
         "months_off": "abs(datediff(actual_date, scheduled_date)) > 90",
@@ -39,7 +41,8 @@ SITE_COLUMNS = {SITES: "site_id", SHIPMENTS: "destination_site", DOSING_EVENTS:
 
 def _evidence(feed: Feed, delivered: DataFrame, known_sites: DataFrame) -> DataFrame:
     """One row per id, with a feature of 0 or 1 for each sign that any of its rows shows."""
-    rows = feed.audit(feed.enrich(delivered)).with_soundness("is_sound").select(
+    enriched = feed.enrich(with_stuck_spells(delivered) if feed is SHIPMENTS else delivered)
+    rows = feed.audit(enriched).with_soundness("is_sound").select(
         F.col(feed.id_column).alias("record_id"),
         F.col(SITE_COLUMNS[feed]).alias("site_id"),
         "trial_id",

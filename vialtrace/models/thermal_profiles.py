@@ -6,7 +6,7 @@ frozen, chilled and ambient goods can be compared.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,19 @@ from vialtrace.functions.arrays import adjacent, array_sum, let
 from vialtrace.functions.readings import ordered_readings, usable_readings
 from vialtrace.operators.joins import lookup
 from vialtrace.operators.series import with_position
-from vialtrace.runtime import checkpoint
+from vialtrace.runtime import checkpoint, side_by_side
 from vialtrace.warehouse.layout import Warehouse
 
 PROFILE = ["mean_level", "spread", "lowest", "highest"]
 CLUSTERS = 6
-CLUSTER_SEED = 7
+# K-means can settle on a poor solution, so it is started from each of these seeds and the best is kept.
+CLUSTER_SEEDS = (1, 2, 3)
 CLUSTER_MAX_PASSES = 100
 CLUSTER_TOLERANCE = 1e-3
 
 TRAITS = ["level", "swing", "drift", "roughness", "largest_step", "repetition"]
 MIN_READINGS_FOR_SHAPE = 8
+QUARTILE_ACCURACY = 1_000
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 # The least variation that a trait is taken to have among peers, so that uniform peers don't inflate it.
@@ -56,6 +58,14 @@ def with_profile(shipments: DataFrame) -> DataFrame:
     return shipments.withColumn("profile", let(usable_readings(F.col("temperature_log"))["temp_c"], measured))
 
 
+def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=clusters, seed=seed, maxIter=CLUSTER_MAX_PASSES, tol=CLUSTER_TOLERANCE)
+        return learner.setPredictionCol("cluster_id").fit(points)
+
+    return min(side_by_side(points.sparkSession, fit, CLUSTER_SEEDS), key=lambda model: model.summary.trainingCost)
+
+
 def cluster_profiles(warehouse: Warehouse, shipments: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Group the shipments of :func:`with_profile` by k-means, and store each cluster's centre and size."""
     profiles = checkpoint(shipments.filter("profile IS NOT NULL").select("shipment_id", "profile.*"))
@@ -63,14 +73,7 @@ def cluster_profiles(warehouse: Warehouse, shipments: DataFrame, clusters: int =
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = VectorAssembler(inputCols=PROFILE, outputCol="features").transform(profiles)
-        learner = KMeans(
-            k=clusters,
-            seed=CLUSTER_SEED,
-            maxIter=CLUSTER_MAX_PASSES,
-            tol=CLUSTER_TOLERANCE,
-            predictionCol="cluster_id",
-        )
-        assigned = learner.fit(points).transform(points).drop("features")
+        assigned = _best_clustering(points, clusters).transform(points).drop("features")
     centres = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("shipments"), *[F.avg(name).alias(name) for name in PROFILE]
     )
@@ -113,7 +116,8 @@ def rank_unusual_logs(verdicts: DataFrame) -> DataFrame:
     quiet = checkpoint(
         verdicts.filter("NOT is_breach AND shape IS NOT NULL").select("shipment_id", "carrier", *peers, "shape")
     )
-    quartiles = [F.percentile_approx(F.col("shape")[at], [0.25, 0.5, 0.75]) for at in range(len(TRAITS))]
+    traits = [F.col("shape")[at] for at in range(len(TRAITS))]
+    quartiles = [F.percentile_approx(trait, [0.25, 0.5, 0.75], QUARTILE_ACCURACY) for trait in traits]
     norms = quiet.groupBy(*peers).agg(F.array(*quartiles).alias("norms"))
 
     def deviation(value: Column, norm: Column) -> Column:

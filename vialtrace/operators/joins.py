@@ -53,6 +53,8 @@ def lookup(
             evaluate than ``rows``.
         where: A further condition that matching rows must meet.
     """
+    if any(dict(rows.dtypes)[name] != dict(other.dtypes)[name] for name in on):
+        raise TypeError(f"The keys {on} need the same types on both sides, or their hashes would differ")
     hot = hot_keys(rows, on) if hot is None else hot
     columns, keys = [*rows.columns, *(name for name in other.columns if name not in on)], list(on)
     if hot:

@@ -120,11 +120,13 @@ def publication_lag(published: DataFrame, id_column: str, event_day: Column) ->
     first_seen = published.groupBy(id_column).agg(
         F.min("batch_date").alias("published_on"), F.min_by(event_day, "batch_date").alias("event_day")
     )
-    lag = F.datediff("published_on", "event_day")
-    # The median keeps one counter per distinct lag, so the calendar bounds its state.
-    return first_seen.groupBy(F.trunc("event_day", "month").alias("event_month")).agg(
-        F.count("*").alias("records"),
-        F.count_if(lag > LATE_AFTER_DAYS).alias("late_records"),
-        F.median(lag).alias("median_lag_days"),
-        F.max(lag).alias("max_lag_days"),
+    # The exact median is taken over one row per lag in days, which the calendar bounds.
+    histogram = first_seen.groupBy(
+        F.trunc("event_day", "month").alias("event_month"), F.datediff("published_on", "event_day").alias("lag")
+    ).count()
+    return histogram.groupBy("event_month").agg(
+        F.sum("count").alias("records"),
+        F.sum(F.when(F.col("lag") > LATE_AFTER_DAYS, F.col("count")).otherwise(0)).alias("late_records"),
+        F.percentile("lag", 0.5, F.col("count")).alias("median_lag_days"),
+        F.max("lag").alias("max_lag_days"),
     )

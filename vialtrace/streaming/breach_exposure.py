@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +25,12 @@ KEPT_COLUMNS = {
 
 
 def _arrival_months(feed: Feed) -> Column:
-    """The months of arrival in which there can be shipments whose exposure depends on a record."""
+    """The months of arrival, as partition names, of the shipments whose exposure can depend on a record."""
     if feed is SHIPMENTS:
-        return F.when(F.col("is_breach"), F.array(F.trunc(utc_date("actual_arrival"), "month")))
-    return F.array(*[F.trunc(F.date_sub("actual_date", days), "month") for days in (0, EXPOSURE_DAYS)])
+        months = F.when(F.col("is_breach"), F.array(F.trunc(utc_date("actual_arrival"), "month")))
+    else:
+        months = F.array(*[F.trunc(F.date_sub("actual_date", days), "month") for days in (0, EXPOSURE_DAYS)])
+    return months.cast("array<string>")
 
 
 class BreachExposure(StreamJob):
@@ -82,8 +82,8 @@ class BreachExposure(StreamJob):
         return table
 
     @staticmethod
-    def _months_changed(tables: dict[Feed, CurrentTable], seen_versions: dict[str, int]) -> list[date]:
-        """The months touched by the partitions, old or new, that changed. Collects one date per month."""
+    def _months_changed(tables: dict[Feed, CurrentTable], seen_versions: dict[str, int]) -> list[str]:
+        """The months touched by the partitions, old or new, that changed. Collects one name per month."""
         touched = []
         for feed, table in tables.items():
             seen = table.at_version(seen_versions.get(feed.name, 0))

@@ -32,7 +32,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
 
 def has_applied(table: Table, epoch: int) -> bool:
     """Whether a table that marks its writes with the micro-batch's number already holds this one."""
-    return table.marks.get("epoch", -1) >= epoch
+    return table.exists and table.marks["epoch"] >= epoch
 
 
 class StreamJob(ABC):

@@ -1,4 +1,4 @@
-"""Feed stored history to a streaming job in instalments, to backfill its tables or to rehearse it."""
+"""Feed stored history to a streaming job in instalments, to see what it would have made of it."""
 
 from __future__ import annotations
 
@@ -62,5 +62,5 @@ class Playback:
             job.catch_up()
         if not self._folders:
             # Spark runs no micro-batch without input, but the job's tables should exist all the same.
-            job.apply(empty_frame(self._spark, job.source().schema), epoch=0)
+            job.apply(empty_frame(self._spark, job.source().schema), epoch=-1)
         return job.result()

@@ -17,6 +17,7 @@ from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
 
 MAX_DELAY_MICROS = MAX_DELAY_HOURS * MICROS_PER_HOUR
+WATERMARK_DELAY = f"{MAX_DELAY_HOURS + 1} hours"
 
 
 def is_timely() -> Column:
@@ -25,15 +26,17 @@ def is_timely() -> Column:
 
 
 def distinct_timely_messages(messages: DataFrame) -> DataFrame:
-    """A stream's timely messages that name a shipment, each once, with a watermark on ``measured_at``.
+    """A stream's timely messages that name a shipment, each once, with a watermarked ``event_time``.
 
     Filtering comes first, so that a tracker whose clock runs ahead can't push the watermark. The hour
     of slack keeps a message that is exactly as late as allowed.
     """
     timely = messages.filter(F.isnotnull("shipment_id") & is_timely())
-    watermarked = timely.withWatermark("measured_at", f"{MAX_DELAY_HOURS + 1} hours")
+    # Spark's watermark starts at 1970, and would drop whatever a clock that was reset has dated earlier.
+    event_time = F.greatest("measured_at", F.timestamp_seconds(F.lit(1)))
+    watermarked = timely.withColumn("event_time", event_time).withWatermark("event_time", WATERMARK_DELAY)
     # Deduplication has no partial step, so a flood of copies is first thinned to one per input task.
-    message = ["reading_id", "measured_at"]
+    message = ["reading_id", "event_time"]
     thinned = watermarked.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*message, "_salt"])
     return thinned.drop("_salt").dropDuplicates(message)
 

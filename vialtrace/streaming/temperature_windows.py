@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialtrace.functions.instants import MICROS_PER_HOUR
+from vialtrace.functions.instants import MICROS_PER_HOUR, utc_hour
 from vialtrace.functions.readings import is_plausible
 from vialtrace.runtime import checkpoint
 from vialtrace.streaming.job import StreamJob, has_applied
@@ -29,9 +29,9 @@ class TemperatureWindows(StreamJob):
 
     def source(self) -> DataFrame:
         sound = F.when(is_plausible(F.col("temp_c")), F.col("temp_c"))
-        hours = (
+        return (
             distinct_timely_messages(self._messages)
-            .groupBy("shipment_id", F.window("measured_at", "1 hour").alias("hour_start"))
+            .groupBy("shipment_id", F.window("event_time", "1 hour"), utc_hour("measured_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("messages"),
                 F.count_if(sound.isNull()).alias("faulty"),
@@ -39,8 +39,8 @@ class TemperatureWindows(StreamJob):
                 F.avg(sound).alias("mean_temp_c"),
                 F.max(sound).alias("max_temp_c"),
             )
+            .drop("window")
         )
-        return hours.withColumn("hour_start", F.col("hour_start.start"))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         # Spark commits its own state as the batch is read, so that must happen even on a repeat.

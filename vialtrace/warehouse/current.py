@@ -4,14 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vialtrace.operators.joins import broadcast_if_small
+from vialtrace.operators.joins import broadcast_if_small, measured_lookup
 from vialtrace.warehouse.branches import BRANCH
 from vialtrace.warehouse.table import Table
 
 
+def _recency() -> Column:
+    return F.struct("batch_date", BRANCH)
+
+
+def _contest() -> dict[str, Column]:
+    """What has to be known about all the rows of an id."""
+    return {"_versions": F.sum("versions"), "_first": F.min("first_batch_date"), "_latest": F.max(_recency())}
+
+
+def _decide(rivals: DataFrame) -> DataFrame:
+    """Keep each id's winner, given the columns of :func:`_contest`, which may be null for a lone row."""
+    history = {
+        "versions": F.coalesce("_versions", "versions"),
+        "first_batch_date": F.coalesce("_first", "first_batch_date"),
+    }
+    wins = F.isnull("_latest") | (F.col("_latest") == _recency())
+    return rivals.filter(wins).withColumns(history).drop("_versions", "_first", "_latest")
+
+
 class CurrentTable(Table):
     """Holds each id's row with the latest ``batch_date``, plus ``versions`` and ``first_batch_date``.
 
@@ -36,7 +55,8 @@ class CurrentTable(Table):
         Args:
             published: Audited rows with ``batch_date`` and ``_branch``: at most one per id and branch.
             branches: All the branches that those rows come from.
-            offered: The rows before the audit, if their ids are cheaper to scan than the published ones.
+            offered: The rows before the audit, if ``published`` is not stored but audited on the fly.
+                It is then evaluated only once.
         """
         new = sorted(set(branches) - self.merged)
         if self.exists and not new:
@@ -47,7 +67,8 @@ class CurrentTable(Table):
         touched = self._partitions_holding(published if offered is None else offered)
         if touched:
             rivals = rivals.unionByName(self.read(touched))
-        self.replace(touched, self._winners(rivals), merged=sorted(self.merged.union(new)))
+        winners = self._winners_in_place(rivals) if offered is None else self._winners(rivals)
+        self.replace(touched, winners, merged=sorted(self.merged.union(new)))
 
     def retract(self, withdrawn: DataFrame, branches: Collection[str], remaining: DataFrame) -> None:
         """Undo the merge of some branches, leaving the table as if it had never seen them.
@@ -76,13 +97,16 @@ class CurrentTable(Table):
         return published.selectExpr("*", "1L AS versions", "batch_date AS first_batch_date")
 
     def _winners(self, rivals: DataFrame) -> DataFrame:
+        """One shuffle by id, or none if the audit has just partitioned the rows that way."""
         of_id = Window.partitionBy(self.id_column)
-        recency = F.struct("batch_date", BRANCH)
-        decided = rivals.withColumns(
-            {
-                "versions": F.sum("versions").over(of_id),
-                "first_batch_date": F.min("first_batch_date").over(of_id),
-                "_wins": recency == F.max(recency).over(of_id),
-            }
+        return _decide(rivals.withColumns({name: figure.over(of_id) for name, figure in _contest().items()}))
+
+    def _winners_in_place(self, rivals: DataFrame) -> DataFrame:
+        """Settles the few ids with several rows from their keys, so that whole rows needn't be shuffled."""
+        contested = (
+            rivals.groupBy(self.id_column)
+            .agg(F.count("*").alias("_rows"), *[figure.alias(name) for name, figure in _contest().items()])
+            .filter("_rows > 1")
+            .drop("_rows")
         )
-        return decided.filter("_wins").drop("_wins")
+        return _decide(measured_lookup(rivals, contested, [self.id_column], "left"))
