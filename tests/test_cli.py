@@ -60,6 +60,13 @@ def test_watch(command, landing, warehouse):
     assert values(outcomes, "fast_forwarded") == [True, True]
 
 
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_run(command, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        command(f"ingest --landing {tmp_path}/typo --warehouse {warehouse.root}")
+    with pytest.raises(FileNotFoundError):
+        command(f"transform --warehouse {tmp_path}/typo")
+
+
 def test_query(command, data_root):
     assert command(f"query detection_score --tables {data_root / 'sf0.001'}").count() == 3
 

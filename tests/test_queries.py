@@ -16,7 +16,7 @@ from vialtrace.runtime import configured
 from vialtrace.statements import has_statement, statement
 
 QUERIES = all_queries()
-QUERIES_AT_ONCE = 4
+QUERIES_AT_ONCE = 6
 
 
 @contextmanager

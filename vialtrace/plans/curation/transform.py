@@ -18,6 +18,7 @@ from vialtrace.plans.loading.ingest import ingest_feed
 from vialtrace.runtime import side_by_side
 from vialtrace.settings import Settings
 from vialtrace.sources.landing import Landing
+from vialtrace.sources.storage import Storage
 from vialtrace.warehouse.branches import State
 from vialtrace.warehouse.current import CurrentTable
 from vialtrace.warehouse.layout import Warehouse
@@ -57,6 +58,7 @@ def _refresh(warehouse: Warehouse, detector: Detector, settings: Settings) -> Da
 
 def transform(spark: SparkSession, warehouse_dir: str, settings: Settings | None = None) -> DataFrame:
     """Update the three silver and three gold tables, and return :func:`verdict_counts` of the result."""
+    Storage(spark, warehouse_dir).require_root()
     warehouse, settings = Warehouse(spark, warehouse_dir), settings or Settings()
     verdicts = side_by_side(spark, lambda detector: _refresh(warehouse, detector, settings), DETECTORS)
     return verdict_counts(dict(zip(DETECTORS, verdicts)))

@@ -58,7 +58,8 @@ class Landing:
         )
 
     def batch_dates(self, feed: Feed) -> list[date]:
-        """The dates of the feed's batches, in order."""
+        """The dates of the feed's batches, in order. The feed may have none, but the landing folder must exist."""
+        self._storage.require_root()
         names = self._storage.names(f"feed={feed.name}")
         dated = (name for name in names if name.startswith(BATCH_FOLDER_PREFIX))
         return [date.fromisoformat(name.removeprefix(BATCH_FOLDER_PREFIX)) for name in dated]
@@ -82,7 +83,7 @@ class Landing:
     def _parse(feed: Feed, text: DataFrame) -> DataFrame:
         below_feed = F.substring_index("_metadata.file_path", f"/feed={feed.name}/{BATCH_FOLDER_PREFIX}", -1)
         lines = text.select(
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
+            F.expr(r"trim(TRAILING '\r' FROM value) AS line_text"),
             F.substring_index(below_feed, "/", 1).try_cast("date").alias("batch_date"),
             F.split_part(below_feed, F.lit("/"), F.lit(2)).alias("file_name"),
         )

@@ -23,6 +23,11 @@ class Storage:
     def _path(self, relative: str):
         return self._hadoop_path(self.url(relative))
 
+    def require_root(self) -> None:
+        """Raise ``FileNotFoundError`` if the root is missing, so that a mistyped path can't pass for empty."""
+        if not self._files.exists(self._path("")):
+            raise FileNotFoundError(f"There is no folder {self.root}")
+
     def names(self, folder: str) -> list[str]:
         """The visible files and folders directly inside ``folder``, sorted; none if it is missing."""
         path = self._path(folder)
