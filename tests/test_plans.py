@@ -16,6 +16,7 @@ from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS
 from vialtrace.operators import joins
 from vialtrace.operators.audit import Audit
 from vialtrace.operators.expectations import Suite, Unique
+from vialtrace.plans.temperature import logs
 from vialtrace.runtime import configured
 from vialtrace.study import Study
 
@@ -71,6 +72,11 @@ def test_a_log_is_judged_once_however_many_verdict_columns_are_used(study, plan_
     assert plan_of(study.verdicts(COLD_CHAIN).filter("is_breach")).count("array_remove(") == 1
 
 
+def test_the_runs_of_a_stored_log_are_found_once(study, plan_of):
+    runs = logs.list_runs(logs.with_runs(SHIPMENTS.enrich(study.delivered(SHIPMENTS))))
+    assert plan_of(runs).count("array_remove(") == 1
+
+
 def test_the_audit_leaves_the_times_in_a_log_unread(study, plan_of):
     plan = plan_of(SHIPMENTS.audit(study.delivered(SHIPMENTS)).summary())
     assert "temperature_log:array<struct<temp_c:double>>" in plan

@@ -42,7 +42,8 @@ SITE_COLUMNS = {SITES: "site_id", SHIPMENTS: "destination_site", DOSING_EVENTS:
 def _evidence(feed: Feed, delivered: DataFrame, known_sites: DataFrame) -> DataFrame:
     """One row per id, with a feature of 0 or 1 for each sign that any of its rows shows."""
     enriched = feed.enrich(with_stuck_spells(delivered) if feed is SHIPMENTS else delivered)
-    rows = feed.audit(enriched).with_soundness("is_sound").select(
+    checked = feed.audit(enriched).with_soundness("is_sound")
+    rows = checked.select(
         F.col(feed.id_column).alias("record_id"),
         F.col(SITE_COLUMNS[feed]).alias("site_id"),
         "trial_id",
@@ -75,10 +76,11 @@ def score_records(
         evidence = _evidence(feed, delivered[feed], known_sites)
         outcomes = labels[feed].select(F.col(feed.id_column).alias("record_id"), "data_defect")
         records = evidence.join(outcomes, "record_id", "left")
-        features = evidence.columns[1:]
-        return linear.predict_held_out(
-            records, "record_id", features, F.col("data_defect"), "defect_probability"
-        ).selectExpr("record_id", "breaks_rule + repeated > 0 AS was_quarantined", "defect_probability", "data_defect")
+        features = evidence.drop("record_id").columns
+        predicted = linear.predict_held_out(records, "record_id", features, F.col("data_defect"), "defect_probability")
+        return predicted.selectExpr(
+            "record_id", "breaks_rule = 1 OR repeated = 1 AS was_quarantined", "defect_probability", "data_defect"
+        )
 
     per_feed = side_by_side(warehouse.spark, score, delivered)
     scored = union_tagged("feed", {feed.name: rows for feed, rows in zip(delivered, per_feed)})

@@ -171,6 +171,7 @@ class Audit:
         )
 
     def _batch_totals(self) -> DataFrame:
+        """The findings summed up by batch."""
         per_rule = ", ".join(f"coalesce(sum(failures[{at}]), 0)" for at in range(len(self.suite.rules)))
         return (
             self.findings()

@@ -90,7 +90,7 @@ def state_runs(
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in order within non-null keys, to which running totals and extremes can be added."""
+    """Rows in order within non-null keys, to which running totals and maxima can be added."""
 
     sliced: DataFrame
     keys: Sequence[str]
@@ -114,10 +114,6 @@ class Series:
         """Add the greatest non-null ``value`` among the key's rows so far."""
         return self._running(name, value, F.max, F.greatest, include_current)
 
-    def running_min(self, name: str, value: Column, include_current: bool = True) -> Series:
-        """Add the least non-null ``value`` among the key's rows so far."""
-        return self._running(name, value, F.min, F.least, include_current)
-
     def _running(
         self,
         name: str,

@@ -49,6 +49,14 @@ def list_readings(shipments: DataFrame) -> DataFrame:
     )
 
 
+def _unnested(rows: DataFrame, array: str, element: str) -> DataFrame:
+    """One row per element of a computed array, with its ``position``.
+
+    For a plain explode, Spark adds a filter on the array's size, and computes the array again for it.
+    """
+    return rows.select("*", F.posexplode_outer(array).alias("position", element)).filter("position IS NOT NULL")
+
+
 def with_runs(shipments: DataFrame) -> DataFrame:
     """Add ``runs``, all of the log's out-of-range episodes."""
     runs = excursion_runs(F.col("temperature_log"), F.col("min_c"), F.col("max_c"))
@@ -57,8 +65,7 @@ def with_runs(shipments: DataFrame) -> DataFrame:
 
 def list_runs(shipments: DataFrame, breach_minutes: float = DEFAULT_BREACH_MINUTES) -> DataFrame:
     """One row per episode of :func:`with_runs`, single readings included."""
-    runs = shipments.select("shipment_id", F.posexplode("runs").alias("position", "run"))
-    return runs.select(
+    return _unnested(shipments, "runs", "run").select(
         "shipment_id",
         (F.col("position") + 1).alias("run_no"),
         "run.*",
@@ -164,8 +171,9 @@ def with_stuck_spells(shipments: DataFrame, min_readings: int = STUCK_AFTER_READ
 
 def list_stuck_spells(shipments: DataFrame) -> DataFrame:
     """One row per spell of :func:`with_stuck_spells`. One that ``looks_in_range`` could hide a breach."""
-    spells = shipments.select("shipment_id", "min_c", "max_c", F.inline("stuck_spells"))
-    return spells.selectExpr("* EXCEPT (min_c, max_c)", "temp_c BETWEEN min_c AND max_c AS looks_in_range")
+    return _unnested(shipments, "stuck_spells", "spell").selectExpr(
+        "shipment_id", "spell.*", "spell.temp_c BETWEEN min_c AND max_c AS looks_in_range"
+    )
 
 
 def temperature_quantiles(shipments: DataFrame) -> DataFrame:

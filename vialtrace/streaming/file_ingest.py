@@ -34,7 +34,8 @@ class FileIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """What became of each file that had a line to accept or reject."""
-        return self.warehouse.bronze(self._feed).outcomes().selectExpr(
+        outcomes = self.warehouse.bronze(self._feed).outcomes()
+        return outcomes.selectExpr(
             "substring_index(branch_name, '/', -1) AS file_name",
             "rejected_lines",
             "published_count",
