@@ -55,6 +55,15 @@ def test_load_repair_withdraw_and_alert(spark, command, landing, warehouse, tmp_
     assert values(command(f"stream cold_chain_alerts {stored} --inbox {tmp_path}/inbox"), "readings") == [2]
 
 
+def test_a_backlog_of_messages_is_worked_off_file_by_file(spark, command, warehouse, tmp_path):
+    for minute in (0, 30, 200):
+        readings = frame(spark, TRACKER_SCHEMA, [message(minute, minute, 5.0)])
+        readings.write.mode("append").parquet(str(tmp_path / "tracker_readings"))
+    sessions = command(f"stream tracker_sessions --inbox {tmp_path} --warehouse {warehouse.root} --max-files 1")
+    assert values(sessions, "messages") == [1, 2]
+    assert warehouse.gold("tracker_sessions").version == 3
+
+
 def test_watch(command, landing, warehouse):
     outcomes = command(f"watch --landing {landing} --warehouse {warehouse.root} --feed dosing_events")
     assert values(outcomes, "fast_forwarded") == [True, True]

@@ -218,6 +218,17 @@ def test_thermal_profiles_are_exact_and_their_clusters_tight(study, has_patterns
         assert distances[range(len(points)), clustered.cluster_id].mean() <= 0.4 * points.var(ddof=0).sum()
 
 
+def test_unusual_scores_rank_every_quiet_log_and_rediscover_stuck_loggers(study, has_patterns):
+    scores = result(models.unusual_log_scores, study)
+    shipments = stated("silver_shipments", study).merge(stated("gold_cold_chain", study))
+    quiet = shipments.merge(stated("log_integrity", study)).query("severity == 'none' and min_c < max_c")
+    assert sorted(scores.shipment_id) == sorted(quiet.shipment_id[quiet.usable_readings >= 8])
+    ordered = scores.sort_values(["unusual_score", "shipment_id"], ascending=[False, True])
+    assert (ordered.groupby(["min_c", "max_c"]).cumcount() + 1 == ordered.peer_rank).all()
+    if has_patterns:
+        assert auc(scores.unusual_score, scores.shipment_id.isin(stated("stuck_sensors", study).shipment_id)) > 0.9
+
+
 def test_odd_curves_within_range_rank_first(spark):
     rng = random.Random(9)
     curves = {f"ordinary-{number}": [rng.gauss(5, 0.2) for _ in range(40)] for number in range(100)}

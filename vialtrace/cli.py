@@ -89,7 +89,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, settings = Warehouse(spark, options.warehouse), _settings(options)
 
     def messages() -> DataFrame:
-        return read_parquet_stream(spark, f"{options.inbox}/tracker_readings", TRACKER_SCHEMA)
+        return read_parquet_stream(spark, f"{options.inbox}/tracker_readings", TRACKER_SCHEMA, options.max_files)
 
     def batches(feed: Feed) -> DataFrame:
         return read_parquet_stream(spark, f"{options.inbox}/{feed.name}", feed.schema)
@@ -129,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
         "--feed": {"required": True, "choices": FEEDS_BY_NAME},
         "--batch": {"required": True, "type": date.fromisoformat, "help": "the batch's date"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
+        "--max-files": {"type": int, "help": "files of tracker messages per micro-batch; default: all new ones"},
         "--breach-minutes": {"type": int, "default": DEFAULT_BREACH_MINUTES},
         "--window-days": {"type": int, "default": DEFAULT_WINDOW_DAYS},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
@@ -143,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         "replay": (_replay, ["--warehouse", "--feed"]),
         "withdraw": (_withdraw, ["--warehouse", "--feed", "--batch"]),
         "watch": (_watch, ["--landing", "--warehouse", "--feed", "--every"]),
-        "stream": (_stream, ["job", "--inbox", "--warehouse", "--every", *thresholds]),
+        "stream": (_stream, ["job", "--inbox", "--warehouse", "--every", "--max-files", *thresholds]),
         "query": (_query, ["name", "--tables"]),
     }
     parser = argparse.ArgumentParser(prog="vialtrace")

@@ -21,7 +21,9 @@ from vialtrace.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Just enough shrinkage to keep a coefficient finite when its feature separates the outcomes.
 RIDGE = 1e-3
+# A fit ends once no coefficient moves by more than this.
 TOLERANCE = 1e-2
 PRIOR_WEIGHT = 0.5
 FOLDS = 3

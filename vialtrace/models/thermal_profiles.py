@@ -85,15 +85,19 @@ def with_shape(shipments: DataFrame) -> DataFrame:
     """Add ``shape``, an array of the curve's :data:`TRAITS`; null for a short log or an improper range."""
     min_c, width = F.col("min_c"), F.col("max_c") - F.col("min_c")
 
+    def magnitude(degrees: Column) -> Column:
+        """Sizes vary by factors. On a linear scale, one lone spike would outweigh every other oddity."""
+        return F.ln(degrees / width + MIN_TRAIT_SCALE)
+
     def shape(temperatures: Column, steps: Column) -> Column:
         quarter = F.shiftright(F.array_size(temperatures), 2)
         first, last = F.slice(temperatures, 1, quarter), F.slice(temperatures, -quarter, quarter)
         traits = {
             "level": (_mean(temperatures) - min_c) / width,
-            "swing": (F.array_max(temperatures) - F.array_min(temperatures)) / width,
+            "swing": magnitude(F.array_max(temperatures) - F.array_min(temperatures)),
             "drift": (_mean(last) - _mean(first)) / width,
-            "roughness": _mean(steps) / width,
-            "largest_step": F.array_max(steps) / width,
+            "roughness": magnitude(_mean(steps)),
+            "largest_step": magnitude(F.array_max(steps)),
             "repetition": 1 - F.array_size(F.array_remove(steps, 0.0)) / F.array_size(steps),
         }
         return F.array(*[traits[name] for name in TRAITS])

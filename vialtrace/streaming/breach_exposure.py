@@ -10,7 +10,7 @@ from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, Feed
 from vialtrace.functions.instants import utc_date
 from vialtrace.operators.unions import union_all, union_tagged
 from vialtrace.plans.dosing.supply import EXPOSURE_DAYS, breach_exposure
-from vialtrace.runtime import materialize, side_by_side
+from vialtrace.runtime import checkpoint, side_by_side
 from vialtrace.settings import Settings
 from vialtrace.streaming.job import StreamJob
 from vialtrace.warehouse.branches import BRANCH, branch_names, on_batch_branches
@@ -50,6 +50,7 @@ class BreachExposure(StreamJob):
         self._settings = settings
 
     def source(self) -> DataFrame:
+        # A micro-batch's columns are not pruned later, so all that is needed of a log is worked out here.
         judged = SHIPMENTS.suite.with_derived(COLD_CHAIN.judge(SHIPMENTS.enrich(self._shipments), self._settings))
         streams = {
             SHIPMENTS.name: judged.drop("temperature_log"),
@@ -58,7 +59,7 @@ class BreachExposure(StreamJob):
         return union_tagged("feed", streams)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        arrived = materialize(on_batch_branches(batch))
+        arrived = checkpoint(on_batch_branches(batch))
         merged = side_by_side(self.spark, lambda feed: self._merge(feed, arrived), KEPT_COLUMNS)
         tables = dict(zip(KEPT_COLUMNS, merged))
 

@@ -128,15 +128,8 @@ class ColdChainAlerts(StreamJob):
         horizons = (held.marks.get("horizon"), horizon_of(series.rows, "received_at"))
         horizon = max((each for each in horizons if each is not None), default=None)
         runs = checkpoint(_out_of_range_runs(series, horizon, self._breach_minutes))
-
-        set_aside, alerts = self._set_aside_table(), SettlingTable(self.warehouse, self.name)
-        if not has_applied(set_aside, epoch):
-            unused = series.rows.filter("unused > 0")
-            reason = F.coalesce("reason", F.lit("repeated")).alias("reason")
-            set_aside.append(unused.select(*MESSAGE, reason, F.col("unused").alias("messages")), epoch=epoch)
-        if not has_applied(alerts, epoch):
-            sustained = runs.filter("alert_at IS NOT NULL").select(*ALERT, "back_in_range_at")
-            alerts.advance(sustained, _is_before("back_in_range_at", horizon), epoch=epoch)
+        self._store_unused(series.rows, epoch)
+        self._store_alerts(runs, horizon, epoch)
         held.overwrite(_still_needed(series, runs, horizon), epoch=epoch, horizon=horizon)
 
     def result(self) -> DataFrame:
@@ -149,8 +142,24 @@ class ColdChainAlerts(StreamJob):
     def _set_aside_table(self) -> Table:
         return self.warehouse.gold(f"{self.name}_set_aside")
 
+    def _store_unused(self, screened: DataFrame, epoch: int) -> None:
+        table = self._set_aside_table()
+        if not has_applied(table, epoch):
+            columns = [*MESSAGE, "coalesce(reason, 'repeated') AS reason", "unused AS messages"]
+            table.append(screened.filter("unused > 0").selectExpr(*columns), epoch=epoch)
+
+    def _store_alerts(self, runs: DataFrame, horizon: int | None, epoch: int) -> None:
+        table = SettlingTable(self.warehouse, self.name)
+        if not has_applied(table, epoch):
+            sustained = runs.filter("alert_at IS NOT NULL").select(*ALERT, "back_in_range_at")
+            table.advance(sustained, _is_before("back_in_range_at", horizon), epoch=epoch)
+
     def _screened(self, batch: DataFrame, held: Table) -> DataFrame:
-        """The new and the held messages, each once, with their excursion or the reason against them."""
+        """The new and the held messages, each once.
+
+        Adds the excursion in ``degrees``, the ``reason`` against using the message if there is one, the
+        ``readings`` for which it stands, and how many of its arrivals in this micro-batch go ``unused``.
+        """
         ranges = self._shipments().filter("min_c IS NOT NULL").select("shipment_id", "min_c", "max_c")
         degrees = F.when(F.isnotnull("min_c"), excursion(F.col("temp_c"), F.col("min_c"), F.col("max_c")))
         arrived = lookup(batch, ranges, ["shipment_id"], "left").select(

@@ -13,12 +13,18 @@ from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
 
 
-def read_parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
+) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``.
 
-    A micro-batch takes all new files. Move a finished batch in as one folder and it is seen whole.
+    By default a micro-batch takes all new files, so a batch that is moved in as one folder is seen whole.
+    ``max_files`` works a backlog of messages off in steps, oldest files first, which bounds the state.
     """
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
