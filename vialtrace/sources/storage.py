@@ -20,12 +20,20 @@ class Storage:
         """The full path to hand to a Spark reader or writer."""
         return f"{self.root}/{relative}"
 
+    def qualified(self, relative: str) -> str:
+        """Like :meth:`url`, but absolute and with its scheme, for readers that don't know Spark's defaults."""
+        return self._files.makeQualified(self._path(relative)).toString()
+
     def _path(self, relative: str):
         return self._hadoop_path(self.url(relative))
 
+    def exists(self, relative: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._files.exists(self._path(relative))
+
     def require_root(self) -> None:
         """Raise ``FileNotFoundError`` if the root is missing, so that a mistyped path can't pass for empty."""
-        if not self._files.exists(self._path("")):
+        if not self.exists(""):
             raise FileNotFoundError(f"There is no folder {self.root}")
 
     def names(self, folder: str) -> list[str]:
@@ -48,12 +56,12 @@ class Storage:
         finally:
             stream.close()
 
-    def create_text(self, file: str, text: str) -> None:
+    def create(self, file: str, content: str | bytes) -> None:
         """Make a small file appear whole. Raises ``FileExistsError`` if the name is taken."""
         draft = posixpath.join(posixpath.dirname(file), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.move(draft, file)

@@ -59,7 +59,7 @@ class Manifest:
         """Publish the next version, in which ``entries`` replace those of the same name."""
         text = json.dumps({**self.content, **entries})
         try:
-            self._storage.create_text(self._file(self.version + 1), text)
+            self._storage.create(self._file(self.version + 1), text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._storage.root} has moved past version {self.version}") from error
         self.version, self.content = self.version + 1, json.loads(text)
