@@ -82,4 +82,4 @@ def values(rows: DataFrame, *columns: str) -> list:
     """Some columns or SQL expressions of all rows, in a fixed order; bare values for a single one."""
     table = rows.selectExpr(*columns).toArrow()
     found = sorted(zip(*(column.to_pylist() for column in table)), key=lambda row: [(v is None, v) for v in row])
-    return [row[0] for row in found] if len(columns) == 1 else found
+    return [row[0] for row in found] if table.num_columns == 1 else found
