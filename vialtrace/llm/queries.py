@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialtrace.llm import bpe, packing, sharding, simhash, warc
+from vialtrace.llm import bpe, embedding_dedup, pii, recipe, sharding, simhash, va_file, warc
 from vialtrace.llm.corpus import Corpus
 from vialtrace.llm.vocabulary import Vocabulary
-from vialtrace.runtime import scratch_folder
+from vialtrace.runtime import materialize, scratch_folder
 
-SHINGLE_WORDS = 4
-SIMHASH_RADIUS = 4
-SEQUENCE_TOKENS = 1024
-SEPARATOR_ID = 0
+MIN_COSINE = 0.95
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
@@ -44,14 +44,13 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near copies."""
-    groups = simhash.near_duplicates(Corpus(spark, sf_dir).documents, SHINGLE_WORDS, SIMHASH_RADIUS)
+    groups = simhash.near_duplicates(Corpus(spark, sf_dir).documents, recipe.SHINGLE_WORDS, recipe.SIMHASH_RADIUS)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece lies."""
-    docs = Corpus(spark, sf_dir).documents
-    return packing.pieces_of(packing.pack_documents(docs, Vocabulary.load(), SEQUENCE_TOKENS, SEPARATOR_ID)).drop("ids")
+    return recipe.training_pieces(Corpus(spark, sf_dir).documents).drop("ids")
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,4 +63,33 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         sharding.text_group().alias("group"),
     )
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharding.assign_shards(sizes, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    assigned = sharding.assign_shards(sizes, SHARDS)
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of near copies, the smallest id in its group, and whether it is that one."""
+    return embedding_dedup.near_duplicates(Corpus(spark, sf_dir).embeddings, MIN_COSINE)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five of all others with the highest integer inner product."""
+    vectors = Corpus(spark, sf_dir).embeddings.withColumn("embedding", va_file.to_integers("embedding", VECTOR_SCALE))
+    pages = materialize(va_file.build(vectors))
+    return va_file.search(pages, vectors.filter(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms in place of personal data, and where they stand."""
+    rewritten = pii.pseudonymize(Corpus(spark, sf_dir).documents, recipe.pseudonym_key(spark))
+    return rewritten.select("doc_id", "text", F.size("spans").alias("n_spans"), "spans")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was withheld from the model."""
+    return recipe.TOXICITY.verdicts(Corpus(spark, sf_dir))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score, and whether its label was withheld from the model."""
+    return recipe.QUALITY.verdicts(Corpus(spark, sf_dir))

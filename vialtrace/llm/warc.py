@@ -140,8 +140,13 @@ def _page_record(page: dict, date: str) -> bytes:
     }
     if page["original"] in (None, page["page_id"]):
         return compress_record(fields, http_header + payload)
-    reference = {"WARC-Refers-To": record_id(page["original"]), "Refers-To-Page-ID": page["original"]}
-    return compress_record(fields | {"WARC-Type": "revisit", "WARC-Profile": IDENTICAL_PAYLOAD} | reference, http_header)
+    revisit = {
+        "WARC-Type": "revisit",
+        "WARC-Profile": IDENTICAL_PAYLOAD,
+        "WARC-Refers-To": record_id(page["original"]),
+        "Refers-To-Page-ID": page["original"],
+    }
+    return compress_record(fields | revisit, http_header)
 
 
 def _write_archive(root: str, members: Iterable[bytes], file_bytes: int) -> dict:
