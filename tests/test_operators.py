@@ -120,14 +120,15 @@ def test_trimming_repeats_until_nothing_drops_and_keeps_values_on_the_limit(spar
     ]
 
 
-@pytest.mark.parametrize("direct_limit", [500, 0], ids=["elimination", "conjugate gradients"])
-def test_ridge_effects_equal_the_dense_solution(spark, monkeypatch, direct_limit):
-    monkeypatch.setattr(effects, "DIRECT_SOLVE_LIMIT", direct_limit)
+@pytest.mark.parametrize("side", [6, 30], ids=["36 combinations", "over 500 combinations"])
+def test_ridge_effects_equal_the_dense_solution(spark, side):
     rng = random.Random(8)
     records = []
-    for _ in range(400):
-        a, b, c = rng.randint(0, 2), rng.randint(0, 1), max(rng.randint(-15, 30), 0)
-        records.append({"a": str(a), "b": str(a * b), "c": str(c), "y": 3 * a - b + c % 4 + rng.gauss(0, 1)})
+    for _ in range(1_500):
+        a, b = rng.randrange(side), rng.randrange(side)
+        c = max(rng.randint(-15, 30), a % 3)
+        records.append({"a": str(a), "b": str(b), "c": str(c), "y": 3 * a - b + c % 4 + rng.gauss(0, 1)})
+    assert len({(record["a"], record["b"]) for record in records}) > min(side * side - 1, 500)
     levels = sorted({(factor, record[factor]) for record in records for factor in "abc"})
     design = np.array([[record[factor] == value for factor, value in levels] for record in records], float)
     response = np.array([record["y"] for record in records])
@@ -135,7 +136,7 @@ def test_ridge_effects_equal_the_dense_solution(spark, monkeypatch, direct_limit
     expected = np.linalg.solve(system, design.T @ (response - response.mean()))
 
     rows = small_frame(spark, records, "a string, b string, c string, y double")
-    found = values(effects.ridge_effects(rows, "y", ["a", "b"], "c", 10.0), "factor", "factor_value", "rows", "effect")
+    found = values(effects.ridge_effects(rows, "y", ["a", "b"], "c", 10.0, tolerance=1e-3), "*")
     assert [row[:3] for row in found] == [(*level, count) for level, count in zip(levels, design.sum(axis=0))]
     assert [row[3] for row in found] == pytest.approx(list(expected), abs=1e-3)
 

@@ -1,168 +1,112 @@
 """Ridge regression on categorical factors: one additive effect for each value of each factor.
 
-The factors may have any number of values, so the effects live in DataFrames and not in one
-coefficient vector. The rows are first reduced to *cells*, one per combination of values.
+The factors may have any number of values, so the effects live in DataFrames and only dot products leave the
+cluster. Given the effects of the *coarse* factors, each effect of the *fine* one is a shrunken mean of what they
+leave unexplained. Substituting that into the normal equations leaves a system in the coarse effects alone, the
+Schur complement, which conjugate gradients solve without ever forming its matrix.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialtrace.operators.joins import hot_keys, lookup
-from vialtrace.runtime import materialize, small_frame
-
-# Up to this many combinations of the coarse factors, their equations are solved in memory.
-DIRECT_SOLVE_LIMIT = 500
-
-EFFECT_COLUMNS = "factor string, factor_value string, rows long, effect double"
-LEVEL = ["factor", "factor_value"]
+from vialtrace.operators.unions import union_all
+from vialtrace.runtime import materialize
 
 
 def ridge_effects(
-    rows: DataFrame, response: str, coarse: Sequence[str], fine: str, penalty: float, tolerance: float = 1e-3
+    rows: DataFrame, response: str, coarse: Sequence[str], fine: str, penalty: float, tolerance: float = 1e-8
 ) -> DataFrame:
     """Explain ``response`` as its overall mean plus one effect per factor.
 
     The effects minimize the squared errors plus ``penalty`` times the squared effects.
 
     Args:
-        coarse: Non-null text columns that normally have few values.
-        fine: A non-null text column that may have very many.
-        tolerance: The most by which an effect may miss the exact solution.
+        coarse: Non-null text columns.
+        fine: One more such column. The solver is quickest if this is the one with the most values.
+        tolerance: The most by which an effect may miss the exact solution, rounding aside.
 
     Returns:
         ``factor``, ``factor_value``, ``rows``, ``effect`` and ``overall_mean``.
     """
-    factors = [*coarse, fine]
-    cells = materialize(rows.groupBy(*factors).agg(F.count("*").alias("rows"), F.sum(response).alias("sum")))
+    cells = materialize(rows.groupBy(*coarse, fine).agg(F.count("*").alias("rows"), F.sum(response).alias("sum")))
     mean = cells.agg(F.sum("sum") / F.sum("rows")).first()[0] or 0.0
-    cells = cells.select(*factors, "rows", (F.col("sum") - F.col("rows") * mean).alias("excess"))
-
-    coarse_cells = cells.groupBy(*coarse).agg(*_sums("rows", "excess")).take(DIRECT_SOLVE_LIMIT + 1)
-    if len(coarse_cells) <= DIRECT_SOLVE_LIMIT:
-        effects = _solve_by_elimination(cells, coarse_cells, coarse, fine, penalty)
-    else:
-        effects = _solve_by_conjugate_gradients(cells, factors, penalty, tolerance)
-    return effects.withColumn("overall_mean", F.lit(mean))
-
+    cells = cells.select(
+        F.array(*map(_level, coarse)).alias("combination"),
+        F.array(_level(fine)).alias("group"),
+        "rows",
+        (F.col("sum") - F.col("rows") * mean).alias("excess"),
+    )
+    members = F.explode("combination").alias("level")
+    combinations = cells.groupBy("combination").agg(*_sums("rows", "excess"))
+    fine_levels = cells.groupBy("group").agg(*_sums("rows", "excess")).withColumn("weight", F.col("rows") + penalty)
+    shares = cells.select("*", members).groupBy("group", "level").agg(F.sum("rows").alias("share"))
+
+    # Each combination adds a matrix of rank one to the system, and each fine level takes one away.
+    added = combinations.select("*", members).selectExpr(
+        "combination AS group", "level", "1L AS share", "double(rows) AS gain", "excess AS target", "rows"
+    )
+    absorbed = lookup(shares, fine_levels, ["group"]).selectExpr(
+        "group", "level", "share", "-1 / weight AS gain", "-share * excess / weight AS target"
+    )
+    system = _System(materialize(union_all([added, absorbed])), penalty)
+    effects = system.solve(tolerance)
 
-def _sums(*columns: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in columns]
+    fine_effects = fine_levels.join(system.group_sums(effects, "effect"), "group").selectExpr(
+        "group[0] AS level", "rows", "(excess - total) / weight AS effect"
+    )
+    return effects.unionByName(fine_effects).select("level.*", "rows", "effect", F.lit(mean).alias("overall_mean"))
 
 
-def _solve_by_elimination(
-    cells: DataFrame, coarse_cells: list[Row], coarse: Sequence[str], fine: str, penalty: float
-) -> DataFrame:
-    """Solve exactly, in two passes over the cells.
+def _level(factor: str) -> Column:
+    return F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("factor_value"))
 
-    Given the coarse effects, each fine effect is a shrunken mean of what they leave unexplained.
-    Substituting that into the normal equations leaves a small system in the coarse effects alone
-    (the Schur complement), whose entries are sums that Spark computes.
-    """
-    levels = sorted({(factor, cell[factor]) for cell in coarse_cells for factor in coarse})
-    number = {level: at for at, level in enumerate(levels)}
-    matrix, target = np.zeros((len(levels), len(levels))), np.zeros(len(levels))
-    members = [[number[factor, cell[factor]] for factor in coarse] for cell in coarse_cells]
-    for cell, places in zip(coarse_cells, members):
-        matrix[np.ix_(places, places)] += cell["rows"]
-        target[places] += cell["excess"]
-    level_rows = matrix.diagonal().copy()
-
-    def with_coarse(column: str, data_type: str, values: list) -> DataFrame:
-        records = [{**cell.asDict(), column: value} for cell, value in zip(coarse_cells, values)]
-        schema = ", ".join([*(f"`{factor}` string" for factor in coarse), f"{column} {data_type}"])
-        return cells.join(F.broadcast(small_frame(cells.sparkSession, records, schema)), list(coarse))
-
-    for term in _coupling_terms(with_coarse("levels", "array<int>", members), fine, len(coarse), penalty):
-        matrix[term.level, term.other] -= term.shared_rows
-        if term.level == term.other:
-            target[term.level] -= term.shared_excess
-    solution = np.linalg.solve(matrix + penalty * np.eye(len(levels)), target)
-
-    coarse_effects = [
-        {"factor": factor, "factor_value": value, "rows": int(rows), "effect": float(effect)}
-        for (factor, value), rows, effect in zip(levels, level_rows, solution)
-    ]
-    unexplained = F.expr("sum(excess - rows * explained)")
-    fine_effects = (
-        with_coarse("explained", "double", [float(solution[places].sum()) for places in members])
-        .groupBy(F.lit(fine).alias("factor"), F.col(fine).alias("factor_value"))
-        .agg(F.sum("rows").alias("rows"), (unexplained / (F.sum("rows") + penalty)).alias("effect"))
-    )
-    return fine_effects.unionByName(small_frame(cells.sparkSession, coarse_effects, EFFECT_COLUMNS))
-
-
-def _coupling_terms(cells: DataFrame, fine: str, coarse_factors: int, penalty: float) -> list[Row]:
-    """What the fine effects absorb of each entry of the coarse system, whose size the caller has checked."""
-    profiles = (
-        cells.select(fine, "rows", "excess", F.explode("levels").alias("level"))
-        .groupBy(fine, "level")
-        .agg(*_sums("rows", "excess"))
-        .groupBy(fine)
-        .agg(
-            F.collect_list(F.struct("level", "rows")).alias("profile"),
-            (F.sum("rows") / coarse_factors + penalty).alias("weight"),
-            (F.sum("excess") / coarse_factors).alias("excess"),
-        )
-    )
-    return (
-        profiles.select("*", F.inline("profile"))
-        .select("*", F.inline("profile").alias("other", "other_rows"))
-        .groupBy("level", "other")
-        .agg(
-            F.expr("sum(rows / weight * other_rows) AS shared_rows"),
-            F.expr("sum(rows / weight * excess) AS shared_excess"),
-        )
-        .collect()
-    )
 
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]
 
-def _solve_by_conjugate_gradients(
-    cells: DataFrame, factors: Sequence[str], penalty: float, tolerance: float
-) -> DataFrame:
-    """Solve iteratively, with a diagonal preconditioner. Only dot products leave the cluster.
 
-    No eigenvalue of the system is below ``penalty``, so the residual's length divided by it bounds
-    the error of every effect.
-    """
-    hot = {factor: hot_keys(cells, [factor]) for factor in factors}
-
-    def per_level(values: DataFrame, *columns: str) -> DataFrame:
-        return values.unpivot(list(columns), list(factors), *LEVEL).groupBy(*LEVEL).agg(*_sums(*columns))
-
-    def with_image(state: DataFrame) -> DataFrame:
-        """Add the product of the system's matrix and the search direction."""
-        moved = cells.withColumn("image", F.lit(0.0))
-        for factor in factors:
-            steps = state.filter(F.col("factor") == factor).select("factor_value", "direction")
-            moved = lookup(moved, steps.toDF(factor, "step"), [factor], hot=hot[factor])
-            moved = moved.withColumn("image", F.expr("image + rows * step")).drop("step")
-        joined = state.join(per_level(moved, "image"), LEVEL)
-        return materialize(joined.withColumn("image", F.col("image") + F.col("direction") * penalty))
-
-    residual = F.col("residual")
-    scaled_residual = residual / (F.col("rows") + penalty)
-    state = materialize(
-        per_level(cells, "rows", "excess").selectExpr(
-            *LEVEL, "rows", "0D AS effect", "excess AS residual", "0D AS direction"
-        )
-    )
-    previous_fit = float("inf")
-    while True:
-        fit, squares = state.agg(F.sum(residual * scaled_residual), F.sum(residual * residual)).first()
-        if not squares**0.5 > tolerance * penalty:
-            return state.select(*LEVEL, "rows", "effect")
-        direction = scaled_residual + F.col("direction") * (fit / previous_fit)
-        state = with_image(state.withColumn("direction", direction))
-        length = fit / state.agg(F.expr("sum(direction * image)")).first()[0]
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + F.col("direction") * length,
-                "residual": residual - F.col("image") * length,
-            }
-        ).drop("image")
-        previous_fit = fit
+class _System:
+    """Equations whose matrix is ``penalty`` on the diagonal plus, for each group, ``gain * shares * shares'``."""
+
+    def __init__(self, terms: DataFrame, penalty: float) -> None:
+        self._terms, self._penalty = terms, penalty
+        self._hot = {key: hot_keys(terms, [key]) for key in ("level", "group")}
+
+    def group_sums(self, levels: DataFrame, value: str) -> DataFrame:
+        """Each group's ``total`` of its shares times a value of their levels."""
+        weighted = self._joined(levels.select("level", value), "level")
+        return weighted.groupBy("group").agg(F.sum(F.col("share") * F.col(value)).alias("total"))
+
+    def solve(self, tolerance: float) -> DataFrame:
+        """Each level's ``rows`` and ``effect``, by conjugate gradients with a diagonal preconditioner.
+
+        No eigenvalue is below the penalty, so the residual's length divided by it bounds the error of every effect.
+        """
+        state = self._terms.groupBy("level").agg(*_sums("rows", "target"))
+        state = materialize(state.selectExpr("level", "rows", "0D AS effect", "target AS residual", "0D AS direction"))
+        residual, direction = F.col("residual"), F.col("direction")
+        scaled_residual = residual / (F.col("rows") + self._penalty)
+        previous_fit = float("inf")
+        while True:
+            fit, squares = state.agg(F.sum(residual * scaled_residual), F.sum(residual * residual)).first()
+            if not (squares or 0) ** 0.5 > tolerance * self._penalty:
+                return state.select("level", "rows", "effect")
+            state = self._with_image(state.withColumn("direction", scaled_residual + direction * (fit / previous_fit)))
+            length = fit / state.agg(F.expr("sum(direction * image)")).first()[0]
+            moved = {"effect": F.col("effect") + direction * length, "residual": residual - F.col("image") * length}
+            state, previous_fit = state.withColumns(moved).drop("image"), fit
+
+    def _with_image(self, state: DataFrame) -> DataFrame:
+        """Add the product of the matrix and the search direction."""
+        spread = self._joined(self.group_sums(state, "direction"), "group")
+        images = spread.groupBy("level").agg(F.expr("sum(share * gain * total) AS image"))
+        whole = F.col("image") + F.col("direction") * self._penalty
+        return materialize(state.join(images, "level").withColumn("image", whole))
+
+    def _joined(self, values: DataFrame, key: str) -> DataFrame:
+        return lookup(self._terms, values, [key], hot=self._hot[key])
