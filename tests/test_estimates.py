@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql
 from tests.records import frame, log_of, shipment, values
 from tests.studies import awkward_tables, write_study
+from vialtrace.anomalies import ENROLLMENT_RISK
 from vialtrace.feeds import DOSING_EVENTS, FEEDS, SHIPMENTS, SITES
-from vialtrace.models import early_warning, linear, thermal_profiles
+from vialtrace.models import data_defects, early_warning, linear, site_risk, thermal_profiles
 from vialtrace.models import queries as models
 from vialtrace.models.enrollment_forecast import forecast_enrollment
 from vialtrace.operators.detectors import judge_shipments
@@ -138,6 +139,53 @@ def test_the_outcomes_of_scored_doses_do_not_reach_the_model(warehouse, small_st
     assert_same_rows(early_warning.predict_deviations(warehouse, planned, past_labels, CUTOFF), informed)
 
 
+def assert_reported(report, scores: pd.Series, truth: pd.Series) -> None:
+    """A model's stored quality figures are those of the scores that it returned."""
+    (figures,) = values(report, "cases", "positives", "mean_score", "auc")
+    assert figures == pytest.approx((len(truth), truth.sum(), scores.mean(), auc(scores.round(4), truth)))
+
+
+def test_the_outcomes_of_scored_shipments_reach_only_the_report(warehouse, small_study):
+    shipments, known = small_study.current(SHIPMENTS), small_study.labels(SHIPMENTS)
+    informed = early_warning.predict_breaches(warehouse, shipments, known, CUTOFF)
+    cases = informed.toArrow().to_pandas().merge(labels(SHIPMENTS, small_study))
+    assert_reported(warehouse.gold("breach_risk_quality").read(), cases.breach_probability, cases.cold_chain_breach)
+
+    past_labels = known.join(informed, "shipment_id", "left_anti")
+    at_dispatch = shipments.drop("temperature_log", "actual_arrival", "delay_hours", "reading_count", "batch_date")
+    assert_same_rows(early_warning.predict_breaches(warehouse, at_dispatch, past_labels, CUTOFF), informed)
+
+
+def test_the_site_models_report_sets_it_beside_the_pace_rule(warehouse, small_study):
+    inputs = small_study.published(SITES), small_study.verdicts(ENROLLMENT_RISK), small_study.labels(SITES)
+    cases = site_risk.score_sites(warehouse, *inputs).toArrow().to_pandas().merge(labels(SITES, small_study))
+    report, judged = warehouse.gold("site_risk_quality").read(), cases.dropna(subset="rule_status")
+    assert_reported(report.filter("scorer = 'model'"), cases.at_risk_probability, cases.at_risk)
+    alarms = judged.rule_status.isin(["AT_RISK", "MISSED"]).astype(float)
+    assert_reported(report.filter("scorer = 'pace_rule'"), alarms, judged.at_risk)
+
+
+def test_the_defect_models_report_sets_it_beside_the_audit(warehouse, small_study):
+    inputs = {SITES: small_study.delivered(SITES)}, {SITES: small_study.labels(SITES)}
+    scores = data_defects.score_records(warehouse, *inputs).toArrow().to_pandas()
+    cases = scores.merge(labels(SITES, small_study), left_on="record_id", right_on="site_id")
+    report = warehouse.gold("data_defect_quality").read()
+    assert_reported(report.filter("scorer = 'model'"), cases.defect_probability, cases.data_defect)
+    assert_reported(report.filter("scorer = 'audit'"), cases.was_quarantined.astype(float), cases.data_defect)
+
+
+def test_the_forecasts_report_gives_both_errors_as_shares_of_the_target(warehouse, small_study):
+    reports = small_study.published(SITES)
+    forecasts = forecast_enrollment(warehouse, reports, date(2025, 9, 30), YEAR_END).toArrow().to_pandas()
+    reports = reports.toArrow().to_pandas()
+    targets = reports.rename(columns={"batch_date": "report_date"})[["site_id", "report_date", "enrollment_target"]]
+    outcomes = reports[reports.batch_date == YEAR_END][["site_id", "enrollment_actual"]].dropna()
+    cases = forecasts.merge(targets).merge(outcomes)
+    misses = cases[["linear_forecast", "forecast"]].sub(cases.enrollment_actual, axis=0).abs()
+    (figures,) = values(warehouse.gold("enrollment_forecast_quality").read(), "*")
+    assert figures == pytest.approx((len(cases), *misses.div(cases.enrollment_target, axis=0).mean()))
+
+
 def test_site_risk_on_held_out_sites(study, has_patterns):
     scores, verdicts = result(models.site_risk_model, study), stated("gold_enrollment_risk", study)
     assert dict(zip(scores.site_id, scores.rule_status)) == dict(zip(verdicts.site_id, verdicts.status))
@@ -218,13 +266,26 @@ def test_thermal_profiles_are_exact_and_their_clusters_tight(study, has_patterns
         assert distances[range(len(points)), clustered.cluster_id].mean() <= 0.4 * points.var(ddof=0).sum()
 
 
+def test_clusters_have_converged_and_are_stored_with_their_centres(spark, warehouse):
+    profile = "named_struct('mean_level', double(id), 'spread', 0D, 'lowest', 0D, 'highest', id / 2) AS profile"
+    line = spark.range(0, 300, 1, 1).selectExpr("string(id) AS shipment_id", profile)
+    clustered = thermal_profiles.cluster_profiles(warehouse, line).toArrow().to_pandas()
+    stored = warehouse.gold("thermal_clusters").read().toArrow().to_pandas().set_index("cluster_id").sort_index()
+    members = clustered.groupby("cluster_id")[thermal_profiles.PROFILE]
+    assert list(stored.shipments) == list(members.size())
+    assert np.allclose(stored[thermal_profiles.PROFILE], members.mean())
+    # Evenly spaced points are the slowest to settle. One more pass must not move any of them.
+    distances = np.abs(clustered.mean_level.to_numpy()[:, None] - stored.mean_level.to_numpy())
+    assert (distances[range(300), clustered.cluster_id] == distances.min(axis=1)).all()
+
+
 def test_unusual_scores_rank_every_quiet_log_and_rediscover_stuck_loggers(study, has_patterns):
     scores = result(models.unusual_log_scores, study)
     shipments = stated("silver_shipments", study).merge(stated("gold_cold_chain", study))
-    quiet = shipments.merge(stated("log_integrity", study)).query("severity == 'none' and min_c < max_c")
-    assert sorted(scores.shipment_id) == sorted(quiet.shipment_id[quiet.usable_readings >= 8])
+    assert sorted(scores.shipment_id) == sorted(shipments.shipment_id[shipments.is_breach.ne(True)])
+    assert np.isfinite(scores.unusual_score).all()
     ordered = scores.sort_values(["unusual_score", "shipment_id"], ascending=[False, True])
-    assert (ordered.groupby(["min_c", "max_c"]).cumcount() + 1 == ordered.peer_rank).all()
+    assert (ordered.groupby(["min_c", "max_c"], dropna=False).cumcount() + 1 == ordered.peer_rank).all()
     if has_patterns:
         assert auc(scores.unusual_score, scores.shipment_id.isin(stated("stuck_sensors", study).shipment_id)) > 0.9
 
@@ -232,20 +293,21 @@ def test_unusual_scores_rank_every_quiet_log_and_rediscover_stuck_loggers(study,
 def test_odd_curves_within_range_rank_first(spark):
     rng = random.Random(9)
     curves = {f"ordinary-{number}": [rng.gauss(5, 0.2) for _ in range(40)] for number in range(100)}
+    curves |= {f"died after {readings}": curves["ordinary-1"][:readings] for readings in (0, 1, 3, 7)}
     curves["creeping"] = [2.5 + step / 8 + rng.gauss(0, 0.1) for step in range(40)]
     curves["frozen"] = curves["ordinary-0"][:10] + [5.0] * 30
     curves["jittery"] = [3.5, 6.5] * 20
     curves["breached"] = [20.0] * 40
-    curves["short"] = [5.0] * 3
     records = [
         shipment(shipment_id=name, temperature_log=log_of(*zip(range(0, 10_000, 45), curve)))
         for name, curve in curves.items()
     ]
     verdicts = judge_shipments(SHIPMENTS.enrich(frame(spark, SHIPMENTS.schema, records)))
     ranked = thermal_profiles.rank_unusual_logs(thermal_profiles.with_shape(verdicts))
-    assert values(ranked, "peer_rank") == list(range(1, 104))
-    assert values(ranked.filter("peer_rank <= 3"), "shipment_id", "leading_trait") == [
+    assert values(ranked, "peer_rank") == list(range(1, 108))
+    assert values(ranked.filter("peer_rank <= 7"), "shipment_id", "leading_trait") == [
         ("creeping", "drift"),
+        *[(f"died after {readings}", "length") for readings in (0, 1, 3, 7)],
         ("frozen", "repetition"),
         ("jittery", "roughness"),
     ]

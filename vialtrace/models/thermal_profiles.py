@@ -22,11 +22,11 @@ PROFILE = ["mean_level", "spread", "lowest", "highest"]
 CLUSTERS = 6
 # K-means can settle on a poor solution, so it is started from each of these seeds and the best is kept.
 CLUSTER_SEEDS = (1, 2, 3)
-CLUSTER_MAX_PASSES = 100
+# A fit ends only when no centre moves further than the tolerance, which k-means always comes to.
 CLUSTER_TOLERANCE = 1e-3
+UNLIMITED_PASSES = 2**31 - 1
 
-TRAITS = ["level", "swing", "drift", "roughness", "largest_step", "repetition"]
-MIN_READINGS_FOR_SHAPE = 8
+TRAITS = ["length", "level", "swing", "drift", "roughness", "largest_step", "repetition"]
 QUARTILE_ACCURACY = 1_000
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -35,7 +35,7 @@ MIN_TRAIT_SCALE = 0.01
 
 
 def _mean(values: Column) -> Column:
-    return array_sum(values) / F.array_size(values)
+    return F.try_divide(array_sum(values), F.array_size(values))
 
 
 def with_profile(shipments: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def with_profile(shipments: DataFrame) -> DataFrame:
 
 def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=clusters, seed=seed, maxIter=CLUSTER_MAX_PASSES, tol=CLUSTER_TOLERANCE)
+        learner = KMeans(k=clusters, seed=seed, maxIter=UNLIMITED_PASSES, tol=CLUSTER_TOLERANCE)
         return learner.setPredictionCol("cluster_id").fit(points)
 
     return min(side_by_side(points.sparkSession, fit, CLUSTER_SEEDS), key=lambda model: model.summary.trainingCost)
@@ -82,63 +82,68 @@ def cluster_profiles(warehouse: Warehouse, shipments: DataFrame, clusters: int =
 
 
 def with_shape(shipments: DataFrame) -> DataFrame:
-    """Add ``shape``, an array of the curve's :data:`TRAITS`; null for a short log or an improper range."""
-    min_c, width = F.col("min_c"), F.col("max_c") - F.col("min_c")
+    """Add ``shape``, an array of the curve's :data:`TRAITS`. Those that need more readings than there are are null.
+
+    Without a proper range to scale them by, temperatures are taken as they are.
+    """
+    is_proper = F.col("min_c") < F.col("max_c")
+    min_c = F.when(is_proper, F.col("min_c")).otherwise(0.0)
+    width = F.when(is_proper, F.col("max_c") - F.col("min_c")).otherwise(1.0)
 
     def magnitude(degrees: Column) -> Column:
         """Sizes vary by factors. On a linear scale, one lone spike would outweigh every other oddity."""
         return F.ln(degrees / width + MIN_TRAIT_SCALE)
 
     def shape(temperatures: Column, steps: Column) -> Column:
-        quarter = F.shiftright(F.array_size(temperatures), 2)
+        quarter = F.greatest(F.shiftright(F.array_size(temperatures), 2), F.lit(1))
         first, last = F.slice(temperatures, 1, quarter), F.slice(temperatures, -quarter, quarter)
         traits = {
+            "length": F.log1p(F.zeroifnull(F.array_size(temperatures))),
             "level": (_mean(temperatures) - min_c) / width,
             "swing": magnitude(F.array_max(temperatures) - F.array_min(temperatures)),
             "drift": (_mean(last) - _mean(first)) / width,
             "roughness": magnitude(_mean(steps)),
             "largest_step": magnitude(F.array_max(steps)),
-            "repetition": 1 - F.array_size(F.array_remove(steps, 0.0)) / F.array_size(steps),
+            "repetition": 1 - F.try_divide(F.array_size(F.array_remove(steps, 0.0)), F.array_size(steps)),
         }
         return F.array(*[traits[name] for name in TRAITS])
 
     def measured(temperatures: Column) -> Column:
         steps = adjacent(temperatures, lambda earlier, later: F.abs(later - earlier))
-        is_measurable = (width > 0) & (F.array_size(temperatures) >= MIN_READINGS_FOR_SHAPE)
-        return F.when(is_measurable, let(steps, lambda bound: shape(temperatures, bound)))
+        return let(steps, lambda bound: shape(temperatures, bound))
 
     return shipments.withColumn("shape", let(ordered_readings(F.col("temperature_log"))["temp_c"], measured))
 
 
 def rank_unusual_logs(verdicts: DataFrame) -> DataFrame:
-    """Rank the unbreached shipments of :func:`with_shape` by how unlike their peers they are.
+    """Rank every shipment of :func:`with_shape` that has no breach by how unlike its peers it is.
 
-    Peers share a required range. Each trait is measured in robust standard deviations from the peers'
-    median. The score is the length of that vector, and ``leading_trait`` names its largest part.
+    Peers share a required range, or the lack of one. Each trait is measured in robust standard deviations from
+    the peers' median, and a missing one counts as typical. The score is the length of that vector, and
+    ``leading_trait`` names its largest part; for a logger that died early, that is ``length``.
     """
-    peers = ["min_c", "max_c"]
-    quiet = checkpoint(
-        verdicts.filter("NOT is_breach AND shape IS NOT NULL").select("shipment_id", "carrier", *peers, "shape")
-    )
+    quiet = verdicts.filter("is_breach IS NOT TRUE")
+    quiet = checkpoint(quiet.select("shipment_id", "carrier", F.struct("min_c", "max_c").alias("peers"), "shape"))
     traits = [F.col("shape")[at] for at in range(len(TRAITS))]
     quartiles = [F.percentile_approx(trait, [0.25, 0.5, 0.75], QUARTILE_ACCURACY) for trait in traits]
-    norms = quiet.groupBy(*peers).agg(F.array(*quartiles).alias("norms"))
+    norms = quiet.groupBy("peers").agg(F.array(*quartiles).alias("norms"))
 
     def deviation(value: Column, norm: Column) -> Column:
-        return (value - norm[1]) / F.greatest((norm[2] - norm[0]) / NORMAL_IQR, F.lit(MIN_TRAIT_SCALE))
+        return F.zeroifnull((value - norm[1]) / F.greatest((norm[2] - norm[0]) / NORMAL_IQR, F.lit(MIN_TRAIT_SCALE)))
 
     sizes = F.transform("deviations", lambda each: F.abs(each))
     leading = (F.array_position(sizes, F.array_max(sizes)) - 1).cast("int")
     scored = (
-        lookup(quiet, norms, peers)
+        lookup(quiet, norms, ["peers"])
         .withColumn("deviations", F.zip_with("shape", "norms", deviation))
         .select(
             "shipment_id",
             "carrier",
-            *peers,
+            "peers",
+            "peers.*",
             F.sqrt(array_sum(F.col("deviations"), lambda each: each * each)).alias("unusual_score"),
             F.get(F.lit(TRAITS), leading).alias("leading_trait"),
             F.get("deviations", leading).alias("leading_deviation"),
         )
     )
-    return with_position(scored, peers, [F.desc("unusual_score"), "shipment_id"], "peer_rank")
+    return with_position(scored, ["peers"], [F.desc("unusual_score"), "shipment_id"], "peer_rank").drop("peers")
