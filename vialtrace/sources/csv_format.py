@@ -14,20 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vialtrace.functions.arrays import let
+from vialtrace.sources.spellings import NESTED_TYPES, decode
 
 # Columns named like this hold known outcomes for scoring and must never reach an extract.
 GROUND_TRUTH_PREFIX = "_ground_truth_"
 
 TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
-NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
-
-# A cast would also take "2026-01", the remains of a cut-off date, so the spelling is checked first.
-DATE_SPELLING = r"\d{4}-\d\d-\d\d"
-SPELLINGS = {
-    T.DateType(): DATE_SPELLING,
-    T.TimestampType(): DATE_SPELLING + r"T\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)",
-    T.BooleanType(): "(?i:true|false)",
-}
 
 # Spark's tokenizer fails the whole task on a line with more fields than this.
 TOKENIZER_MAX_FIELDS = 20_480
@@ -38,17 +30,6 @@ def _as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
 
 
-def _decode(text: Column, data_type: T.DataType) -> Column:
-    """The value that a field denotes, or null if it denotes none of that type."""
-    if isinstance(data_type, NESTED_TYPES):
-        opening, closing = "[]" if isinstance(data_type, T.ArrayType) else "{}"
-        json_text = F.when(F.ltrim(text).startswith(opening) & F.rtrim(text).endswith(closing), text)
-        return F.from_json(json_text, data_type, {"allowSingleQuotes": "false", "timeZone": "UTC"})
-    if data_type in SPELLINGS:
-        text = F.when(text.rlike(rf"\A{SPELLINGS[data_type]}\z"), text)
-    return text.try_cast(data_type)
-
-
 def _holds_text(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.StructType):
         return any(_holds_text(field.dataType) for field in data_type)
@@ -74,31 +55,35 @@ def _unquote_special_numbers(json_text: Column) -> Column:
     return F.when(has_any, F.regexp_replace(json_text, '"(NaN|-?Infinity)"', "$1")).otherwise(json_text)
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: T.StructType, keep_skipped: bool = False) -> DataFrame:
     """Replace the column ``line_text`` by the fields of ``schema``. Works on streams too.
 
     Each line is parsed alone, so that a quote left open spoils one record and files can be split
     between tasks. Null lines, empty lines and headers are skipped wherever they stand. A line with
     the wrong number of fields comes back in ``rejected_line``, with all its fields null.
+
+    With ``keep_skipped``, skipped lines come back too, with null fields and marked ``is_skipped``.
     """
     line = F.col("line_text")
+    is_skipped = line.isNull() | line.isin("", ",".join(schema.names))
     floods_tokenizer = (F.octet_length(line) >= TOKENIZER_MAX_FIELDS) & line.rlike(
         rf"\A(?:{FIELD_PATTERN},){{{len(schema)}}}"
     )
     tokens = F.from_csv(
-        F.when(~floods_tokenizer, line),
+        F.when(~is_skipped & ~floods_tokenizer, line),
         _as_text(schema).add("_misshapen", T.StringType()).toDDL(),
         {"escape": '"', "columnNameOfCorruptRecord": "_misshapen", "maxColumns": str(TOKENIZER_MAX_FIELDS)},
     )
     fields = F.col("_fields")
     accepted = fields.isNotNull() & fields["_misshapen"].isNull()
     return (
-        lines.filter(~line.isin("", ",".join(schema.names)))
+        lines.filter(F.lit(keep_skipped) | ~is_skipped)
         .withColumn("_fields", tokens)
         .select(
-            *[_decode(F.when(accepted, fields[each.name]), each.dataType).alias(each.name) for each in schema],
+            *[decode(F.when(accepted, fields[each.name]), each.dataType).alias(each.name) for each in schema],
             *[name for name in lines.columns if name != "line_text"],
-            F.when(~accepted, line).alias("rejected_line"),
+            F.when(~accepted & ~is_skipped, line).alias("rejected_line"),
+            *([is_skipped.alias("is_skipped")] if keep_skipped else []),
         )
     )
 
@@ -123,4 +108,4 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     """
     reader = spark.read.schema(_as_text(schema)).options(header=True, escape='"', multiLine=True)
     fields = reader.option("mode", "FAILFAST").csv(folder)
-    return fields.select(*[_decode(F.col(each.name), each.dataType).alias(each.name) for each in schema])
+    return fields.select(*[decode(F.col(each.name), each.dataType).alias(each.name) for each in schema])
