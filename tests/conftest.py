@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample studies sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,6 +42,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The physical plan of every write to a stored table, in order."""
+    plans, write_folders = [], Manifest.write_folders
+
+    def explained_write(manifest, rows, split_by):
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return write_folders(manifest, rows, split_by)
+
+    monkeypatch.setattr(Manifest, "write_folders", explained_write)
+    return plans
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """A block in which the job must die just before its n-th commit to any table."""

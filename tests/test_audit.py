@@ -71,7 +71,13 @@ def test_a_reason_lists_each_rule_once_per_failing_row_in_rule_order(spark):
     audit = Audit(rows, Suite("id", [HAS_CODE, UNIQUE_ID, SMALL]))
     expected = reason(HAS_CODE, UNIQUE_ID, UNIQUE_ID, UNIQUE_ID, SMALL, SMALL)
     assert values(audit.invalid_rows(), "failure_reason") == [expected] * 3
-    assert values(audit.failed_ids(), "record_id", "row_count", "failure_reason") == [("1", 3, expected)]
+    counts = {HAS_CODE.label: 1, UNIQUE_ID.label: 3, SMALL.label: 2}
+    assert values(audit.failed_ids(), "*") == [("1", 3, *count) for count in sorted(counts.items())]
+
+
+def test_a_million_copies_of_an_id_make_one_short_row(spark):
+    audit = Audit(spark.range(1_000_000).selectExpr("7 AS id"), Suite("id", [UNIQUE_ID]))
+    assert values(audit.failed_ids(), "*") == [("7", 1_000_000, UNIQUE_ID.label, 1_000_000)]
 
 
 def test_one_failing_row_spoils_its_id_even_where_ids_may_repeat(spark):

@@ -68,6 +68,12 @@ def test_logs_are_not_shuffled_and_no_python_runs_per_row(study, plan_of, name):
     assert not re.search("EvalPython|Cartesian|NestedLoop", plan)
 
 
+def test_logs_reach_silver_without_a_shuffle(study, written_plans):
+    all_queries()["silver_shipments"](study.spark, study.data_dir)
+    (plan,) = written_plans
+    assert "temperature_log" in plan and not any("temperature_log" in columns for columns in shuffled_columns(plan))
+
+
 def test_a_log_is_judged_once_however_many_verdict_columns_are_used(study, plan_of):
     assert plan_of(study.verdicts(COLD_CHAIN).filter("is_breach")).count("array_remove(") == 1
 

@@ -42,14 +42,18 @@ class Audit:
         rows: Any table.
         suite: Its id column and rules.
         batch_columns: Non-null columns that tell batches apart. Without any, all rows are one batch.
+        id_is_taken: Marks rows whose batch holds their id outside ``rows`` too, so that it isn't unique.
     """
 
-    def __init__(self, rows: DataFrame, suite: Suite, batch_columns: Sequence[str] = ()) -> None:
+    def __init__(
+        self, rows: DataFrame, suite: Suite, batch_columns: Sequence[str] = (), id_is_taken: Column | bool = False
+    ) -> None:
         self.rows = rows
         self.suite = suite
         self.batch_columns = list(batch_columns)
         self.record_key = [*batch_columns, suite.id_column]
         self._unique_id = Unique(suite.id_column)
+        self._id_is_taken = F.lit(id_is_taken)
         self._has_id = F.isnotnull(suite.id_column)
 
     @cached_property
@@ -65,8 +69,8 @@ class Audit:
 
     @cached_property
     def _row_failures(self) -> list[Column]:
-        """Whether a row fails each rule on its own, which leaves out the uniqueness of its id."""
-        return [F.lit(False) if rule == self._unique_id else rule.fails() for rule in self.suite.rules]
+        """Whether a row fails each rule on its own, which leaves out repeats of its id among the rows."""
+        return [self._id_is_taken if rule == self._unique_id else rule.fails() for rule in self.suite.rules]
 
     @cached_property
     def _row_is_sound(self) -> Column:
@@ -87,7 +91,7 @@ class Audit:
         Has ``row_count``, ``failures`` (the id's failing rows for each rule) and ``is_valid``.
         """
         row_count = F.count("*")
-        repeats = F.when(self._has_id & (row_count > 1), row_count).otherwise(0)
+        repeats = F.when(self._has_id & (row_count > 1), row_count).otherwise(F.count_if(self._id_is_taken))
         failures = [
             repeats if rule == self._unique_id else F.count_if(fails)
             for rule, fails in zip(self.suite.rules, self._row_failures)
@@ -112,12 +116,13 @@ class Audit:
             *self.record_key, F.col("failures").alias("_shared_failures")
         )
 
-    def valid_rows(self) -> DataFrame:
+    def valid_rows(self, in_place: bool = False) -> DataFrame:
         """The rows that may be published, unchanged.
 
-        Where ids must be unique, this takes one shuffle, by id, and later steps on an id reuse it.
+        Where ids must be unique, this takes one shuffle, by id, and later steps on an id reuse it. With
+        ``in_place``, repeated ids are found from the keys alone, so that wide rows needn't be shuffled.
         """
-        if self._unique_id not in self.suite.rules:
+        if in_place or self._unique_id not in self.suite.rules:
             return without(self.sound_rows(), self.shared_failures(self.findings()), self.record_key)
         same_record = Window.partitionBy(self.suite.id_column)
         if self.batch_columns:
@@ -158,7 +163,7 @@ class Audit:
         return invalid.select(*self.rows.columns, failure_reason().alias("failure_reason"))
 
     def failed_ids(self) -> DataFrame:
-        """One row per batch and failing non-null id: ``record_id`` as text, its rows and the reason."""
+        """One row per batch, non-null id and rule that it fails: its rows, and how many of them fail that rule."""
         return (
             self.findings()
             .filter(self._has_id & ~F.col("is_valid"))
@@ -166,7 +171,7 @@ class Audit:
                 *self.batch_columns,
                 F.col(self.suite.id_column).cast("string").alias("record_id"),
                 "row_count",
-                failure_reason(self._failed_rules("failures")).alias("failure_reason"),
+                F.inline(self._failed_rules("failures")).alias("expectation", "failed_rows"),
             )
         )
 

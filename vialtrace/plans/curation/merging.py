@@ -15,7 +15,8 @@ from vialtrace.warehouse.current import CurrentTable
 def merge_records(table: CurrentTable, feed: Feed, delivered: DataFrame) -> None:
     """Audit whole batches and merge the rows that pass. Batches that the table has seen are skipped."""
     batches = on_batch_branches(delivered)
-    table.merge(feed.enrich(feed.audit(batches).valid_rows()), branch_names(batches), offered=batches)
+    published = feed.enrich(feed.audit(batches).valid_rows(in_place=feed.is_wide))
+    table.merge(published, branch_names(batches), offered=None if feed.is_wide else batches)
 
 
 def merge_verdicts(table: CurrentTable, detector: Detector, delivered: DataFrame, settings: Settings) -> None:

@@ -36,7 +36,7 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that each batch's audit fails, with the reasons, as a list to send back to the source."""
+    """The ids that each batch's audit fails, with their failing rows per rule, to send back to the source."""
     return _per_feed(Study(spark, data_dir), lambda feed, rows: feed.audit(rows).failed_ids())
 
 
