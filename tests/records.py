@@ -74,6 +74,17 @@ def message(reading_id: int, minute: float, temp_c: float | None, delay: float =
     } | changes
 
 
+def notice(notice_id: int, minute: float, **changes) -> dict:
+    return {
+        "notice_id": notice_id,
+        "shipment_id": "SHP-1",
+        "destination_site": "SITE-1",
+        "expected_arrival": at(600),
+        "required_temp_range": [2.0, 8.0],
+        "received_at": at(minute),
+    } | changes
+
+
 def frame(spark: SparkSession, schema: StructType, records: list[dict]) -> DataFrame:
     return small_frame(spark, records, schema.toDDL())
 

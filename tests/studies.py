@@ -17,15 +17,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.records import NAN, at, dose, log_of, message, shipment, site
+from tests.records import NAN, at, dose, log_of, message, notice, shipment, site
 from vialtrace.feeds import DOSING_EVENTS, FEEDS, SHIPMENTS, SITES, Feed
 from vialtrace.study import EXTRACT_LINE_SCHEMA
-from vialtrace.trackers import TRACKER_SCHEMA
+from vialtrace.trackers import NOTICE_SCHEMA, TRACKER_SCHEMA
 
 SCHEMAS = {
     **{feed.name: feed.schema for feed in FEEDS},
     **{feed.label_table: feed.label_schema for feed in FEEDS},
     "tracker_readings": TRACKER_SCHEMA,
+    "dispatch_notices": NOTICE_SCHEMA,
     "extract_lines": EXTRACT_LINE_SCHEMA,
 }
 BATCHES = [date(2024, 12, 15), date(2025, 6, 30), date(2025, 9, 30), date(2025, 11, 30), date(2025, 12, 31)]
@@ -170,6 +171,21 @@ def _messages(rng: random.Random) -> list[dict]:
     return messages + rng.choices(messages, k=200)
 
 
+def _notices(rng: random.Random) -> list[dict]:
+    ranges = [[2.0, 8.0]] * 4 + [[8.0, 12.0], [0.0, 11.0], [8.0, 2.0], [2.0], [2.0, NAN], [None, 8.0], None]
+    notices = [
+        notice(
+            notice_id,
+            _departure(number := rng.randint(2, 20)) + rng.choice([-600, 0, 0, 45, 300, 2 * DAY, 100 * DAY]),
+            shipment_id=rng.choice([f"SHP-{number}"] * 8 + [f"shp-{number}", None]),
+            destination_site=rng.choice(["SITE-1", "SITE-2", None]),
+            required_temp_range=rng.choice(ranges),
+        )
+        for notice_id in rng.sample(range(1_000), 70)
+    ]
+    return notices + rng.choices(notices, k=10)
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All tables of a study in which nearly every row is some kind of special case."""
     rng = random.Random(seed)
@@ -186,4 +202,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {feed.id_column: each, feed.anomaly_label: rng.random() < 0.3, "data_defect": rng.random() < 0.3}
             for each in [*ids[::2], ' in "no" feed\n', ""]
         ]
-    return tables | {"extract_lines": _extract_lines(rng), "tracker_readings": _messages(rng)}
+    tables |= {"extract_lines": _extract_lines(rng), "tracker_readings": _messages(rng)}
+    return tables | {"dispatch_notices": _notices(rng)}

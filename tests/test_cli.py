@@ -59,7 +59,7 @@ def test_a_backlog_of_messages_is_worked_off_file_by_file(spark, command, wareho
     for minute in (0, 30, 200):
         readings = frame(spark, TRACKER_SCHEMA, [message(minute, minute, 5.0)])
         readings.write.mode("append").parquet(str(tmp_path / "tracker_readings"))
-    sessions = command(f"stream tracker_sessions --inbox {tmp_path} --warehouse {warehouse.root} --max-files 1")
+    sessions = command(f"stream tracker_sessions --inbox {tmp_path} --warehouse {warehouse.root} --max-bytes 1")
     assert values(sessions, "messages") == [1, 2]
     assert warehouse.gold("tracker_sessions").version == 3
 

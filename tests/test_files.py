@@ -6,14 +6,19 @@ import csv
 import json
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.records import FEB, JAN, NAN, at, dose, frame, log_of, shipment, site, values
+from tests.studies import write_study
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES
+from vialtrace.plans.loading import queries
 from vialtrace.plans.loading.exports import export_feeds, export_labels, read_exported_feed
-from vialtrace.plans.loading.ingest import ingest
+from vialtrace.plans.loading.ingest import ingest, unread_files
+from vialtrace.plans.loading.replay import replay_quarantine
 from vialtrace.runtime import small_frame
 from vialtrace.sources.csv_format import parse_lines, read_csv, write_csv
+from vialtrace.sources.landing import Landing
 from vialtrace.sources.sidecars import embedded_labels, read_sidecar, write_sidecar
 
 DOSE_HEADER = ",".join(DOSING_EVENTS.record_schema.names)
@@ -61,6 +66,70 @@ def test_broken_json_is_null(spark):
     assert values(rows, "temperature_log", "required_temp_range", "rejected_line") == [(None,) * 3] * 4
 
 
+def extract(folder, feed, *lines: tuple[str, str]) -> str:
+    """A study whose only rows are these lines, each given with the name of its file."""
+    rows = [
+        {"feed": feed.name, "batch_date": JAN, "file_name": name, "line_no": number, "line_text": text}
+        for number, (name, text) in enumerate(lines, 1)
+    ]
+    return str(write_study(folder, {"extract_lines": rows}))
+
+
+def test_a_nested_field_is_one_whole_json_value_of_its_type_or_null(spark, tmp_path):
+    entry = '{"timestamp": "2026-01-06T07:37:00Z", "temp_c": 4.4}'
+    sound = {
+        (f" [ {entry} , null ] ", "[2, 8e0]"): (2, 8.0),
+        ('[{"temp_c": NaN, "unit": "C]"}, {}]', "[null,-0.5]"): (2, -0.5),
+        (f"[{', '.join([entry] * 25_000)}]", "[]"): (25_000, None),
+    }
+    broken = [
+        (f"[{entry}] junk]", "[2.0, 8.0]]"),
+        (f"[{entry}] [{entry.replace('4.4', '-999')}]", "[2.0, 8.0], [15, 25]"),
+        (f"[{entry}, {entry.replace('4.4', json.dumps('warm'))}]", '["warm", 8.0]'),
+        (f"[{entry.replace('-01-06T07:37:00Z', '')}]", "[2.0, 8.0,]"),
+        (f"[{entry}, {entry.replace('01-06', '02-30')}]", '[2.0, 8.0], "value": [1, 2]'),
+        (f"[{entry}, 4.4]", "[02.0, 8.0]"),
+    ]
+    expected = sound | dict.fromkeys(broken, (None, None))
+    quoted = [",".join('"' + field.replace('"', '""') + '"' for field in fields) for fields in expected]
+    lines = [("a.csv", f"{number},t,o,d,c,,,,{fields}") for number, fields in enumerate(quoted)]
+    rows = queries.ingest_shipments(spark, extract(tmp_path, SHIPMENTS, *lines))
+    assert [row[1:] for row in values(rows, "shipment_id", "reading_count", "range_second")] == list(expected.values())
+
+
+def test_a_rejected_line_names_its_file_as_the_sender_knows_it(spark, tmp_path):
+    names = sorted(["", "_a+b c~%2F*.csv", "sub/dir/再確認.csv", "long" * 2_000])
+    folder = extract(tmp_path, DOSING_EVENTS, *[(name, "e,p") for name in names])
+    assert values(queries.rejected_lines(spark, folder), "file_name") == names
+
+
+@pytest.mark.parametrize("commit", [2, 3, 4], ids=["audit", "publish", "ledger"])
+def test_a_late_file_is_reported_and_then_loaded_once_despite_a_crash(spark, warehouse, tmp_path, crash, commit):
+    landing = tmp_path / "landing"
+    (folder := landing / "feed=dosing_events" / f"batch_date={JAN}").mkdir(parents=True)
+
+    def deliver(name: str, *ids: str) -> None:
+        (folder / name).write_text("".join(f"{each},p,t,2025-01-01,2025-01-01,True\n" for each in ids) + "cut,off\n")
+
+    def run(late_files: bool) -> list[tuple]:
+        report = ingest(spark, str(landing), warehouse.root, late_files)
+        return values(report, "files", "unread_files", "published_count", "quarantined_count")
+
+    deliver("a.csv", "kept", "twice", "twice")
+    assert run(late_files=False) == [(1, 0, 1, 2)]
+    deliver("b.csv", "kept", "twice", "new")
+    assert run(late_files=False) == [(1, 1, 1, 2)]
+    assert values(unread_files(Landing(spark, str(landing)), warehouse, DOSING_EVENTS), "file_name") == ["b.csv"]
+
+    with crash(before_commit=commit):
+        run(late_files=True)
+    assert run(late_files=True) == run(late_files=True) == [(2, 0, 2, 4)]
+    table = warehouse.bronze(DOSING_EVENTS)
+    assert values(table.rejected_lines(), "file_name") == ["a.csv", "b.csv"]
+    replay_quarantine(table, lambda rows: rows)
+    assert values(table.main(), "event_id") == ["kept", "new", "twice"]
+
+
 def test_a_line_of_over_a_million_characters_is_read_whole(spark):
     log = ", ".join(['{""timestamp"": ""2026-01-06T07:37:00Z"", ""temp_c"": 4.4}'] * 25_000)
     assert values(parsed(spark, SHIPMENTS, f's,t,o,d,c,,,,"[{log}]",'), "size(temperature_log)") == [25_000]

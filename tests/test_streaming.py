@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_statement
-from tests.records import FEB, JAN, MAR, at, dose, frame, log_of, message, shipment, site, values
+from tests.records import FEB, JAN, MAR, at, dose, frame, log_of, message, notice, shipment, site, values
 from tests.studies import DAY, awkward_tables, write_study
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES
+from vialtrace.plans.curation.transform import update_silver
+from vialtrace.plans.loading.replay import replay_quarantine
 from vialtrace.runtime import checkpoint, configured
 from vialtrace.settings import Settings
 from vialtrace.sources.landing import Landing
@@ -23,8 +27,9 @@ from vialtrace.streaming.playback import Playback
 from vialtrace.streaming.site_status import SiteStatus
 from vialtrace.streaming.temperature_windows import TemperatureWindows
 from vialtrace.streaming.tracker_sessions import TrackerSessions
+from vialtrace.streaming.transit_board import TransitBoard
 from vialtrace.study import Study
-from vialtrace.trackers import TRACKER_SCHEMA
+from vialtrace.trackers import NOTICE_SCHEMA, TRACKER_SCHEMA
 from vialtrace.warehouse.table import Table
 
 
@@ -91,7 +96,7 @@ def test_a_run_of_many_days_stays_whole_while_only_a_day_of_it_is_held(spark, al
     assert Table(spark, alerts.state_path("held_readings")).read().count() == last_day + stand_ins
 
 
-@pytest.mark.parametrize("commit", [2, 3])
+@pytest.mark.parametrize("commit", [2, 3, 4])
 def test_unused_messages_are_set_aside_once_despite_a_crash_between_tables(alerts, messages, crash, commit):
     messages.deliver(
         *[message(1, 0, 9.0)] * 3,
@@ -102,7 +107,8 @@ def test_unused_messages_are_set_aside_once_despite_a_crash_between_tables(alert
         message(6, 2, 9.0, shipment_id="SHP-unknown"),
         message(7, 3, 9.0, measured_at=None),
         message(8, 4, 5.0, delay=-1),
-        message(9, 5, 5.0, delay=DAY + 1),
+        *[message(9, 5, 5.0, delay=DAY + 1)] * 2,
+        message(10, 6, None),
     )
     with crash(before_commit=commit):
         alerts.catch_up()
@@ -110,15 +116,63 @@ def test_unused_messages_are_set_aside_once_despite_a_crash_between_tables(alert
     assert values(alerts.result(), "readings") == [2]
     assert values(alerts.set_aside(), "reason", "messages") == [
         ("clock_ahead", 1),
-        ("faulty_temperature", 1),
-        ("no_measurement_time", 1),
-        ("no_required_range", 1),
-        ("no_shipment_id", 1),
-        ("received_too_late", 1),
-        ("repeated", 2),
+        ("duplicate", 1),
+        ("duplicate", 2),
+        ("implausible_temp", 1),
+        ("missing_measured_at", 1),
+        ("missing_shipment_id", 1),
+        ("missing_temp_c", 1),
+        ("too_late", 1),
+        ("unknown_shipment", 1),
     ]
 
 
+def test_a_shipment_that_is_published_after_its_messages_still_gets_its_alert(spark, warehouse, messages, crash):
+    published = [shipment(shipment_id="other", required_temp_range=None)]
+    job = ColdChainAlerts(
+        warehouse, messages.stream, lambda: SHIPMENTS.enrich(frame(spark, SHIPMENTS.schema, published))
+    )
+    much_later = message(4, 40 * DAY, 5.0, shipment_id="other")
+    for delivery in ([message(1, 0, 9.0), message(2, 30, 9.0), message(3, 60, 5.0), much_later], [much_later]):
+        messages.deliver(*delivery)
+        job.catch_up()
+    assert job.result().isEmpty()
+    assert values(job.set_aside(), "reason") == ["duplicate", "no_range", *["unknown_shipment"] * 3]
+
+    published.append(shipment())
+    with crash(before_commit=2):
+        job.catch_up()
+    job.catch_up()
+    assert values(job.result(), "shipment_id", "alert_at") == [("SHP-1", at(30))]
+    assert values(job.set_aside(), "reading_id", "reason") == [(4, "duplicate"), (4, "no_range")]
+
+
+def test_the_transit_board_waits_for_notices_and_follows_their_ranges(spark, warehouse, messages, tmp_path, crash):
+    notices = Inbox(spark, tmp_path / "notices", NOTICE_SCHEMA)
+    job = TransitBoard(warehouse, notices.stream, messages.stream)
+    board = ("shipment_id", "readings", "last_temp_c", "alert_at", "state")
+    messages.deliver(message(1, 0, 9.0), message(2, 20, 9.0), message(9, 9 * DAY, 5.0, shipment_id="unannounced"))
+    job.catch_up()
+    assert job.result().isEmpty()
+
+    notices.deliver(notice(5, 3 * DAY, required_temp_range=[5.0, 15.0]))
+    job.catch_up()
+    assert values(job.result(), *board) == [("SHP-1", 2, 9.0, None, "in_range")]
+
+    notices.deliver(notice(4, 3 * DAY), notice(6, 10 * DAY, shipment_id="quiet"))
+    with crash(before_commit=2):
+        job.catch_up()
+    job.catch_up()
+    quiet = ("quiet", 0, None, None, "no_readings")
+    assert values(job.result(), *board) == [("SHP-1", 2, 9.0, None, "out_of_range"), quiet]
+    assert values(Table(spark, job.state_path("held_events")).read(), "shipment_id") == ["quiet", "unannounced"]
+
+    messages.deliver(message(3, 9 * DAY, 4.0), message(4, 9 * DAY + 1, 15.0))
+    catch_up_twice_over(job)
+    assert values(job.result(), *board) == [("SHP-1", 4, 15.0, at(9 * DAY), "breached"), quiet]
+    assert values(job.alerts(), "shipment_id", "alert_at") == [("SHP-1", at(9 * DAY))]
+
+
 def test_an_hour_takes_in_a_message_that_is_a_whole_day_late_but_no_copy(warehouse, messages):
     job = TemperatureWindows(warehouse, messages.stream)
     latest = message(2, DAY + 59, 6.0, delay=0)
@@ -130,14 +184,30 @@ def test_an_hour_takes_in_a_message_that_is_a_whole_day_late_but_no_copy(warehou
     assert hours == [(at(0), 3, 1, 6.0), (at(DAY), 1, 0, 6.0)]
 
 
-def test_hours_leave_the_state_store_once_over_and_none_is_too_early(spark, warehouse, messages):
+def test_hours_settle_once_over_and_none_is_too_early(spark, warehouse, messages):
     job = TemperatureWindows(warehouse, messages.stream)
     minutes = [-60 * 365 * DAY, 0, 3 * DAY, 6 * DAY]
     for minute in minutes:
         messages.deliver(message(minute, minute, 5.0))
         job.catch_up()
     assert values(job.result(), "hour_start") == [at(minute) for minute in minutes]
-    assert spark.read.format("statestore").load(job.state_path("progress")).count() == 2
+    assert values(warehouse.gold(job.name).read(["open"]), "hour_start") == [at(6 * DAY)]
+
+
+@pytest.mark.parametrize("kind", [TemperatureWindows, TrackerSessions])
+def test_state_follows_the_last_day_and_not_the_backlog(spark, warehouse, tmp_path, kind):
+    hours, hours_per_file = 400, 50
+    backlog = frame(spark, TRACKER_SCHEMA, [message(hour, hour * 60, 5.0) for hour in range(hours)]).toArrow()
+    (inbox := tmp_path / "inbox").mkdir()
+    for start in range(0, hours, hours_per_file):
+        pq.write_table(backlog[start : start + hours_per_file], file := inbox / f"{start}.parquet")
+        os.utime(file, (start + 1, start + 1))
+    job = kind(warehouse, read_parquet_stream(spark, str(inbox), TRACKER_SCHEMA, int(2.5 * file.stat().st_size)))
+    job.catch_up()
+
+    assert sum(values(job.result(), "messages")) == hours
+    seen = Table(spark, job.state_path("seen_messages"))
+    assert [seen.at_version(version + 1).read().count() for version in range(seen.version)] == [25] * 4
 
 
 def test_a_message_that_is_a_whole_day_late_unites_two_sessions(warehouse, messages):
@@ -192,6 +262,37 @@ def test_exposure_follows_either_stream_and_survives_a_crash_after_a_merge(spark
     assert values(job.result(), "shipment_id", "exposed_doses") == [("warm", 2)]
 
 
+def test_a_corrected_dose_reads_and_rewrites_only_its_own_months(spark, warehouse, tmp_path, written_plans):
+    shipments = Inbox(spark, tmp_path / "shipments", SHIPMENTS.schema)
+    doses = Inbox(spark, tmp_path / "doses", DOSING_EVENTS.schema)
+    job = BreachExposure(warehouse, shipments.stream, doses.stream, Settings())
+    warm, days = log_of((0, 9.0), (60, 9.0)), (12, 72, 132)
+    shipments.deliver(*[shipment(shipment_id=str(d), temperature_log=warm, actual_arrival=at(d * DAY)) for d in days])
+    doses.deliver(*[dose(event_id=str(day), actual_date=at(day * DAY).date()) for day in days])
+    job.catch_up()
+    before = warehouse.gold(job.name)
+
+    doses.deliver(dose(event_id="72", actual_date=date(2025, 3, 15), batch_date=FEB))
+    job.catch_up()
+    assert values(job.result(), "shipment_id", "exposed_doses") == [("12", 1), ("132", 1), ("72", 0)]
+    assert warehouse.gold(job.name).partitions_changed_since(before) == ["2025-03-01"]
+    assert "GreaterThanOrEqual(actual_date,2025-03-01), LessThan(actual_date,2025-04-15)" in written_plans[-1]
+
+
+def test_hundreds_of_files_make_one_branch_and_one_entry_in_the_ledger(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing" / "feed=dosing_events" / f"batch_date={JAN}"
+    folder.mkdir(parents=True)
+    for number in range(300):
+        # The lines are made up.
+        (folder / f"{number:03d} +%.csv").write_text(f"EVT-1,PT-{number},t,2025-01-01,2025-01-01,True\n")
+    job = FileIngest(warehouse, Landing(spark, str(tmp_path / "landing")), DOSING_EVENTS)
+    job.catch_up()
+    assert values(job.result(), "file_name", "published_count") == [(f"{n:03d} +%.csv", 1) for n in range(300)]
+    assert len(warehouse.bronze(DOSING_EVENTS).branches) == warehouse.ledger(DOSING_EVENTS).version == 1
+    assert max(file.stat().st_size for file in tmp_path.glob("warehouse/bronze/*/manifest/*.json")) < 2_000
+    assert values(update_silver(warehouse, DOSING_EVENTS).read(), "patient_id", "versions") == [("PT-299", 300)]
+
+
 def test_files_that_land_together_are_audited_apart_and_published_once(spark, warehouse, tmp_path, crash):
     folder = tmp_path / "landing" / "feed=dosing_events" / f"batch_date={JAN}"
     folder.mkdir(parents=True)
@@ -210,6 +311,7 @@ def test_files_that_land_together_are_audited_apart_and_published_once(spark, wa
     ]
     table = warehouse.bronze(DOSING_EVENTS)
     assert (table.main().count(), table.quarantine().count()) == (1, 2)
+    assert values(replay_quarantine(table, lambda rows: rows), "source_rows", "released") == [(2, True)]
 
 
 @pytest.fixture(scope="module")

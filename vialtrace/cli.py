@@ -15,9 +15,9 @@ from vialtrace.feeds import DOSING_EVENTS, FEEDS, SHIPMENTS, SITES, Feed
 from vialtrace.plans.curation.alerts import raise_warehouse_alerts
 from vialtrace.plans.curation.rollback import withdraw_batch
 from vialtrace.plans.curation.transform import ingest_and_transform, transform
-from vialtrace.plans.loading.ingest import ingest
+from vialtrace.plans.loading.ingest import ingest, unread_files
 from vialtrace.plans.loading.replay import replay_quarantine, respell_carriers
-from vialtrace.runtime import build_session
+from vialtrace.runtime import build_session, empty_frame
 from vialtrace.settings import DEFAULT_BREACH_MINUTES, DEFAULT_WINDOW_DAYS, Settings
 from vialtrace.sources.landing import Landing
 from vialtrace.streaming.breach_exposure import BreachExposure
@@ -28,13 +28,23 @@ from vialtrace.streaming.job import StreamJob, read_parquet_stream
 from vialtrace.streaming.site_status import SiteStatus
 from vialtrace.streaming.temperature_windows import TemperatureWindows
 from vialtrace.streaming.tracker_sessions import TrackerSessions
-from vialtrace.trackers import TRACKER_SCHEMA
+from vialtrace.streaming.transit_board import TransitBoard
+from vialtrace.trackers import NOTICE_SCHEMA, TRACKER_SCHEMA
 from vialtrace.warehouse.layout import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
-STREAM_JOBS = (ColdChainAlerts, TemperatureWindows, TrackerSessions, DosingDeviations, SiteStatus, BreachExposure)
+STREAM_JOBS = (
+    ColdChainAlerts,
+    TransitBoard,
+    TemperatureWindows,
+    TrackerSessions,
+    DosingDeviations,
+    SiteStatus,
+    BreachExposure,
+)
+DEFAULT_MICRO_BATCH_BYTES = 16 * 1024**3
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -43,7 +53,13 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Stage, audit and publish the new batches of a landing folder."""
-    return ingest(spark, options.landing, options.warehouse)
+    return ingest(spark, options.landing, options.warehouse, options.late_files)
+
+
+def _unread(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List a feed's files that have landed but have not been loaded."""
+    warehouse, landing = Warehouse(spark, options.warehouse), Landing(spark, options.landing)
+    return unread_files(landing, warehouse, FEEDS_BY_NAME[options.feed])
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -74,7 +90,9 @@ def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _until_done(job: StreamJob, every: str | None) -> DataFrame:
-    job.start(every).awaitTermination()
+    job.catch_up()
+    if every:
+        job.start(every).awaitTermination()
     return job.result()
 
 
@@ -85,21 +103,25 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Keep a table current from the Parquet files that arrive in <inbox>/<feed or tracker_readings>."""
+    """Keep a table current from the Parquet files that arrive in <inbox>/<name of their table>."""
     warehouse, settings = Warehouse(spark, options.warehouse), _settings(options)
 
     def messages() -> DataFrame:
-        return read_parquet_stream(spark, f"{options.inbox}/tracker_readings", TRACKER_SCHEMA, options.max_files)
+        return read_parquet_stream(spark, f"{options.inbox}/tracker_readings", TRACKER_SCHEMA, options.max_bytes)
 
     def batches(feed: Feed) -> DataFrame:
         return read_parquet_stream(spark, f"{options.inbox}/{feed.name}", feed.schema)
 
     def shipments() -> DataFrame:
-        return warehouse.silver(SHIPMENTS).read()
+        silver = warehouse.silver(SHIPMENTS)
+        return silver.read() if silver.exists else SHIPMENTS.enrich(empty_frame(spark, SHIPMENTS.schema))
 
     match options.job:
         case ColdChainAlerts.name:
             job = ColdChainAlerts(warehouse, messages(), shipments, settings.breach_minutes)
+        case TransitBoard.name:
+            notices = read_parquet_stream(spark, f"{options.inbox}/dispatch_notices", NOTICE_SCHEMA, options.max_bytes)
+            job = TransitBoard(warehouse, notices, messages(), settings.breach_minutes)
         case TemperatureWindows.name:
             job = TemperatureWindows(warehouse, messages())
         case TrackerSessions.name:
@@ -129,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         "--feed": {"required": True, "choices": FEEDS_BY_NAME},
         "--batch": {"required": True, "type": date.fromisoformat, "help": "the batch's date"},
         "--every": {"help": "keep running at this interval, such as '1 minute'"},
-        "--max-files": {"type": int, "help": "files of tracker messages per micro-batch; default: all new ones"},
+        "--max-bytes": {"type": int, "default": DEFAULT_MICRO_BATCH_BYTES, "help": "of messages per micro-batch"},
+        "--late-files": {"action": "store_true", "help": "also load files that came after their batch was finished"},
         "--breach-minutes": {"type": int, "default": DEFAULT_BREACH_MINUTES},
         "--window-days": {"type": int, "default": DEFAULT_WINDOW_DAYS},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
@@ -137,14 +160,15 @@ def _parser() -> argparse.ArgumentParser:
     }
     thresholds = ["--breach-minutes", "--window-days", "--as-of"]
     commands: dict[str, tuple[Command, list[str]]] = {
-        "ingest": (_ingest, ["--landing", "--warehouse"]),
+        "ingest": (_ingest, ["--landing", "--warehouse", "--late-files"]),
+        "unread": (_unread, ["--landing", "--warehouse", "--feed"]),
         "transform": (_transform, ["--warehouse", *thresholds]),
         "run": (_run, ["--landing", "--warehouse", *thresholds]),
         "alert": (_alert, ["--warehouse", *thresholds]),
         "replay": (_replay, ["--warehouse", "--feed"]),
         "withdraw": (_withdraw, ["--warehouse", "--feed", "--batch"]),
         "watch": (_watch, ["--landing", "--warehouse", "--feed", "--every"]),
-        "stream": (_stream, ["job", "--inbox", "--warehouse", "--every", "--max-files", *thresholds]),
+        "stream": (_stream, ["job", "--inbox", "--warehouse", "--every", "--max-bytes", *thresholds]),
         "query": (_query, ["name", "--tables"]),
     }
     parser = argparse.ArgumentParser(prog="vialtrace")

@@ -106,6 +106,10 @@ class Series:
         """The rows with the running values added so far."""
         return self.sliced.drop("_slice")
 
+    def stored(self) -> Series:
+        """Store the running values added so far, so that further ones don't work them out again."""
+        return replace(self, sliced=checkpoint(self.sliced))
+
     def running_sum(self, name: str, value: Column) -> Series:
         """Add the sum of ``value`` over the key's rows up to and including each row."""
         return self._running(name, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), True)

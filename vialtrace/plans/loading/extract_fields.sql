@@ -6,7 +6,7 @@ WITH feeds(feed, header) AS (
                          || 'expected_arrival,actual_arrival,temperature_log,required_temp_range'),
            ('dosing_events', 'event_id,patient_id,trial_id,scheduled_date,actual_date,protocol_deviation_flag')
 )
-SELECT feed, batch_date, file_name, line_text,
+SELECT feed, batch_date, file_name, line_no, line_text,
        [nullif(if(field LIKE ',"%', replace(regexp_extract(field, '^,"((?:[^"]|"")*)', 1), '""', '"'),
                   field[2:]), '')
         FOR field IN regexp_extract_all(',' || line_text, ',(?:"(?:[^"]|"")*"?)?[^,]*')] AS fields,

@@ -7,6 +7,6 @@ SELECT fields[1] AS shipment_id, fields[2] AS trial_id, fields[3] AS origin_site
        from_json(try_cast(fields[9] AS JSON), '[{"timestamp": "TIMESTAMPTZ", "temp_c": "DOUBLE"}]')
            AS temperature_log,
        from_json(try_cast(fields[10] AS JSON), '["DOUBLE"]') AS required_temp_range,
-       batch_date
+       batch_date, file_name, line_no
 FROM extract_fields
 WHERE feed = 'shipments' AND is_accepted

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vialtrace.feeds import FEEDS, Feed
-from vialtrace.operators.unions import union_all
-from vialtrace.runtime import side_by_side, small_frame
-from vialtrace.sources.landing import Landing
+from vialtrace.operators.joins import measured_lookup
+from vialtrace.operators.unions import union_all, union_tagged
+from vialtrace.runtime import checkpoint, side_by_side, small_frame
+from vialtrace.sources.landing import FILE_KEY, Landing
 from vialtrace.warehouse.audited import AuditedTable
-from vialtrace.warehouse.branches import State, batch_branch, branch_names, on_batch_branches
+from vialtrace.warehouse.branches import BRANCH, LATE_MARK, State, batch_branch, branch_names, on_batch_branches
 from vialtrace.warehouse.layout import Warehouse
 
-REPORT_COLUMNS = """feed string, batch_date date, files long, rejected_lines long, published_count long,
-    quarantined_count long, fast_forwarded boolean, main_rows long"""
+OUTCOME_COLUMNS = """feed string, batch_date date, rejected_lines long, published_count long, quarantined_count long,
+    main_rows long"""
 
 
 def publish_feed(warehouse: Warehouse, feed: Feed, delivered: DataFrame) -> AuditedTable:
@@ -26,7 +28,7 @@ def publish_feed(warehouse: Warehouse, feed: Feed, delivered: DataFrame) -> Audi
 def ingest_feed(
     landing: Landing, warehouse: Warehouse, feed: Feed, history: DataFrame | None = None
 ) -> AuditedTable:
-    """Load a feed's unfinished batches from the landing folder. The files of finished ones stay unread.
+    """Load a feed's unfinished batches from the landing folder. Finished ones are skipped, even if they have grown.
 
     ``history`` holds typed rows to load along with the files. Rows of one ``batch_date`` form one
     batch wherever they come from.
@@ -35,42 +37,94 @@ def ingest_feed(
     finished = set(table.names_in(State.PUBLISHED, State.WITHDRAWN))
     waiting = [day for day in landing.batch_dates(feed) if batch_branch(day) not in finished]
     names = {batch_branch(day) for day in waiting}
-    sources = [landing.read(feed, waiting)] if waiting else []
+    sources = [landing.records(feed, landing.lines(feed, waiting))] if waiting else []
     if history is not None:
         names.update(branch_names(on_batch_branches(history)))
         sources.append(history)
     if names:
         table.load(on_batch_branches(union_all(sources)), sorted(names))
+    warehouse.ledger(feed).record(table)
     return table
 
 
-def ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
-    """Ingest all three feeds, and report on every batch in the landing folder, whenever it was loaded.
+def unread_files(landing: Landing, warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The files that lie in the landing folder but have not been loaded, whether or not their batch is finished."""
+    files, ledger = landing.files(feed), warehouse.ledger(feed)
+    return files.join(ledger.read(), FILE_KEY, "left_anti") if ledger.exists else files
+
+
+def ingest_unread(landing: Landing, warehouse: Warehouse, feed: Feed) -> AuditedTable:
+    """Like :func:`ingest_feed`, but also load the files that came after their batch was published.
 
-    ``main_rows`` is the size of the feed's main table up to and including that batch.
+    They go on a further branch of the batch. Earlier rows keep their outcome, so a late row whose id the batch has
+    had already is quarantined. Files of a withdrawn batch stay unread.
     """
-    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    table = warehouse.bronze(feed)
+    table.publish(name for name in table.names_in(State.AUDITED) if LATE_MARK in name)
+    table = ingest_feed(landing, warehouse, feed)
+
+    unread = checkpoint(unread_files(landing, warehouse, feed).select(*FILE_KEY))
+    published = [branch for branch in table.branches.values() if branch.state == State.PUBLISHED]
+    names = {
+        day: f"{batch_branch(day)}{LATE_MARK}{deliveries:04d}"
+        for (day,) in unread.select("batch_date").distinct().collect()
+        if (deliveries := sum(branch.is_delivery_of(batch_branch(day)) for branch in published))
+    }
+    if names:
+        records = landing.records(feed, measured_lookup(landing.lines(feed, names), unread, FILE_KEY))
+        branches = F.create_map(*(F.lit(value) for entry in names.items() for value in entry))
+        table.load(records.withColumn(BRANCH, branches[F.col("batch_date")]), sorted(names.values()))
+        warehouse.ledger(feed).record(table)
+    return table
+
 
-    def run(feed: Feed) -> list[dict]:
-        return _batch_outcomes(landing, feed, ingest_feed(landing, warehouse, feed))
+def ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str, late_files: bool = False) -> DataFrame:
+    """Ingest all three feeds, and report on every batch in the landing folder, whenever it was loaded.
 
-    outcomes = [outcome for per_feed in side_by_side(spark, run, FEEDS) for outcome in per_feed]
-    return small_frame(spark, outcomes, REPORT_COLUMNS)
+    ``files`` counts the files loaded, and ``unread_files`` those that came after their batch was finished and
+    that only a run with ``late_files`` loads. ``main_rows`` is the size of the feed's main table up to and
+    including that batch.
+    """
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    load = ingest_unread if late_files else ingest_feed
+
+    def run(feed: Feed) -> tuple[list[dict], DataFrame, DataFrame]:
+        outcomes = _batch_outcomes(landing, feed, load(landing, warehouse, feed))
+        return outcomes, warehouse.ledger(feed).read(), unread_files(landing, warehouse, feed)
+
+    outcomes, loaded, unread = zip(*side_by_side(spark, run, FEEDS))
+    report = small_frame(spark, [outcome for per_feed in outcomes for outcome in per_feed], OUTCOME_COLUMNS)
+    for name, per_feed in {"files": loaded, "unread_files": unread}.items():
+        files = union_tagged("feed", {feed.name: rows for feed, rows in zip(FEEDS, per_feed)})
+        counts = files.groupBy("feed", "batch_date").agg(F.count("*").alias(name))
+        report = report.join(counts, ["feed", "batch_date"], "left").fillna({name: 0})
+    return report.selectExpr(
+        "feed",
+        "batch_date",
+        "files",
+        "rejected_lines",
+        "published_count",
+        "quarantined_count",
+        "published_count > 0 AND quarantined_count = 0 AS fast_forwarded",
+        "main_rows",
+        "unread_files",
+    )
 
 
 def _batch_outcomes(landing: Landing, feed: Feed, table: AuditedTable) -> list[dict]:
-    landed = {batch_branch(day): day for day in landing.batch_dates(feed)}
-    outcomes, main_rows = [], 0
-    for name, branch in sorted(table.branches.items()):
-        main_rows += branch.published_rows
-        if name in landed:
-            outcomes.append(
-                {
-                    "feed": feed.name,
-                    "batch_date": landed[name],
-                    "files": len(landing.files(feed, landed[name])),
-                    "main_rows": main_rows,
-                    **branch.outcome(),
-                }
-            )
+    outcomes = []
+    for day in landing.batch_dates(feed):
+        batch = batch_branch(day)
+        so_far = [branch for name, branch in table.branches.items() if name[: len(batch)] <= batch]
+        deliveries = [branch for branch in so_far if branch.is_delivery_of(batch)]
+        outcomes.append(
+            {
+                "feed": feed.name,
+                "batch_date": day,
+                "rejected_lines": sum(branch.rejected_lines for branch in deliveries),
+                "published_count": sum(branch.published_rows for branch in deliveries),
+                "quarantined_count": sum(branch.invalid_rows for branch in deliveries),
+                "main_rows": sum(branch.published_rows for branch in so_far),
+            }
+        )
     return outcomes

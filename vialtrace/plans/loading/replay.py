@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialtrace.feeds import APPROVED_CARRIERS
+from vialtrace.operators.joins import measured_lookup
 from vialtrace.operators.unions import union_all
 from vialtrace.runtime import small_frame
 from vialtrace.warehouse.audited import QUARANTINED_FROM, AuditedTable
-from vialtrace.warehouse.branches import BRANCH, State
-
-REPLAY_MARK = ".replay-"
+from vialtrace.warehouse.branches import BRANCH, REPLAY_MARK, State, branch_of
 
 
 def respell_carriers(shipments: DataFrame) -> DataFrame:
@@ -41,22 +40,19 @@ def replay_quarantine(table: AuditedTable, repair: Callable[[DataFrame], DataFra
     """
     origins = [branch.name for branch in table.open_quarantines() if branch.state == State.PUBLISHED]
     retries = {_next_attempt(name): name for name in origins}
-    route_per_batch = small_frame(
-        table.spark,
-        [{BRANCH: name, QUARANTINED_FROM: origin} for name, origin in retries.items()],
-        f"{BRANCH} string, {QUARANTINED_FROM} string",
-    )
+    routes = [{"_origin": origin, "_retry": name} for name, origin in retries.items()]
+    failed = repair(table.quarantine()).withColumn("_origin", branch_of(QUARANTINED_FROM))
+    section = F.substr(QUARANTINED_FROM, F.length("_origin") + 1)
     repaired = (
-        repair(table.quarantine())
-        .join(F.broadcast(route_per_batch), QUARANTINED_FROM)
-        .groupBy(BRANCH, *table.schema.names)
+        measured_lookup(failed, small_frame(table.spark, routes, "_origin string, _retry string"), ["_origin"])
+        .groupBy(F.concat("_retry", section).alias(BRANCH), *table.schema.names)
         .agg(F.sum("source_rows").alias("source_rows"))
     )
     names = table.stage(repaired, retries=retries)
     table.audit(names)
     table.publish(names)
 
-    still_failing = table.quarantine().filter(F.col(QUARANTINED_FROM).isin(names))
+    still_failing = table.quarantine().filter(branch_of(QUARANTINED_FROM).isin(names))
     return union_all([table.passed(names, "source_rows long"), still_failing]).select(
         *table.schema.names, "source_rows", F.isnull("failed_rules").alias("released"), "failure_reason"
     )

@@ -1,11 +1,13 @@
 """The landing folder, where CSV deliveries wait to be ingested.
 
 Its layout is ``feed=<name>/batch_date=<yyyy-MM-dd>/<file>``. A large file may arrive as a folder of
-parts in place of ``<file>``; the parts then count as one file.
+parts in place of ``<file>``; the parts then count as one file. Within its batch a file is identified by
+``landed_as``, that last piece of its path, while ``file_name`` is the name that its sender knows it by.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -13,22 +15,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrace.feeds import Feed
+from vialtrace.operators.joins import measured_lookup
+from vialtrace.runtime import small_frame
 from vialtrace.sources.csv_format import parse_lines
 from vialtrace.sources.storage import Storage
 
 BATCH_FOLDER_PREFIX = "batch_date="
-READABLE_NAME_LENGTH = 80
+FILE_KEY = ["batch_date", "landed_as"]
 
+# File systems allow 255 bytes in a name. Longer names are laid out under a hash, and kept in this table.
+LONG_NAMES = "long_names"
+MAX_ESCAPED_LENGTH = 200
+LAID_OUT = r"\Afile=[0-9a-f]{32}-"
 
-def _folder_key(file_name: Column | str) -> Column:
-    """Any file name as a short, path-safe text: its readable end, and a hash that keeps it distinct."""
-    readable = F.regexp_replace(F.right(file_name, F.lit(READABLE_NAME_LENGTH)), "[^A-Za-z0-9.-]", "_")
-    return F.concat_ws("-", F.hex(F.xxhash64(file_name)), readable)
 
+def _escaped(file_name: str) -> Column:
+    """Any name in path-safe signs: percent-encoding with tildes, which no file system or URL encodes again."""
+    return F.translate(F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A")), "%", "~")
 
-def landed_name(file_name: Column | str) -> Column:
-    """The name under which :meth:`Landing.lay_out` delivers the lines of ``file_name``."""
-    return F.concat(F.lit("file="), _folder_key(file_name))
+
+def _senders_name(landed_as: Column) -> Column:
+    laid_out = F.translate(F.regexp_replace(landed_as, LAID_OUT, ""), "~", "%")
+    plain = F.replace(landed_as, F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.try_url_decode(F.when(landed_as.rlike(LAID_OUT), laid_out).otherwise(plain)), landed_as)
+
+
+def _located(feed: Feed, scan: DataFrame, *columns: Column) -> DataFrame:
+    below_feed = F.substring_index("_metadata.file_path", f"/feed={feed.name}/{BATCH_FOLDER_PREFIX}", -1)
+    batch_date = F.substring_index(below_feed, "/", 1).try_cast("date").alias("batch_date")
+    landed_as = F.split_part(below_feed, F.lit("/"), F.lit(2)).alias("landed_as")
+    return scan.select(batch_date, landed_as, *columns).filter("batch_date IS NOT NULL")
+
+
+def _lines(feed: Feed, text: DataFrame) -> DataFrame:
+    return _located(feed, text, F.expr(r"trim(TRAILING '\r' FROM value) AS line_text"))
 
 
 class Landing:
@@ -43,19 +63,19 @@ class Landing:
         return self._storage.url(f"feed={feed.name}")
 
     def lay_out(self, lines: DataFrame) -> None:
-        """Deliver rows of ``feed``, ``batch_date``, ``file_name``, ``line_no`` and ``line_text`` as files.
+        """Deliver rows of ``feed``, ``batch_date``, ``file_name``, ``line_no`` and ``line_text`` as new files.
 
         Each task writes its share of a file as a part, so no file passes through a single task.
         """
-        folders = ["feed", "batch_date", "file"]
-        (
-            lines.withColumn("file", _folder_key("file_name"))
-            .sortWithinPartitions(*folders, "line_no")
-            .select(*folders, "line_text")
-            .write.mode("append")
-            .partitionBy(*folders)
-            .text(self._storage.root)
-        )
+        folders, escaped = ["feed", "batch_date", "file"], _escaped("file_name")
+        is_long = F.length(escaped) > MAX_ESCAPED_LENGTH
+        key = F.when(is_long, F.sha2("file_name", 256)).otherwise(escaped)
+        keyed = lines.withColumn("file", F.concat(F.lit(f"{uuid.uuid4().hex}-"), key))
+        long_names = keyed.filter(is_long).selectExpr("concat('file=', file) AS landed_as", "file_name AS long_name")
+        if not long_names.isEmpty():
+            long_names.distinct().write.parquet(self._storage.url(LONG_NAMES), mode="append")
+        ordered = keyed.sortWithinPartitions(*folders, "line_no").select(*folders, "line_text")
+        ordered.write.mode("append").partitionBy(*folders).text(self._storage.root)
 
     def batch_dates(self, feed: Feed) -> list[date]:
         """The dates of the feed's batches, in order. The feed may have none, but the landing folder must exist."""
@@ -64,27 +84,30 @@ class Landing:
         dated = (name for name in names if name.startswith(BATCH_FOLDER_PREFIX))
         return [date.fromisoformat(name.removeprefix(BATCH_FOLDER_PREFIX)) for name in dated]
 
-    def files(self, feed: Feed, batch_date: date) -> list[str]:
-        """The names of a batch's files."""
-        return self._storage.names(f"feed={feed.name}/{BATCH_FOLDER_PREFIX}{batch_date}")
+    def files(self, feed: Feed) -> DataFrame:
+        """``batch_date``, ``landed_as`` and ``file_name`` of each of the feed's files that isn't empty."""
+        if not self.batch_dates(feed):
+            return small_frame(self.spark, [], "batch_date date, landed_as string, file_name string")
+        listing = self.spark.read.load(self.folder(feed), "binaryFile", recursiveFileLookup=True)
+        return self._named(_located(feed, listing).distinct())
 
-    def read(self, feed: Feed, batch_dates: Iterable[date]) -> DataFrame:
-        """The records of some batches, with ``batch_date``, ``file_name`` and ``rejected_line``."""
+    def lines(self, feed: Feed, batch_dates: Iterable[date]) -> DataFrame:
+        """``batch_date``, ``landed_as`` and ``line_text`` of every line of some batches."""
         folders = [f"{self.folder(feed)}/{BATCH_FOLDER_PREFIX}{day}" for day in batch_dates]
-        return self._parse(feed, self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True))
+        return _lines(feed, self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True))
 
-    def read_stream(self, feed: Feed) -> DataFrame:
-        """The same as :meth:`read`, as a stream of the files that arrive."""
+    def line_stream(self, feed: Feed) -> DataFrame:
+        """The same as :meth:`lines`, as a stream of the files that arrive."""
         self._storage.make_folder(f"feed={feed.name}")
-        text = self.spark.readStream.text(self.folder(feed), lineSep="\n", recursiveFileLookup=True)
-        return self._parse(feed, text)
-
-    @staticmethod
-    def _parse(feed: Feed, text: DataFrame) -> DataFrame:
-        below_feed = F.substring_index("_metadata.file_path", f"/feed={feed.name}/{BATCH_FOLDER_PREFIX}", -1)
-        lines = text.select(
-            F.expr(r"trim(TRAILING '\r' FROM value) AS line_text"),
-            F.substring_index(below_feed, "/", 1).try_cast("date").alias("batch_date"),
-            F.split_part(below_feed, F.lit("/"), F.lit(2)).alias("file_name"),
-        )
-        return parse_lines(lines.filter("batch_date IS NOT NULL"), feed.record_schema)
+        return _lines(feed, self.spark.readStream.text(self.folder(feed), lineSep="\n", recursiveFileLookup=True))
+
+    def records(self, feed: Feed, lines: DataFrame) -> DataFrame:
+        """One row for each of these lines, with its ``file_name``: a record, a rejected line or a skipped one."""
+        return parse_lines(self._named(lines), feed.record_schema, keep_skipped=True)
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        name = _senders_name(F.col("landed_as"))
+        if not self._storage.exists(LONG_NAMES):
+            return rows.withColumn("file_name", name)
+        rows = measured_lookup(rows, self.spark.read.parquet(self._storage.url(LONG_NAMES)), ["landed_as"], "left")
+        return rows.withColumn("file_name", F.coalesce("long_name", name)).drop("long_name")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vialtrace.anomalies import COLD_CHAIN
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, Feed
-from vialtrace.functions.instants import utc_date
+from vialtrace.functions.instants import SECONDS_PER_DAY, utc_date
 from vialtrace.operators.unions import union_all, union_tagged
 from vialtrace.plans.dosing.supply import EXPOSURE_DAYS, breach_exposure
 from vialtrace.runtime import checkpoint, side_by_side
@@ -25,12 +27,23 @@ KEPT_COLUMNS = {
 
 
 def _arrival_months(feed: Feed) -> Column:
-    """The months of arrival, as partition names, of the shipments whose exposure can depend on a record."""
+    """The months of arrival of the shipments whose exposure can depend on a record."""
+    if feed is SHIPMENTS:
+        return F.when(F.col("is_breach"), F.array(F.trunc(utc_date("actual_arrival"), "month")))
+    return F.array(*[F.trunc(F.date_sub("actual_date", days), "month") for days in (0, EXPOSURE_DAYS)])
+
+
+def _bears_on(feed: Feed, months: Sequence[Row]) -> Column:
+    """Whether a record matters to any of these months, as plain ranges that a Parquet scan can skip data by."""
+    if len(months) != 1:
+        half = len(months) // 2
+        return _bears_on(feed, months[:half]) | _bears_on(feed, months[half:]) if months else F.lit(False)
+    first, end = F.lit(months[0].first_day), F.lit(months[0].end_day)
     if feed is SHIPMENTS:
-        months = F.when(F.col("is_breach"), F.array(F.trunc(utc_date("actual_arrival"), "month")))
-    else:
-        months = F.array(*[F.trunc(F.date_sub("actual_date", days), "month") for days in (0, EXPOSURE_DAYS)])
-    return months.cast("array<string>")
+        first, end = (F.timestamp_seconds(day.cast("long") * SECONDS_PER_DAY) for day in (first, end))
+        return (F.col("actual_arrival") >= first) & (F.col("actual_arrival") < end)
+    first, end = F.date_from_unix_date(first), F.date_from_unix_date(end + EXPOSURE_DAYS)
+    return (F.col("actual_date") >= first) & (F.col("actual_date") < end)
 
 
 class BreachExposure(StreamJob):
@@ -65,12 +78,9 @@ class BreachExposure(StreamJob):
 
         exposure = self.warehouse.gold(self.name, partition_by="trunc(arrival_date, 'month')")
         months = self._months_changed(tables, exposure.marks)
-        shipments, doses = (
-            table.read().filter(F.arrays_overlap(_arrival_months(feed), F.lit(months)))
-            for feed, table in tables.items()
-        )
+        shipments, doses = (table.read().filter(_bears_on(feed, months)) for feed, table in tables.items())
         versions = {feed.name: table.version for feed, table in tables.items()}
-        exposure.replace(months, breach_exposure(shipments, doses), **versions)
+        exposure.replace([month.name for month in months], breach_exposure(shipments, doses), **versions)
 
     def result(self) -> DataFrame:
         return self.warehouse.gold(self.name).read().drop("arrival_date")
@@ -83,12 +93,14 @@ class BreachExposure(StreamJob):
         return table
 
     @staticmethod
-    def _months_changed(tables: dict[Feed, CurrentTable], seen_versions: dict[str, int]) -> list[str]:
-        """The months touched by the partitions, old or new, that changed. Collects one name per month."""
+    def _months_changed(tables: dict[Feed, CurrentTable], seen_versions: dict[str, int]) -> list[Row]:
+        """The months on which a record that came or went bears. Collects one row per month."""
         touched = []
         for feed, table in tables.items():
             seen = table.at_version(seen_versions.get(feed.name, 0))
-            changed = table.partitions_changed_since(seen)
-            month = F.explode(_arrival_months(feed)).alias("month")
-            touched += [version.read(changed).select(month) for version in (table, seen) if version.exists]
-        return sorted(row.month for row in union_all(touched).distinct().collect())
+            rewritten = table.partitions_changed_since(seen)
+            both = union_all(version.read(rewritten) for version in (table, seen) if version.exists)
+            changed = both.groupBy(*KEPT_COLUMNS[feed]).count().filter("count = 1")
+            touched.append(changed.select(F.explode(_arrival_months(feed)).alias("month")))
+        bounds = ("unix_date(month) AS first_day", "unix_date(add_months(month, 1)) AS end_day")
+        return sorted(union_all(touched).distinct().selectExpr(*bounds, "string(month) AS name").collect())

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from vialtrace.functions.cold_chain import excursion
 from vialtrace.functions.instants import minutes_between
-from vialtrace.functions.readings import is_plausible
 from vialtrace.operators.joins import lookup
 from vialtrace.operators.series import Series
 from vialtrace.operators.unions import union_all
-from vialtrace.runtime import checkpoint
+from vialtrace.runtime import checkpoint, empty_frame
 from vialtrace.settings import DEFAULT_BREACH_MINUTES
-from vialtrace.streaming.job import StreamJob, has_applied
-from vialtrace.streaming.settling import SettlingTable, horizon_of, is_timely
+from vialtrace.streaming.job import has_applied
+from vialtrace.streaming.settling import HeldReadings, SettlingTable, TrackerJob, defect, is_before
 from vialtrace.trackers import TRACKER_SCHEMA
 from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
@@ -25,21 +24,13 @@ MESSAGE = TRACKER_SCHEMA.names
 ALERT = ["shipment_id", "run_start", "alert_at", "run_end", "readings", "max_excursion_c"]
 
 
-def _is_before(instant: str, horizon: int | None) -> Column:
-    return F.unix_micros(instant) < F.lit(horizon)
-
-
-def _reason_unused(horizon: int | None) -> Column:
-    """Why a new message can't be used; null if it can."""
-    return (
-        F.when(F.isnull("shipment_id"), "no_shipment_id")
-        .when(F.isnull("measured_at"), "no_measurement_time")
-        .when(~is_plausible(F.col("temp_c")).eqNullSafe(True), "faulty_temperature")
-        .when(F.col("received_at") < F.col("measured_at"), "clock_ahead")
-        .when(~is_timely(), "received_too_late")
-        .when(F.isnull("degrees"), "no_required_range")
-        .when(_is_before("measured_at", horizon), "out_of_stream_order")
-    )
+def _against_ranges(readings: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Give the readings that lack it their excursion in ``degrees``, or else the ``reason`` why they must wait."""
+    ranges = shipments.selectExpr("shipment_id", "min_c", "max_c", "true AS is_known")
+    measured = F.when(F.isnotnull("min_c"), excursion(F.col("temp_c"), F.col("min_c"), F.col("max_c")))
+    judged = lookup(readings, ranges, ["shipment_id"], "left").withColumn("degrees", F.coalesce("degrees", measured))
+    reason = "IF(degrees IS NULL, IF(is_known, 'no_range', 'unknown_shipment'), NULL) AS reason"
+    return judged.selectExpr(*MESSAGE, "degrees", "readings", reason)
 
 
 def _out_of_range_runs(series: Series, horizon: int | None, breach_minutes: float) -> DataFrame:
@@ -61,7 +52,7 @@ def _out_of_range_runs(series: Series, horizon: int | None, breach_minutes: floa
         return F.when(condition, F.col(column))
 
     is_due = minutes_between("run_start", "measured_at") >= breach_minutes
-    is_final = is_out & _is_before("measured_at", horizon)
+    is_final = is_out & is_before("measured_at", horizon)
     return readings.groupBy("shipment_id", "opening.ended", "run_start").agg(
         F.min(among(is_out & is_due, "measured_at")).alias("alert_at"),
         F.max(among(is_out, "measured_at")).alias("run_end"),
@@ -80,8 +71,8 @@ def _still_needed(series: Series, runs: DataFrame, horizon: int | None) -> DataF
     A run that reaches across the horizon, however long, is carried on as three stand-in readings: its
     start with the count and peak so far, the moment of its alert, and its last final reading.
     """
-    recent = series.rows.filter(F.isnull("reason") & ~_is_before("measured_at", horizon))
-    is_over = _is_before("back_in_range_at", horizon).eqNullSafe(True)
+    recent = series.rows.filter(F.isnull("reason") & ~is_before("measured_at", horizon))
+    is_over = is_before("back_in_range_at", horizon).eqNullSafe(True)
     stand_ins = runs.filter(F.isnotnull("final_end") & ~is_over).selectExpr(
         "shipment_id",
         "final_peak AS degrees",
@@ -91,11 +82,12 @@ def _still_needed(series: Series, runs: DataFrame, horizon: int | None) -> DataF
     return union_all([recent.select(*MESSAGE, "degrees", "readings"), stand_ins])
 
 
-class ColdChainAlerts(StreamJob):
+class ColdChainAlerts(TrackerJob):
     """Keeps one alert per run of out-of-range readings that lasts ``breach_minutes``.
 
     An alert appears as soon as its run is long enough. Until the horizon has passed the run's end, a
-    delayed reading can still extend or split it. The job's own state is the last day's readings.
+    delayed reading can still extend or split it. The job holds the last day's readings, and those of shipments
+    whose range isn't known yet, which are judged as soon as it is.
 
     Args:
         messages: The tracker stream, in order of receipt.
@@ -111,70 +103,64 @@ class ColdChainAlerts(StreamJob):
         shipments: Callable[[], DataFrame],
         breach_minutes: float = DEFAULT_BREACH_MINUTES,
     ) -> None:
-        super().__init__(warehouse)
-        self._messages = messages
+        super().__init__(warehouse, messages)
         self._shipments = shipments
         self._breach_minutes = breach_minutes
 
-    def source(self) -> DataFrame:
-        return self._messages
-
-    def apply(self, batch: DataFrame, epoch: int) -> None:
-        # The held readings are committed last, so a repeat starts from the same state and finishes the rest.
-        held = Table(self.spark, self.state_path("held_readings"))
-        if has_applied(held, epoch):
-            return
-        series = Series.of(self._screened(batch, held), ["shipment_id"], ["measured_at", "reading_id"])
-        horizons = (held.marks.get("horizon"), horizon_of(series.rows, "received_at"))
-        horizon = max((each for each in horizons if each is not None), default=None)
-        runs = checkpoint(_out_of_range_runs(series, horizon, self._breach_minutes))
-        self._store_unused(series.rows, epoch)
-        self._store_alerts(runs, horizon, epoch)
-        held.overwrite(_still_needed(series, runs, horizon), epoch=epoch, horizon=horizon)
+    def advance(self, arrived: DataFrame, horizon: int | None, epoch: int) -> None:
+        reason = F.coalesce(defect(), F.when(F.col("is_out_of_order"), "out_of_stream_order"))
+        screened = arrived.withColumn("reason", reason)
+        self._store_unusable(screened, epoch)
+        if not has_applied(self._held(), epoch):
+            self._judge(screened.filter("is_new AND reason IS NULL"), horizon, epoch)
+
+    def catch_up(self) -> None:
+        """Also judges the waiting readings of shipments that have become known without any new message."""
+        super().catch_up()
+        held = self._held()
+        if held.shelves_awaiting(self._shipments().filter("min_c IS NOT NULL")):
+            self._judge(empty_frame(self.spark, TRACKER_SCHEMA), held.marks["horizon"], held.marks["epoch"])
 
     def result(self) -> DataFrame:
         return SettlingTable(self.warehouse, self.name).read().select(*ALERT)
 
     def set_aside(self) -> DataFrame:
-        """The messages that were not used, with the ``reason`` and how many ``messages`` a row stands for."""
-        return self._set_aside_table().read()
+        """One row per message and ``reason`` for which some of its deliveries, ``messages``, have not been used.
 
-    def _set_aside_table(self) -> Table:
-        return self.warehouse.gold(f"{self.name}_set_aside")
+        Those with the reasons ``unknown_shipment`` and ``no_range`` are waiting, and leave the list once judged.
+        """
+        unused = union_all([self._unusable().read(), self._held().waiting().withColumn("messages", F.lit(1))])
+        counted = unused.groupBy("reason", *MESSAGE).agg(F.sum("messages").alias("messages"))
+        return counted.select("reading_id", "reason", "messages", "shipment_id", "measured_at", "received_at")
 
-    def _store_unused(self, screened: DataFrame, epoch: int) -> None:
-        table = self._set_aside_table()
-        if not has_applied(table, epoch):
-            columns = [*MESSAGE, "coalesce(reason, 'repeated') AS reason", "unused AS messages"]
-            table.append(screened.filter("unused > 0").selectExpr(*columns), epoch=epoch)
+    def _held(self) -> HeldReadings:
+        return HeldReadings(self.spark, self.state_path("held_readings"))
+
+    def _unusable(self) -> Table:
+        return self.warehouse.gold(f"{self.name}_set_aside")
 
-    def _store_alerts(self, runs: DataFrame, horizon: int | None, epoch: int) -> None:
-        table = SettlingTable(self.warehouse, self.name)
+    def _store_unusable(self, screened: DataFrame, epoch: int) -> None:
+        table = self._unusable()
         if not has_applied(table, epoch):
-            sustained = runs.filter("alert_at IS NOT NULL").select(*ALERT, "back_in_range_at")
-            table.advance(sustained, _is_before("back_in_range_at", horizon), epoch=epoch)
+            fates = "stack(2, reason, bigint(is_new), 'duplicate', deliveries - bigint(is_new)) AS (reason, messages)"
+            unusable = screened.selectExpr(*MESSAGE, fates).filter("reason IS NOT NULL AND messages > 0")
+            table.append(unusable, epoch=epoch)
+
+    def _judge(self, new: DataFrame, horizon: int | None, epoch: int) -> None:
+        """Work out the runs from the new and the held readings, store the alerts, and then what must be held."""
+        held, shipments = self._held(), self._shipments()
+        shelves = held.shelves_awaiting(shipments.filter("min_c IS NOT NULL"))
+        readings = held.with_rows_of(shelves, new.selectExpr(*MESSAGE, "double(NULL) AS degrees", "1L AS readings"))
+        series = Series.of(_against_ranges(readings, shipments), ["shipment_id"], ["measured_at", "reading_id"])
+        runs = checkpoint(_out_of_range_runs(series, horizon, self._breach_minutes))
 
-    def _screened(self, batch: DataFrame, held: Table) -> DataFrame:
-        """The new and the held messages, each once.
+        alerts = SettlingTable(self.warehouse, self.name)
+        sustained = runs.filter("alert_at IS NOT NULL").select(*ALERT, "back_in_range_at")
+        if alerts.version > held.marks.get("alerts_version", 0):
+            # An earlier attempt got as far as storing its alerts.
+            sustained = sustained.join(alerts.read(["settled"]), ["shipment_id", "run_start"], "left_anti")
+        alerts.advance(sustained, is_before("back_in_range_at", horizon))
 
-        Adds the excursion in ``degrees``, the ``reason`` against using the message if there is one, the
-        ``readings`` for which it stands, and how many of its arrivals in this micro-batch go ``unused``.
-        """
-        ranges = self._shipments().filter("min_c IS NOT NULL").select("shipment_id", "min_c", "max_c")
-        degrees = F.when(F.isnotnull("min_c"), excursion(F.col("temp_c"), F.col("min_c"), F.col("max_c")))
-        arrived = lookup(batch, ranges, ["shipment_id"], "left").select(
-            *MESSAGE, degrees.alias("degrees"), F.lit(None).cast("long").alias("readings")
-        )
-        is_new = F.isnull("readings")
-        return (
-            union_all([arrived, held.read()] if held.exists else [arrived])
-            .groupBy(*MESSAGE)
-            .agg(
-                F.max("degrees").alias("degrees"),
-                F.sum("readings").alias("readings"),
-                F.count_if(is_new).alias("arrivals"),
-            )
-            .withColumn("reason", F.when(is_new, _reason_unused(held.marks.get("horizon"))))
-            .withColumn("unused", F.col("arrivals") - (is_new & F.isnull("reason")).cast("int"))
-            .fillna({"readings": 1})
-        )
+        waiting = series.rows.filter("reason IS NOT NULL").withColumn("waiting_since", F.col("received_at"))
+        kept = union_all([waiting, _still_needed(series, runs, horizon)])
+        held.put_back(shelves, kept, epoch=epoch, horizon=horizon, alerts_version=alerts.version)

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from vialtrace.feeds import Feed
 from vialtrace.sources.landing import Landing
 from vialtrace.streaming.job import StreamJob
-from vialtrace.warehouse.branches import BRANCH, on_batch_branches
+from vialtrace.warehouse.branches import BRANCH, SECTION_MARK, on_batch_branches
 from vialtrace.warehouse.layout import Warehouse
 
 
 class FileIngest(StreamJob):
-    """Loads one feed into bronze with a branch for each file, so that every file is audited alone.
+    """Loads one feed into bronze, with every file audited alone.
 
-    The table skips finished branches, which publishes each file exactly once. Load a feed either with
-    this job or with the scheduled ingest: they name their branches differently.
+    A micro-batch makes one branch per batch date, with a section for each file, so neither the manifest nor the
+    number of commits grows with the files. Finished branches are skipped, which publishes each file exactly once.
+    Load a feed either with this job or with the scheduled ingest: they name their branches differently.
     """
 
     def __init__(self, warehouse: Warehouse, landing: Landing, feed: Feed) -> None:
@@ -26,19 +27,22 @@ class FileIngest(StreamJob):
         self._feed = feed
 
     def source(self) -> DataFrame:
-        records = on_batch_branches(self._landing.read_stream(self._feed))
-        return records.withColumn(BRANCH, F.concat_ws("/", BRANCH, "file_name"))
+        return self._landing.line_stream(self._feed)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.warehouse.bronze(self._feed).load(batch)
+        records = on_batch_branches(self._landing.records(self._feed, batch))
+        section = F.concat(BRANCH, F.lit(f".arrival-{epoch:010d}{SECTION_MARK}"), "landed_as")
+        table = self.warehouse.bronze(self._feed)
+        table.load(records.withColumn(BRANCH, section))
+        self.warehouse.ledger(self._feed).record(table)
 
     def result(self) -> DataFrame:
         """What became of each file that had a line to accept or reject."""
-        outcomes = self.warehouse.bronze(self._feed).outcomes()
-        return outcomes.selectExpr(
-            "substring_index(branch_name, '/', -1) AS file_name",
+        files = self.warehouse.ledger(self._feed).read().filter("line_count > skipped_lines")
+        return files.selectExpr(
+            "file_name",
             "rejected_lines",
             "published_count",
             "quarantined_count",
-            "fast_forwarded",
+            "published_count > 0 AND quarantined_count = 0 AS fast_forwarded",
         )

@@ -8,34 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vialtrace.runtime import configured, is_single_machine
 from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
 
 
 def read_parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``.
 
     By default a micro-batch takes all new files, so a batch that is moved in as one folder is seen whole.
-    ``max_files`` works a backlog of messages off in steps, oldest files first, which bounds the state.
+    ``max_bytes`` works a backlog of messages off in steps of that size, or of one file, oldest files first.
     """
     reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    # No job here waits for the watermark to emit, so a micro-batch that only moves it would be wasted.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    # State stores are never coalesced, and Spark's default of 200 is far too many for one machine.
-    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 def has_applied(table: Table, epoch: int) -> bool:
     """Whether a table that marks its writes with the micro-batch's number already holds this one."""
     return table.exists and table.marks["epoch"] >= epoch
@@ -49,7 +39,6 @@ class StreamJob(ABC):
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -70,10 +59,8 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep going at an interval such as ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.source().writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", self.state_path("progress")).foreachBatch(self.apply)
-        with configured(self.spark, _stream_settings(self.spark)):
-            return writer.start()
+        writer = self.source().writeStream.trigger(**trigger).foreachBatch(self.apply)
+        return writer.start(checkpointLocation=self.state_path("progress"))
 
     def catch_up(self) -> None:
         """Work off what has arrived, and wait until that is done."""

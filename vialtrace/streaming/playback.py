@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections import defaultdict
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from vialtrace.sources.storage import Storage
 from vialtrace.streaming.job import StreamJob, read_parquet_stream
 
 DEFAULT_INSTALMENTS = 3
-CUT_POINT_ERROR = 0.01
+# A larger table comes in more instalments, so that a micro-batch stays in proportion to the cluster.
+INSTALMENT_ROWS_PER_CORE = 2_000_000
+# How far a cut may be off, as a share of an instalment.
+CUT_POINT_ERROR = 0.03
 
 
 class Playback:
@@ -35,11 +40,15 @@ class Playback:
 
         Rows of equal ``order`` stay together, so a batch that is ordered by its date arrives whole.
         """
-        shares = [step / self._instalments for step in range(1, self._instalments)]
-        cuts = rows.select(order.alias("order")).approxQuantile("order", shares, CUT_POINT_ERROR)
-        instalment = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+        most_rows = INSTALMENT_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
+        count = max(self._instalments, math.ceil(rows.count() / most_rows))
+        ordered = rows.withColumn("order", order.cast("double"))
+        cuts = ordered.approxQuantile("order", [step / count for step in range(count)], CUT_POINT_ERROR / count)
+        splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+        dealt = Bucketizer(splits=splits, inputCol="order", outputCol="instalment").transform(ordered)
+        dealt = dealt.select(*rows.columns, F.col("instalment").cast("int") - 1).toDF(*rows.columns, "instalment")
         outbox = f"outbox/{name}"
-        rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(self._storage.url(outbox))
+        dealt.write.partitionBy("instalment").parquet(self._storage.url(outbox))
         for folder in self._storage.names(outbox):
             self._folders[int(folder.partition("=")[2])].append(f"{name}/{folder}")
         self._storage.make_folder(f"inbox/{name}")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES, Feed
 from vialtrace.operators.joins import lookup
 from vialtrace.runtime import materialize
-from vialtrace.sources.landing import landed_name
 from vialtrace.streaming.breach_exposure import BreachExposure
 from vialtrace.streaming.cold_chain_alerts import ColdChainAlerts
 from vialtrace.streaming.dosing_deviations import DosingDeviations
@@ -17,6 +16,7 @@ from vialtrace.streaming.playback import Playback
 from vialtrace.streaming.site_status import SiteStatus
 from vialtrace.streaming.temperature_windows import TemperatureWindows
 from vialtrace.streaming.tracker_sessions import TrackerSessions
+from vialtrace.streaming.transit_board import TransitBoard
 from vialtrace.study import Study
 from vialtrace.warehouse.layout import Warehouse
 
@@ -36,16 +36,32 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = materialize(lines.groupBy("file_name").agg(F.min("batch_date").alias("batch_date")))
     playback = Playback(spark)
     landing = playback.landing(DOSING_EVENTS, lookup(lines.drop("batch_date"), files, ["file_name"]))
-    outcomes = playback.run(FileIngest(Warehouse.scratch(spark), landing, DOSING_EVENTS))
-    names = files.select("file_name", landed_name("file_name").alias("landed_as"))
-    return names.join(outcomes.withColumnRenamed("file_name", "landed_as"), "landed_as").drop("landed_as")
+    return playback.run(FileIngest(Warehouse.scratch(spark), landing, DOSING_EVENTS))
+
+
+def _played_alerts(spark: SparkSession, data_dir: str) -> ColdChainAlerts:
+    study, playback = Study(spark, data_dir), Playback(spark)
+    ranges = materialize(study.current(SHIPMENTS).select("shipment_id", "min_c", "max_c"))
+    job = ColdChainAlerts(Warehouse.scratch(spark), _messages(playback, study), lambda: ranges)
+    playback.run(job)
+    return job
 
 
 def stream_cold_chain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that live tracker messages raise on excursions of half an hour or more."""
+    return _played_alerts(spark, data_dir).result()
+
+
+def stream_set_aside_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of a tracker message that the alert stream did not use, with the reason."""
+    return _played_alerts(spark, data_dir).set_aside()
+
+
+def stream_transit_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board of announced shipments, with what their trackers have shown so far."""
     study, playback = Study(spark, data_dir), Playback(spark)
-    ranges = materialize(study.current(SHIPMENTS).select("shipment_id", "min_c", "max_c"))
-    return playback.run(ColdChainAlerts(Warehouse.scratch(spark), _messages(playback, study), lambda: ranges))
+    notices = playback.stream("dispatch_notices", study.dispatch_notices(), F.unix_micros("received_at"))
+    return playback.run(TransitBoard(Warehouse.scratch(spark), notices, _messages(playback, study)))
 
 
 def stream_temperature_windows(spark: SparkSession, data_dir: str) -> DataFrame:

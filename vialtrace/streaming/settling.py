@@ -2,22 +2,28 @@
 
 Messages come in the order in which the gateway received them, and count only if that was within a day
 of being measured. Whatever lies more than a day behind the stream, beyond its *horizon*, is final.
+
+The jobs keep what isn't final yet in Parquet tables. Unlike Spark's state stores, those take no heap however
+large a micro-batch is, and floods of copies are counted in the tasks that read them instead of meeting in one.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialtrace.functions.instants import MICROS_PER_HOUR, micros_between
+from vialtrace.functions.instants import MICROS_PER_HOUR, micros_between, utc_date
+from vialtrace.functions.readings import is_plausible
+from vialtrace.runtime import checkpoint
+from vialtrace.streaming.job import StreamJob, has_applied
 from vialtrace.trackers import MAX_DELAY_HOURS
 from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
 
 MAX_DELAY_MICROS = MAX_DELAY_HOURS * MICROS_PER_HOUR
-WATERMARK_DELAY = f"{MAX_DELAY_HOURS + 1} hours"
 
 
 def is_timely() -> Column:
@@ -25,25 +31,69 @@ def is_timely() -> Column:
     return micros_between("measured_at", "received_at").between(0, MAX_DELAY_MICROS)
 
 
-def distinct_timely_messages(messages: DataFrame) -> DataFrame:
-    """A stream's timely messages that name a shipment, each once, with a watermarked ``event_time``.
+def defect() -> Column:
+    """The first reason for which a message can never be judged against a range; null if there is none."""
+    return (
+        F.when(F.isnull("shipment_id"), "missing_shipment_id")
+        .when(F.isnull("measured_at"), "missing_measured_at")
+        .when(F.isnull("temp_c"), "missing_temp_c")
+        .when(~is_plausible(F.col("temp_c")), "implausible_temp")
+        .when(F.col("received_at") < F.col("measured_at"), "clock_ahead")
+        .when(~is_timely(), "too_late")
+    )
 
-    Filtering comes first, so that a tracker whose clock runs ahead can't push the watermark. The hour
-    of slack keeps a message that is exactly as late as allowed.
-    """
-    timely = messages.filter(F.isnotnull("shipment_id") & is_timely())
-    # Spark's watermark starts at 1970, and would drop whatever a clock that was reset has dated earlier.
-    event_time = F.greatest("measured_at", F.timestamp_seconds(F.lit(1)))
-    watermarked = timely.withColumn("event_time", event_time).withWatermark("event_time", WATERMARK_DELAY)
-    # Deduplication has no partial step, so a flood of copies is first thinned to one per input task.
-    message = ["reading_id", "event_time"]
-    thinned = watermarked.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*message, "_salt"])
-    return thinned.drop("_salt").dropDuplicates(message)
 
+def is_before(instant: str, horizon: int | None) -> Column:
+    """Whether a time is final. False if it is null, or if the stream has no horizon yet."""
+    return (F.unix_micros(instant) < F.lit(horizon)).eqNullSafe(True)
+
+
+def furthest(*positions: int | None) -> int | None:
+    """The latest of some positions in a stream, of which any may be unknown."""
+    return max((position for position in positions if position is not None), default=None)
+
+
+class TrackerJob(StreamJob):
+    """A job that must see each message once. It remembers the ids received since the horizon, and no others."""
+
+    def __init__(self, warehouse: Warehouse, messages: DataFrame) -> None:
+        super().__init__(warehouse)
+        self._messages = messages
+
+    def source(self) -> DataFrame:
+        return self._messages
+
+    def apply(self, batch: DataFrame, epoch: int) -> None:
+        # The ids are committed last, so a repeat starts from the same state and finishes the rest.
+        seen = Table(self.spark, self.state_path("seen_messages"))
+        if has_applied(seen, epoch):
+            return
+        known = seen.read() if seen.exists else batch.select("reading_id", "received_at").limit(0)
+        arrived = checkpoint(
+            batch.groupBy(*batch.columns)
+            .agg(F.count("*").alias("deliveries"))
+            .join(known.selectExpr("reading_id", "false AS is_new"), "reading_id", "left")
+            .fillna({"is_new": True})
+            .withColumn("is_out_of_order", is_before("measured_at", seen.marks.get("horizon")))
+        )
+        reached = arrived.agg(F.unix_micros(F.max("received_at")) - MAX_DELAY_MICROS).first()[0]
+        horizon = furthest(seen.marks.get("horizon"), reached)
+        self.advance(arrived, horizon, epoch)
+        remembered = known.unionByName(arrived.filter("is_new").select(*known.columns))
+        seen.overwrite(remembered.filter(~is_before("received_at", horizon)), epoch=epoch, horizon=horizon)
+
+    @abstractmethod
+    def advance(self, arrived: DataFrame, horizon: int | None, epoch: int) -> None:
+        """Take in a micro-batch's distinct messages. Must be safe to repeat.
+
+        Each has its number of ``deliveries``, whether it ``is_new``, and whether it ``is_out_of_order``: measured
+        before the previous horizon, which a timely message can be only if the stream isn't in order of receipt.
+        """
 
-def horizon_of(rows: DataFrame, progress: str) -> int | None:
-    """The microsecond before which nothing more can be measured, given a column of times that have passed."""
-    return rows.agg(F.unix_micros(F.max(progress)) - MAX_DELAY_MICROS).first()[0]
+
+def countable(arrived: DataFrame) -> DataFrame:
+    """The new, timely messages that name a shipment."""
+    return arrived.filter("is_new AND NOT is_out_of_order AND shipment_id IS NOT NULL").filter(is_timely())
 
 
 class SettlingTable(Table):
@@ -62,3 +112,35 @@ class SettlingTable(Table):
     def advance(self, rows: DataFrame, is_settled: Column, **marks: Any) -> None:
         """Put ``rows`` in place of the open rows."""
         self.replace(["open"], rows.withColumn("is_settled", is_settled.eqNullSafe(True)), **marks)
+
+
+class HeldReadings(Table):
+    """What a job carries on: the recent readings, and those that wait for their shipment's range to become known.
+
+    Waiting readings lie on one shelf per month, which is taken down only when one of its shipments turns up.
+    """
+
+    RECENT = "recent"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "shelf")
+
+    def waiting(self) -> DataFrame:
+        """All waiting readings."""
+        return self.read(set(self.partitions) - {self.RECENT})
+
+    def shelves_awaiting(self, shipments: DataFrame) -> list[str]:
+        """The shelves with a reading of any of these shipments. Collects one name per month."""
+        if set(self.partitions) <= {self.RECENT}:
+            return []
+        found = self.waiting().select("shipment_id", "shelf").distinct().join(shipments, "shipment_id", "left_semi")
+        return [row.shelf for row in found.select("shelf").distinct().collect()]
+
+    def with_rows_of(self, shelves: list[str], rows: DataFrame) -> DataFrame:
+        """``rows`` together with the recent readings and those of some shelves."""
+        return rows.unionByName(self.read([self.RECENT, *shelves]).drop("shelf"), True) if self.exists else rows
+
+    def put_back(self, shelves: list[str], rows: DataFrame, **marks: Any) -> None:
+        """Put ``rows`` in place of those of :meth:`with_rows_of`. Their ``waiting_since`` is null if they're recent."""
+        shelf = F.coalesce(F.trunc(utc_date("waiting_since"), "month").cast("string"), F.lit(self.RECENT))
+        self.replace([self.RECENT, *shelves], rows.withColumn("shelf", shelf).drop("waiting_since"), **marks)

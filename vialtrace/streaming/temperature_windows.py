@@ -2,56 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialtrace.functions.instants import MICROS_PER_HOUR, utc_hour
 from vialtrace.functions.readings import is_plausible
-from vialtrace.runtime import checkpoint
-from vialtrace.streaming.job import StreamJob, has_applied
-from vialtrace.streaming.settling import SettlingTable, distinct_timely_messages, horizon_of
-from vialtrace.warehouse.layout import Warehouse
+from vialtrace.streaming.job import has_applied
+from vialtrace.streaming.settling import SettlingTable, TrackerJob, countable
 
 
-class TemperatureWindows(StreamJob):
-    """Keeps one row per shipment and UTC hour. Faulty temperatures are counted, but not averaged.
-
-    Spark's windowed aggregation holds the running figures. It emits them as they change rather than when
-    the watermark passes, so the latest hours are in the table too.
-    """
+class TemperatureWindows(TrackerJob):
+    """Keeps one row per shipment and UTC hour, the latest included. Faulty temperatures are counted, not averaged."""
 
     name = "temperature_windows"
-    output_mode = "update"
-
-    def __init__(self, warehouse: Warehouse, messages: DataFrame) -> None:
-        super().__init__(warehouse)
-        self._messages = messages
 
-    def source(self) -> DataFrame:
+    def advance(self, arrived: DataFrame, horizon: int | None, epoch: int) -> None:
+        table = SettlingTable(self.warehouse, self.name)
+        if has_applied(table, epoch):
+            return
         sound = F.when(is_plausible(F.col("temp_c")), F.col("temp_c"))
-        return (
-            distinct_timely_messages(self._messages)
-            .groupBy("shipment_id", F.window("event_time", "1 hour"), utc_hour("measured_at").alias("hour_start"))
+        singles = countable(arrived).select(
+            "shipment_id",
+            utc_hour("measured_at").alias("hour_start"),
+            F.lit(1).alias("messages"),
+            sound.isNull().cast("int").alias("faulty"),
+            *(sound.alias(name) for name in ("min_temp_c", "mean_temp_c", "max_temp_c")),
+        )
+        hours = (
+            table.with_open_rows(singles)
+            .groupBy("shipment_id", "hour_start")
             .agg(
-                F.count("*").alias("messages"),
-                F.count_if(sound.isNull()).alias("faulty"),
-                F.min(sound).alias("min_temp_c"),
-                F.avg(sound).alias("mean_temp_c"),
-                F.max(sound).alias("max_temp_c"),
+                F.sum("messages").alias("messages"),
+                F.sum("faulty").alias("faulty"),
+                F.min("min_temp_c").alias("min_temp_c"),
+                F.expr("try_divide(sum(mean_temp_c * (messages - faulty)), sum(messages - faulty)) AS mean_temp_c"),
+                F.max("max_temp_c").alias("max_temp_c"),
             )
-            .drop("window")
         )
-
-    def apply(self, batch: DataFrame, epoch: int) -> None:
-        # Spark commits its own state as the batch is read, so that must happen even on a repeat.
-        updates = checkpoint(batch)
-        table, horizon = SettlingTable(self.warehouse, self.name), horizon_of(updates, "hour_start")
-        if has_applied(table, epoch) or (horizon is None and table.exists):
-            return
-        fullest = F.max("messages").over(Window.partitionBy("shipment_id", "hour_start"))
-        hours = table.with_open_rows(updates).withColumn("fullest", fullest).filter("messages = fullest")
-        is_over = F.unix_micros("hour_start") + MICROS_PER_HOUR <= F.lit(horizon)
-        table.advance(hours.drop("fullest"), is_over, epoch=epoch)
+        table.advance(hours, F.unix_micros("hour_start") + MICROS_PER_HOUR <= F.lit(horizon), epoch=epoch)
 
     def result(self) -> DataFrame:
         return SettlingTable(self.warehouse, self.name).read().drop("is_settled")

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialtrace.functions.instants import MICROS_PER_MINUTE, micros_between
-from vialtrace.runtime import checkpoint
-from vialtrace.streaming.job import StreamJob, has_applied
-from vialtrace.streaming.settling import SettlingTable, distinct_timely_messages, horizon_of
-from vialtrace.warehouse.layout import Warehouse
+from vialtrace.streaming.job import has_applied
+from vialtrace.streaming.settling import SettlingTable, TrackerJob, countable
 
 # A longer silence than this ends a session.
 SESSION_GAP_MICROS = 60 * MICROS_PER_MINUTE
@@ -48,7 +46,7 @@ def _sessions(periods: DataFrame) -> DataFrame:
     return _unite(numbered, F.col("session"))
 
 
-class TrackerSessions(StreamJob):
+class TrackerSessions(TrackerJob):
     """Keeps one row per session, open ones included. A delayed message can unite two sessions.
 
     Spark's session windows would show a session only a day after its end, and would give all of a
@@ -57,21 +55,11 @@ class TrackerSessions(StreamJob):
 
     name = "tracker_sessions"
 
-    def __init__(self, warehouse: Warehouse, messages: DataFrame) -> None:
-        super().__init__(warehouse)
-        self._messages = messages
-
-    def source(self) -> DataFrame:
-        return distinct_timely_messages(self._messages.drop("temp_c"))
-
-    def apply(self, batch: DataFrame, epoch: int) -> None:
-        # Spark commits its own state as the batch is read, so that must happen even on a repeat.
-        bursts = checkpoint(_bursts(batch))
-        table, horizon = SettlingTable(self.warehouse, self.name), horizon_of(bursts, "last_received_at")
-        if has_applied(table, epoch) or (horizon is None and table.exists):
-            return
-        is_over = F.unix_micros("session_end") + SESSION_GAP_MICROS < F.lit(horizon)
-        table.advance(_sessions(table.with_open_rows(bursts)), is_over, epoch=epoch)
+    def advance(self, arrived: DataFrame, horizon: int | None, epoch: int) -> None:
+        table = SettlingTable(self.warehouse, self.name)
+        if not has_applied(table, epoch):
+            is_over = F.unix_micros("session_end") + SESSION_GAP_MICROS < F.lit(horizon)
+            table.advance(_sessions(table.with_open_rows(_bursts(countable(arrived)))), is_over, epoch=epoch)
 
     def result(self) -> DataFrame:
         return SettlingTable(self.warehouse, self.name).read().drop("is_settled")

@@ -18,7 +18,7 @@ from vialtrace.operators.versions import current_wide_rows, latest_versions
 from vialtrace.runtime import scratch_folder
 from vialtrace.settings import REPORTING_DATE, Settings
 from vialtrace.sources.landing import Landing
-from vialtrace.trackers import TRACKER_SCHEMA
+from vialtrace.trackers import NOTICE_SCHEMA, TRACKER_SCHEMA
 
 EXTRACT_LINE_SCHEMA = struct(
     file_name=T.StringType(),
@@ -54,6 +54,10 @@ class Study:
         """The live trackers' messages."""
         return self._table("tracker_readings", TRACKER_SCHEMA)
 
+    def dispatch_notices(self) -> DataFrame:
+        """The depots' announcements of shipments."""
+        return self._table("dispatch_notices", NOTICE_SCHEMA)
+
     def extract_lines(self) -> DataFrame:
         """The lines of CSV files that have not been ingested yet."""
         return self._table("extract_lines", EXTRACT_LINE_SCHEMA)

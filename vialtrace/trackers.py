@@ -20,6 +20,16 @@ TRACKER_SCHEMA = struct(
     received_at=T.TimestampType(),
 )
 
+# A depot's announcement of a shipment, which comes through the same gateway. Follow-ups restate all fields.
+NOTICE_SCHEMA = struct(
+    notice_id=T.LongType(),
+    shipment_id=T.StringType(),
+    destination_site=T.StringType(),
+    expected_arrival=T.TimestampType(),
+    required_temp_range=T.ArrayType(T.DoubleType()),
+    received_at=T.TimestampType(),
+)
+
 # Streams wait this long for a message. One that takes longer counts only in batch reports.
 MAX_DELAY_HOURS = 24
 

@@ -23,14 +23,16 @@ from pyspark.sql import types as T
 
 from vialtrace.operators.audit import Audit, failure_reason
 from vialtrace.operators.expectations import Suite
-from vialtrace.operators.joins import row_bytes
+from vialtrace.operators.joins import measured_lookup, row_bytes
+from vialtrace.operators.unions import union_tagged
 from vialtrace.runtime import small_frame
-from vialtrace.warehouse.branches import BRANCH, Branch, Part, State, branch_names
+from vialtrace.warehouse.branches import BRANCH, Branch, Part, State, branch_names, branch_of
 from vialtrace.warehouse.manifest import Manifest
 
 log = logging.getLogger(__name__)
 
 QUARANTINED_FROM = "_quarantined_from_branch"
+FILE_NOTES = ("file_name string", "landed_as string")
 OUTCOME_COLUMNS = """table_name string, branch_name string, state string, rejected_lines long,
     published_count long, quarantined_count long, fast_forwarded boolean"""
 
@@ -89,7 +91,7 @@ class AuditedTable:
             names = branch_names(rows) if names is None else names
             new = [name for name in names if name not in past_staging]
             if new:
-                self.stage(rows if len(new) == len(names) else rows.filter(F.col(BRANCH).isin(new)), new)
+                self.stage(rows if len(new) == len(names) else rows.filter(branch_of(BRANCH).isin(new)), new)
         self.audit(new)
         self.publish(names)
 
@@ -104,6 +106,7 @@ class AuditedTable:
         Args:
             rows: The table's columns and ``_branch``. If there is a ``rejected_line`` column, rows
                 that have one are kept as rejected lines, with their ``file_name``, and not audited.
+                Rows marked ``is_skipped`` are only kept to be counted.
             names: Branches to record even if they have no rows.
             retries: For a branch of repaired rows, the branch from whose quarantine they came.
         """
@@ -113,6 +116,8 @@ class AuditedTable:
         part = F.lit(Part.STAGED.value)
         if "rejected_line" in rows.columns:
             part = F.when(F.isnull("rejected_line"), part).otherwise(Part.REJECTED.value)
+        if "is_skipped" in rows.columns:
+            part = F.when(F.col("is_skipped"), Part.SKIPPED.value).otherwise(part)
         folders = {name: {} for name in names} | self._write_parts(rows, part)
 
         refused = sorted(set(folders).intersection(self.names_in(State.PUBLISHED, State.WITHDRAWN)))
@@ -122,7 +127,10 @@ class AuditedTable:
         return sorted(folders)
 
     def audit(self, names: Iterable[str]) -> None:
-        """Audit staged branches as they were stored, each alone, and quarantine their failed rows."""
+        """Audit staged branches as they were stored, each alone, and quarantine their failed rows.
+
+        A branch of late files must also not repeat an id that was delivered for its batch before.
+        """
         staged = [branch for branch in self._named(names) if branch.state == State.STAGED]
         if not staged:
             return
@@ -209,6 +217,15 @@ class AuditedTable:
             BRANCH, "file_name", "rejected_line"
         )
 
+    def line_fates(self, names: Sequence[str]) -> DataFrame:
+        """A row for every line that audited branches took from files, with the :class:`Part` that is its ``fate``."""
+        stored = {
+            part.value: self._read(((branch, part) for branch in self._named(names)), *FILE_NOTES)
+            for part in (Part.SKIPPED, Part.REJECTED, Part.QUARANTINE)
+        }
+        lines = union_tagged("fate", stored | {Part.VALID.value: self.passed(names, *FILE_NOTES)})
+        return lines.filter("landed_as IS NOT NULL")
+
     def outcomes(self) -> DataFrame:
         """What became of each branch, as recorded when it happened."""
         records = [{"table_name": self.name, **branch.outcome()} for branch in self.branches.values()]
@@ -218,8 +235,18 @@ class AuditedTable:
         return [self.branches[name] for name in names]
 
     def _audit_of(self, branches: list[Branch]) -> Audit:
-        staged = self._read(((branch, Part.STAGED) for branch in branches), "source_rows long")
-        return Audit(staged, self.suite, [BRANCH])
+        staged = self._read(((branch, Part.STAGED) for branch in branches), "source_rows long", *FILE_NOTES)
+        earlier = {
+            branch.name: self.staged(*names)
+            for branch in branches
+            if (names := [name for name, other in self.branches.items() if branch.follows(other)])
+        }
+        if not earlier:
+            return Audit(staged, self.suite, [BRANCH])
+        key = [BRANCH, self.suite.id_column]
+        taken = union_tagged("_later", earlier).select(F.col("_later").alias(BRANCH), self.suite.id_column).distinct()
+        marked = measured_lookup(staged, taken.withColumn("_is_taken", F.lit(True)), key, "left")
+        return Audit(marked, self.suite, [BRANCH], id_is_taken=F.isnotnull("_is_taken"))
 
     def _tally(self, branches: list[Branch], failed: DataFrame) -> dict[str, Row]:
         """Each branch's counts, and the size of its findings on repeated ids. Collects a row per branch."""
@@ -231,7 +258,8 @@ class AuditedTable:
             F.when(F.col("row_count") > 1, row_bytes(*failed.columns)).alias("shared_bytes"),
         )
         counts = staged.unionByName(rejected, True).unionByName(invalid, True).fillna(0)
-        totals = counts.groupBy(BRANCH).agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+        by_branch = counts.groupBy(branch_of(BRANCH).alias(BRANCH))
+        totals = by_branch.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
         return {row[BRANCH]: row for row in totals.collect()}
 
     @staticmethod
@@ -244,12 +272,13 @@ class AuditedTable:
     def _write_parts(self, rows: DataFrame, part: Column) -> dict[str, dict[str, str]]:
         """Write rows in one pass, split by branch and part, and return each branch's new folders."""
         folders: dict[str, dict[str, str]] = {}
-        for (part_name, name), folder in self._manifest.write_folders(rows, [part, F.col(BRANCH)]).items():
+        for (part_name, name), folder in self._manifest.write_folders(rows, [part, branch_of(BRANCH)]).items():
             folders.setdefault(name, {})[part_name] = folder
         return folders
 
     def _read(self, parts: Iterable[tuple[Branch, Part]], *notes: str) -> DataFrame:
-        extra = T.StructType.fromDDL(", ".join([f"{BRANCH} string", *notes]))
+        declared = T.StructType.fromDDL(", ".join([f"{BRANCH} string", *notes]))
+        extra = [field for field in declared if field.name not in self.schema.names]
         folders = [branch.folders[part] for branch, part in parts if part in branch.folders]
         return self._manifest.read_folders(folders, T.StructType([*self.schema, *extra]))
 

@@ -6,12 +6,17 @@ from dataclasses import dataclass, field
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The column that says on which branch a row arrived.
 BRANCH = "_branch"
 BATCH_BRANCH_PREFIX = "batch-"
+# After this sign, that column may name a section of the branch, such as a file. Sections are audited apart.
+SECTION_MARK = "/"
+# A branch with one of these in its name holds late files, or repaired rows, of the branch named before it.
+LATE_MARK = ".late-"
+REPLAY_MARK = ".replay-"
 
 
 class State(StrEnum):
@@ -27,6 +32,7 @@ class Part(StrEnum):
     """The sets of rows that are kept for a branch."""
 
     STAGED = "staged"
+    SKIPPED = "skipped"
     REJECTED = "rejected"
     VALID = "valid"
     QUARANTINE = "quarantine"
@@ -65,6 +71,15 @@ class Branch:
         """The rows that the branch has in main right now."""
         return self.valid_rows if self.state == State.PUBLISHED else 0
 
+    def is_delivery_of(self, batch: str) -> bool:
+        """Whether the branch holds rows as they were delivered, on time or late, for the batch of that name."""
+        return not self.retries and self.name.partition(LATE_MARK)[0] == batch
+
+    def follows(self, other: Branch) -> bool:
+        """Whether the branch's rows came late for a batch to which ``other`` had been delivered before."""
+        batch, is_late, _ = self.name.partition(LATE_MARK)
+        return bool(is_late) and other.is_delivery_of(batch) and other.name < self.name.partition(REPLAY_MARK)[0]
+
     def outcome(self) -> dict[str, str | int | bool]:
         """What became of the branch, under the names that reports use."""
         return {
@@ -87,6 +102,11 @@ def on_batch_branches(rows: DataFrame) -> DataFrame:
     return rows.withColumn(BRANCH, F.concat(F.lit(BATCH_BRANCH_PREFIX), F.col("batch_date").cast("string")))
 
 
+def branch_of(column: str) -> Column:
+    """The branch that a column like ``_branch`` names, without its section."""
+    return F.substring_index(column, SECTION_MARK, 1)
+
+
 def branch_names(rows: DataFrame) -> list[str]:
     """The branches that rows are assigned to, in order. Collects one name per batch."""
-    return sorted(row[BRANCH] for row in rows.select(BRANCH).distinct().collect())
+    return sorted(name for (name,) in rows.select(branch_of(BRANCH)).distinct().collect())

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialtrace.operators.joins import broadcast_if_small, measured_lookup
-from vialtrace.warehouse.branches import BRANCH
+from vialtrace.warehouse.branches import BRANCH, branch_of
 from vialtrace.warehouse.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def _recency() -> Column:
     return F.struct("batch_date", BRANCH)
@@ -59,10 +62,12 @@ class CurrentTable(Table):
                 It is then evaluated only once.
         """
         new = sorted(set(branches) - self.merged)
+        if repeated := sorted(self.merged.intersection(branches)):
+            log.warning("%s: the rows offered for %s are ignored, as these were merged before", self.path, repeated)
         if self.exists and not new:
             return
-        if len(new) < len(branches):
-            published = published.filter(F.col(BRANCH).isin(new))
+        if repeated:
+            published = published.filter(branch_of(BRANCH).isin(new))
         rivals = self._as_versions(published)
         touched = self._partitions_holding(published if offered is None else offered)
         if touched:

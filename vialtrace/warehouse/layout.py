@@ -10,6 +10,7 @@ from vialtrace.feeds import Feed
 from vialtrace.runtime import scratch_folder
 from vialtrace.warehouse.audited import AuditedTable
 from vialtrace.warehouse.current import CurrentTable
+from vialtrace.warehouse.ledger import FileLedger
 from vialtrace.warehouse.table import Table
 
 
@@ -30,6 +31,10 @@ class Warehouse:
         table = AuditedTable(self.spark, f"{self.root}/bronze/{feed.name}", feed.suite)
         return table.create_if_missing(feed.schema)
 
+    def ledger(self, feed: Feed) -> FileLedger:
+        """The files that have been loaded into a feed's bronze table."""
+        return FileLedger(self.spark, f"{self.root}/bronze/{feed.name}_files")
+
     def silver(self, feed: Feed) -> CurrentTable:
         """The current version of each of a feed's published records."""
         return CurrentTable(self.spark, f"{self.root}/silver/{feed.name}", feed.id_column)
