@@ -82,6 +82,12 @@ def test_without_examples_of_both_classes_every_text_gets_their_share(spark):
     assert values(ToxicityModel.fit(docs, labels(spark, [(0, 1)])).score(docs), "score") == [1.0, 1.0]
 
 
+def test_examples_that_no_feature_tells_apart_still_give_a_model(spark):
+    docs = documents(spark, list("abcdefgh"))
+    model = ToxicityModel.fit(docs, labels(spark, [(number, number % 2) for number in range(8)]), trees=1)
+    assert all(0 <= score <= 1 for score in values(model.score(docs), "score"))
+
+
 def test_the_sample_is_bounded_and_takes_only_sound_labels(spark):
     docs = documents(spark, ["a", "b", "c", "d", "d", "e", "f", "g"], [0, 1, 2, 3, 4, 5, 6, None])
     known = labels(spark, [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 0), (4, 0), (5, 7), (None, 1), (99, 1)])

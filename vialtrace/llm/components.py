@@ -5,11 +5,13 @@ included. Stars from different tasks that share a node belong together. So each
 links the roots of each node, and gives stars over the roots alone, until no links are left.
 
 A node has one row at most from each chunk of work, however large its component, so no key is ever hot. Roots are
-chosen by a hash of the node, which shortens even a chain of consecutive ids by a constant factor per step.
+chosen by a hash that changes with every step, which shortens even a chain by about a third each time.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +29,8 @@ MAPPING_BYTES_PER_ROW = 16 + HASH_TABLE_BYTES_PER_ROW
 class Forest:
     """Union-find over an array of nodes, linked by their positions. A node may stand at several positions."""
 
-    def __init__(self, nodes: np.ndarray) -> None:
-        _, first, self._slots = np.unique(_scrambled(nodes), return_index=True, return_inverse=True)
+    def __init__(self, nodes: np.ndarray, seed: int = 0) -> None:
+        _, first, self._slots = np.unique(_scrambled(nodes, seed), return_index=True, return_inverse=True)
         self._nodes = nodes[first]
         self._parent = np.arange(len(first))
 
@@ -59,10 +61,9 @@ def with_component_id(members: DataFrame, stars: DataFrame) -> DataFrame:
         stars: Rows ``(node, root)``, with a row ``(root, root)`` for every root.
     """
     roots, count = _final_roots(stars)
-    size = count * MAPPING_BYTES_PER_ROW
-    rooted = measured_lookup(members, roots, ["node"], "left", size)
+    rooted = measured_lookup(members, roots, ["node"], "left", count * MAPPING_BYTES_PER_ROW)
     names = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = measured_lookup(rooted.withColumn("root", F.coalesce("root", "node")), names, ["root"], "left", size)
+    named = measured_lookup(rooted.withColumn("root", F.coalesce("root", "node")), names, ["root"], "left")
     return named.select(*members.columns, F.coalesce("component_id", "first_id").alias("component_id"))
 
 
@@ -72,7 +73,7 @@ def _final_roots(stars: DataFrame) -> tuple[DataFrame, int]:
     unsettled = True
     while unsettled:
         by_node = stars.select("node", "root").repartition("node").sortWithinPartitions("node")
-        step = materialize(map_batches(by_node, _contract, f"{STARS}, settled boolean"))
+        step = materialize(map_batches(by_node, partial(_contract, seed=len(steps) + 1), f"{STARS}, settled boolean"))
         settled, unsettled = step.selectExpr("count_if(settled)", "count_if(NOT settled)").first()
         steps.append((step.filter("settled").drop("settled"), settled))
         stars = step.filter("NOT settled")
@@ -85,11 +86,11 @@ def _final_roots(stars: DataFrame) -> tuple[DataFrame, int]:
     return materialize(roots) if steps else roots, count
 
 
-def _contract(batches: Batches) -> Batches:
+def _contract(batches: Batches, seed: int) -> Batches:
     for chunk in whole_groups(batches, "node", CHUNK_ROWS):
         nodes = chunk["node"].to_numpy()
         repeats = np.flatnonzero(nodes[1:] == nodes[:-1])
-        forest = Forest(chunk["root"].to_numpy())
+        forest = Forest(chunk["root"].to_numpy(), seed)
         forest.link(repeats, repeats + 1)
         yield _rows(np.delete(nodes, repeats), np.delete(forest.roots(), repeats), settled=True)
         yield _rows(*forest.stars(), settled=False)
@@ -99,9 +100,9 @@ def _rows(nodes: np.ndarray, roots: np.ndarray, settled: bool) -> pa.RecordBatch
     return pa.record_batch({"node": nodes, "root": roots, "settled": np.full(len(nodes), settled)})
 
 
-def _scrambled(nodes: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of 64-bit integers: the output function of SplitMix64."""
-    mixed = nodes.astype(np.uint64)
+def _scrambled(nodes: np.ndarray, seed: int) -> np.ndarray:
+    """A one-to-one mix of 64-bit integers, by SplitMix64."""
+    mixed = nodes.astype(np.uint64) + seed * 0x9E3779B97F4A7C15 % 2**64
     mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
     mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
     return mixed ^ (mixed >> 31)

@@ -28,6 +28,8 @@ from vialtrace.runtime import materialize, small_frame
 
 BITS = 64
 ALL_BITS = (1 << BITS) - 1
+# The number of tables doubles with each bit of the radius: 31 at 4, and 255 at 7.
+MAX_RADIUS = 7
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 65_535
 CROWDED_BUCKET = 256
@@ -46,6 +48,8 @@ def near_duplicates(
     Repeated rows each come back, and a null id never names a component unless it has no other. Other columns are
     ignored, and an empty table gives an empty result.
     """
+    if shingle_words < 1 or not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"shingle_words must be positive, and radius between 0 and {MAX_RADIUS}")
     fingerprints = array_function(docs.sparkSession, partial(_fingerprints, shingle_words=shingle_words), "long")
     rows = materialize(docs.select(F.col(id_column).alias("id"), fingerprints(whole_text(text_column)).alias("node")))
     distinct = materialize(rows.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
