@@ -3,16 +3,20 @@
 Each stage takes a session, the documents that the stage before kept, and the corpus folder, from whose labelled
 documents the two classifiers learn. All but the last return the columns that they were given, whatever their
 names. An empty table passes through every stage, and texts of any length are processed whole.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrace.llm import pii, recipe, simhash
 from vialtrace.llm.corpus import Corpus
-from vialtrace.runtime import materialize
+from vialtrace.runtime import build_session, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +35,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and keep every row. ``n_chars`` follows where a date gets longer or shorter."""
-    surplus = docs.withColumn("n_chars", F.col("n_chars") - F.zeroifnull(F.length("text")))
-    rewritten = pii.pseudonymize(surplus, recipe.pseudonym_key(spark), spans_column=None)
-    return rewritten.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text")))
+    """Replace personal data, and keep every row. Other texts, null and empty ones too, stay exactly as they are."""
+
+    def count_text(rows: DataFrame, sign: int) -> DataFrame:
+        """``n_chars`` must follow where a date gets longer or shorter."""
+        length = F.zeroifnull(F.length("text"))
+        return rows.withColumn("n_chars", F.col("n_chars") + sign * length) if "n_chars" in rows.columns else rows
+
+    return count_text(pii.pseudonymize(count_text(docs, -1), recipe.pseudonym_key(spark), spans_column=None), +1)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, and return each piece with its ids and its place in a sequence."""
+    """Return each piece with its ids and its place in a sequence. Every row is packed, a null text as empty."""
     return recipe.training_pieces(docs)
 
 
@@ -57,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.corpus).write.parquet(options.output)
