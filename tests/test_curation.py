@@ -81,6 +81,10 @@ def test_an_alert_is_raised_once_and_outlives_its_cause(warehouse):
     assert alerts_after(DOSES[:1]) == [("critical", JAN, True)]
     assert alerts_after(DOSES) == [("critical", JAN, False), ("medium", FEB, True)]
     assert alerts_after([DOSES[0] | {"batch_date": APR}]) == [("critical", JAN, True), ("medium", FEB, False)]
+    judged = warehouse.gold(f"{DOSING_DEVIATION.name}_versions")
+    assert judged.partitions_changed_since(judged.at_version(judged.version - 1)) == [f"batch-{APR}"]
+    withdraw_batch(warehouse, DOSING_EVENTS, APR)
+    assert alerts_after([]) == [("critical", JAN, False), ("medium", FEB, True)]
 
 
 def test_a_refresh_equals_a_full_build_and_can_be_repeated(spark, warehouse):

@@ -12,6 +12,7 @@ from vialtrace.operators.detectors import judge_sites
 from vialtrace.plans.curation.transform import all_verdicts
 from vialtrace.runtime import checkpoint
 from vialtrace.settings import Settings
+from vialtrace.warehouse.branches import BRANCH, State, branch_of
 from vialtrace.warehouse.layout import Warehouse
 from vialtrace.warehouse.table import Table
 
@@ -55,8 +56,17 @@ def raise_alerts(outbox: Table, judged_versions: Mapping[Detector, DataFrame]) -
 
 def raise_warehouse_alerts(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """:func:`raise_alerts` for everything that a warehouse has published."""
-    judged = {
-        each: judge_on_arrival(each, each.feed.enrich(warehouse.bronze(each.feed).main()), settings)
-        for each in DETECTORS
-    }
+    judged = {each: _judged_versions(warehouse, each, settings) for each in DETECTORS}
     return raise_alerts(warehouse.gold(OUTBOX), judged)
+
+
+def _judged_versions(warehouse: Warehouse, detector: Detector, settings: Settings) -> DataFrame:
+    """The verdicts on all published versions. They are stored by branch, so that only new branches are judged."""
+    bronze, table = warehouse.bronze(detector.feed), warehouse.gold(f"{detector.name}_versions", partition_by=BRANCH)
+    setting = None if detector is ENROLLMENT_RISK else str(getattr(settings, detector.setting))
+    published = bronze.names_in(State.PUBLISHED)
+    still_good = set(published).intersection(table.partitions if table.marks.get("setting") == setting else ())
+    records = detector.feed.enrich(bronze.passed(name for name in published if name not in still_good))
+    verdicts = judge_on_arrival(detector, records, settings).drop("temperature_log")
+    table.replace(set(table.partitions) - still_good, verdicts.withColumn(BRANCH, branch_of(BRANCH)), setting=setting)
+    return table.read()
