@@ -288,6 +288,9 @@ def test_unusual_scores_rank_every_quiet_log_and_rediscover_stuck_loggers(study,
     assert (ordered.groupby(["min_c", "max_c"], dropna=False).cumcount() + 1 == ordered.peer_rank).all()
     if has_patterns:
         assert auc(scores.unusual_score, scores.shipment_id.isin(stated("stuck_sensors", study).shipment_id)) > 0.9
+        findings = run_sql(study.data_dir, "SELECT * FROM logger_labels").to_pandas()
+        cases = scores.merge(shipments[["shipment_id", "batch_date"]]).merge(findings)
+        assert auc(cases.unusual_score, cases.failure != "none") > 0.7
 
 
 def test_odd_curves_within_range_rank_first(spark):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialtrace.functions.arrays import adjacent, array_sum, let
+from vialtrace.functions.instants import minutes_between
 from vialtrace.functions.readings import ordered_readings, usable_readings
 from vialtrace.operators.joins import lookup
 from vialtrace.operators.series import with_position
@@ -26,7 +27,7 @@ CLUSTER_SEEDS = (1, 2, 3)
 CLUSTER_TOLERANCE = 1e-3
 UNLIMITED_PASSES = 2**31 - 1
 
-TRAITS = ["length", "level", "swing", "drift", "roughness", "largest_step", "repetition"]
+TRAITS = ["length", "silence", "level", "swing", "drift", "roughness", "largest_step", "repetition"]
 QUARTILE_ACCURACY = 1_000
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -94,11 +95,12 @@ def with_shape(shipments: DataFrame) -> DataFrame:
         """Sizes vary by factors. On a linear scale, one lone spike would outweigh every other oddity."""
         return F.ln(degrees / width + MIN_TRAIT_SCALE)
 
-    def shape(temperatures: Column, steps: Column) -> Column:
+    def shape(temperatures: Column, steps: Column, pauses: Column) -> Column:
         quarter = F.greatest(F.shiftright(F.array_size(temperatures), 2), F.lit(1))
         first, last = F.slice(temperatures, 1, quarter), F.slice(temperatures, -quarter, quarter)
         traits = {
             "length": F.log1p(F.zeroifnull(F.array_size(temperatures))),
+            "silence": F.try_divide(F.array_max(pauses), array_sum(pauses)),
             "level": (_mean(temperatures) - min_c) / width,
             "swing": magnitude(F.array_max(temperatures) - F.array_min(temperatures)),
             "drift": (_mean(last) - _mean(first)) / width,
@@ -108,11 +110,13 @@ def with_shape(shipments: DataFrame) -> DataFrame:
         }
         return F.array(*[traits[name] for name in TRAITS])
 
-    def measured(temperatures: Column) -> Column:
-        steps = adjacent(temperatures, lambda earlier, later: F.abs(later - earlier))
-        return let(steps, lambda bound: shape(temperatures, bound))
+    def measured(readings: Column) -> Column:
+        steps = adjacent(readings["temp_c"], lambda earlier, later: F.abs(later - earlier))
+        pauses = adjacent(readings["timestamp"], minutes_between)
+        series = F.struct(readings["temp_c"].alias("temperatures"), steps.alias("steps"), pauses.alias("pauses"))
+        return let(series, lambda bound: shape(bound["temperatures"], bound["steps"], bound["pauses"]))
 
-    return shipments.withColumn("shape", let(ordered_readings(F.col("temperature_log"))["temp_c"], measured))
+    return shipments.withColumn("shape", let(ordered_readings(F.col("temperature_log")), measured))
 
 
 def rank_unusual_logs(verdicts: DataFrame) -> DataFrame:
