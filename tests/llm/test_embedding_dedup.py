@@ -30,7 +30,7 @@ def turned(vectors: np.ndarray, cosine, rng) -> np.ndarray:
 
 def test_cells_are_visited_nearest_first_and_pairs_at_the_threshold_are_found():
     rng = np.random.default_rng(1)
-    index = MultiIndex.fit(unit_rows(rng.normal(size=(4_000, 64))), 100_000, 0.95, target_recall=0.97)
+    index = MultiIndex.fit(unit_rows(rng.normal(size=(4_000, 64))), 1_600_000, 0.95, target_recall=0.97)
     vectors = unit_rows(rng.normal(size=(2_000, 64)))
     visits, cells = index.traverse(vectors)
     routes = np.split(cells, np.cumsum(visits)[:-1])
@@ -54,7 +54,7 @@ def test_a_mass_of_near_copies_becomes_a_ball_whose_members_all_link():
 
 
 def test_links_are_never_false_and_nearly_all_found_despite_hot_groups(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 60)
+    monkeypatch.setattr(embedding_dedup, "TILE_COMPONENTS", 60 * 32)
     rng = np.random.default_rng(3)
     base = unit_rows(rng.normal(size=(400, 32)))
     partners = turned(base, rng.choice([0.949, 0.951, 0.98], (400, 1)), rng)

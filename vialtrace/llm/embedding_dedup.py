@@ -20,11 +20,13 @@ from vialtrace.llm.multi_index import BLOCK_ROWS, NO_BALL, MultiIndex
 from vialtrace.llm.sampling import bounded_sample
 from vialtrace.llm.tasks import array_function, offsets_of
 from vialtrace.llm.vectors import is_finite, matrix, unit_rows
-from vialtrace.operators.joins import lookup, measured_lookup
+from vialtrace.operators.joins import measured_lookup
 from vialtrace.runtime import materialize, small_frame
 
 LINKS = f"{STARS}, links long"
-TILE_ROWS = 1024
+# The most vector components on either side of one tile, and the most cosines that a task holds at once.
+TILE_COMPONENTS = 1 << 21
+COSINES_AT_ONCE = 1 << 20
 
 
 def near_duplicates(
@@ -58,11 +60,13 @@ def near_duplicates(
     found = _links(distinct, threshold, target_recall, sample_size)
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = with_component_id(distinct, found).join(totals, "node", "left")
-    n_links = F.zeroifnull(F.zeroifnull("links") + F.col("copies") - 1)
+    # Rows find their vector's outcome by a 128-bit hash, so that vectors aren't shuffled again.
+    digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low")).alias("digest")
+    outcomes = named.select(digest, (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "component_id")
     component = F.coalesce("component_id", "id")
-    return lookup(rows, named, ["vector"], "left").select(
+    return measured_lookup(rows.select("id", digest), outcomes.filter("n_links > 0"), ["digest"], "left").select(
         F.col("id").alias(id_column),
-        n_links.alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         (F.col("id") == component).eqNullSafe(True).alias("kept"),
     )
@@ -133,7 +137,7 @@ def _links(distinct: DataFrame, threshold: float, target_recall: float, sample_s
 
     place = array_function(spark, locate, "cells array<long>, ball long")("vector")
     located = materialize(distinct.withColumn("place", place).select("node", "copies", "vector", "place.*"))
-    tiles = _tiled(_entries(located)).groupBy("cell", "residents", "visitors")
+    tiles = _tiled(_entries(located), TILE_COMPONENTS / dimensions).groupBy("cell", "residents", "visitors")
     return materialize(tiles.applyInArrow(compare, LINKS).union(_ball_links(located)))
 
 
@@ -151,13 +155,13 @@ def _entries(located: DataFrame) -> DataFrame:
     )
 
 
-def _tiled(entries: DataFrame) -> DataFrame:
+def _tiled(entries: DataFrame, slice_rows: float) -> DataFrame:
     """Cut each cell's residents and visitors into slices, and send each slice to every slice of the other side.
 
     The members of a ball get slices of their own, and those never meet each other.
     """
     party = ["cell", "resident", "ball"]
-    sizes = materialize(entries.groupBy(*party).agg(F.ceil(F.count("*") / TILE_ROWS).alias("slices")))
+    sizes = materialize(entries.groupBy(*party).agg(F.ceil(F.count("*") / slice_rows).alias("slices")))
     others = sizes.selectExpr(
         "cell", "NOT resident AS resident", "ball AS other", "explode(sequence(0, slices - 1)) AS slice"
     )
@@ -175,14 +179,14 @@ def _compare(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
     nodes, copies, resident, at_home = (tile[name].to_numpy() for name in ("node", "copies", "resident", "at_home"))
     directions = _directions(tile["vector"], dimensions)
     visitors, residents = np.flatnonzero(~resident), np.flatnonzero(resident)
-    visitor, host = np.nonzero(directions[visitors] @ directions[residents].T >= threshold)
-    visitor, host = visitors[visitor], residents[host]
-    once = ~at_home[visitor] | (nodes[visitor] < nodes[host])
-    visitor, host = visitor[once], host[once]
-
-    links = np.bincount(visitor, copies[host], len(nodes)) + np.bincount(host, copies[visitor], len(nodes))
-    forest = Forest(nodes)
-    forest.link(visitor, host)
+    hosts, links, forest = directions[residents].T, np.zeros(len(nodes)), Forest(nodes)
+    for block in np.array_split(visitors, len(visitors) * len(residents) // COSINES_AT_ONCE + 1):
+        visitor, host = np.nonzero(directions[block] @ hosts >= threshold)
+        visitor, host = block[visitor], residents[host]
+        once = ~at_home[visitor] | (nodes[visitor] < nodes[host])
+        visitor, host = visitor[once], host[once]
+        links += np.bincount(visitor, copies[host], len(nodes)) + np.bincount(host, copies[visitor], len(nodes))
+        forest.link(visitor, host)
     return pa.table({"node": nodes, "root": forest.roots(), "links": links.astype(np.int64)}).filter(links > 0)
 
 

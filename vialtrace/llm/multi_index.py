@@ -13,7 +13,9 @@ import numpy as np
 
 from vialtrace.llm.vectors import unit_rows
 
-VECTORS_PER_CELL = 64
+# Sending a vector to one more cell costs about as much as a thousand comparisons, so finer cells wouldn't pay.
+VECTORS_PER_CELL = 1024
+MIN_CODEWORDS = 8
 SAMPLES_PER_CODEWORD = 8
 # Rough codebooks cost time but no recall, because the margin is measured on the codebooks as they turn out.
 LLOYD_PASSES = 8
@@ -46,7 +48,8 @@ class MultiIndex:
         random = np.random.default_rng(0)
         ball_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
         pivots, sample = _take_out_balls(sample, threshold, ball_cosine)
-        size = min(math.ceil(math.sqrt(population / VECTORS_PER_CELL)), math.ceil(len(sample) / SAMPLES_PER_CODEWORD))
+        wanted = max(math.sqrt(population / VECTORS_PER_CELL), MIN_CODEWORDS)
+        size = math.ceil(min(wanted, len(sample) / SAMPLES_PER_CODEWORD))
         codebooks = tuple(_k_means(half, size, random) for half in _halves(sample))
         detours = _detours(*_pairs_at(threshold, sample, random), codebooks)
         return cls(codebooks, float(np.quantile(detours, target_recall, method="higher")), pivots, ball_cosine)
