@@ -64,6 +64,13 @@ def test_crowded_buckets_and_chains_of_edits_lose_no_link(spark, as_if_large, mo
     assert [(doc_id, bits % 2**64, group) for doc_id, bits, group in found] == plain_groups(texts, ids)
 
 
+def test_repeated_rows_null_ids_and_no_rows(spark):
+    docs = documents(spark, ["a", "a", "A", "b", "c", "c"], [7, 7, None, None, 3, 3])
+    found = values(simhash.near_duplicates(docs, radius=0), "doc_id", "component_id")
+    assert found == [(3, 3), (3, 3), (7, 7), (7, 7), (None, 7), (None, None)]
+    assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(5)
     first, second, third, fourth = (prose(rng, 900) for _ in range(4))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialtrace.llm.tasks import array_function, binary_array, flat_bytes, offsets_of, text_slices, whole_text
+from vialtrace.llm.tasks import array_function, binary_array, flat_bytes, offsets_of, sliced, whole_text
 from vialtrace.llm.vocabulary import NO_MERGE, Vocabulary
 from vialtrace.llm.word_bounds import word_starts
 
@@ -51,7 +51,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids", out
     tokens = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def work(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in arrays:
+        for ids in sliced(arrays):
             yield _decode(ids if pa.types.is_list(ids.type) else _unpack(ids), tokens.value)
 
     return rows.withColumn(output, array_function(rows.sparkSession, work, "string")(F.col(ids_column)))
@@ -76,7 +76,7 @@ def _encoded(
 
     def work(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
-        return (present(encoder.encode(texts)) for texts in text_slices(arrays))
+        return (present(encoder.encode(texts)) for texts in sliced(arrays))
 
     return array_function(docs.sparkSession, work, returns)(whole_text(text_column))
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialtrace.llm.tasks import Batches, map_batches, offsets_of, slice_bounds, text_slices
+from vialtrace.llm.tasks import Batches, map_batches, offsets_of, slice_bounds, sliced
 from vialtrace.llm.vectors import unit_rows
 from vialtrace.llm.words import Words, distinct_pairs
 
@@ -82,7 +82,7 @@ def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _document_frequencies(batches: Batches) -> Batches:
-    for texts in text_slices(batch["text"] for batch in batches):
+    for texts in sliced(batch["text"] for batch in batches):
         terms, owners, codes = _occurrences(texts)
         counts = np.bincount(distinct_pairs(owners, codes)[1], minlength=len(terms))
         yield pa.record_batch([terms, counts], ["term", "texts"]).filter(counts > 0)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vialtrace.llm.feistel import Permutation
 from vialtrace.llm.pii_formats import FORMATS, Format
-from vialtrace.llm.tasks import array_function, text_slices, whole_text
+from vialtrace.llm.tasks import array_function, sliced, whole_text
 
 KINDS = frozenset(each.kind for each in FORMATS)
 # Every format needs one of these on its line, so other lines are passed over.
@@ -56,7 +56,7 @@ def pseudonymize(
     permutation, formats = Permutation(key, reverse), [each for each in FORMATS if each.kind in kinds]
 
     def work(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(arrays):
+        for texts in sliced(arrays):
             changes: list[tuple[str | None, list[Span]]] = [(None, [])] * len(texts)
             for row in np.flatnonzero(pc.match_substring_regex(texts, CUE)):
                 text, spans = rewrite(texts[row].as_py(), permutation, formats)

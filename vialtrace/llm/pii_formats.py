@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 from vialtrace.llm.feistel import Permutation
 
+# A longer value is permuted block by block, which keeps the time linear.
+SIGNS_PER_BLOCK = 512
 HEX_LETTERS = "abcdef"
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
@@ -21,6 +23,8 @@ MONTHS = (
 
 # A number must not be part of a longer word or number.
 OPEN, CLOSE = r"(?<!\w)(?<!\d[-./])", r"(?!\w|[-./]\d)"
+# What stands between a setting's name and its value. Prose has colons too, so a value after one needs a digit.
+ASSIGNED = r"""["']? ?(?:=|:(?= ?\S{0,64}\d)) ?["']?"""
 YEAR, DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)"
 MONTH, MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join([*MONTHS, *(name[:3] for name in MONTHS)])})"
 
@@ -35,11 +39,14 @@ class Format(NamedTuple):
 
 def _respelled(text: str, permutation: Permutation, tweak: str, letters: str = "") -> str:
     """Permute the digits, and any ``letters``, as one value. Separators and the case of letters stay."""
+    signs = list(text)
     places = [at for at, sign in enumerate(text) if sign.isascii() and sign.lower() in digits + letters]
-    values = [text[at].lower() for at in places]
-    signs, choices = list(text), [digits if value in digits else letters for value in values]
-    for at, sign in zip(places, permutation.fields(values, choices, tweak)):
-        signs[at] = sign.upper() if text[at].isupper() else sign
+    for start in range(0, len(places), SIGNS_PER_BLOCK):
+        block = places[start : start + SIGNS_PER_BLOCK]
+        values = [text[at].lower() for at in block]
+        choices = [digits if value in digits else letters for value in values]
+        for at, sign in zip(block, permutation.fields(values, choices, f"{tweak} {start}")):
+            signs[at] = sign.upper() if text[at].isupper() else sign
     return "".join(signs)
 
 
@@ -152,20 +159,15 @@ def _format(kind: str, rewrite: Callable, value: str, before: str = OPEN, after:
     return Format(kind, re.compile(f"{before}(?P<value>{value}){after}", re.ASCII), rewrite)
 
 
-# In order of precedence. Every repetition is bounded, so that searching takes linear time on any text.
+# In order of precedence. A repetition is bounded unless it ends its pattern, so searching takes linear time.
 FORMATS = (
     _format(
         "email", _email, r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", r"(?<!(?u:\w))(?=(?u:\w))", ""
     ),
     _format("secret", _secret, r"[0-9A-Z]{16}", r"\bA[KS]IA", r"\b"),
-    _format("secret", _secret, r"[\w-]{20,512}", r"\b(?:gh[opsu]_|sk-|xox[abp]-)", ""),
-    _format(
-        "secret",
-        _secret,
-        r"""[^\s"'\0]{8,512}""",
-        r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:=|:(?= ?\S{0,64}\d)) ?["']?""",
-        "",
-    ),
+    _format("secret", _secret, r"[\w-]{20,}", r"\b(?:gh[opsu]_|sk-|xox[abp]-)", ""),
+    _format("secret", _secret, r"""[^\s"'\0]{8,}""", rf"(?i:password|passwd|secret){ASSIGNED}", ""),
+    _format("secret", _secret, r"[\w+/-]{16}[\w.+/=-]*", rf"(?i:token|api[_-]?key){ASSIGNED}", ""),
     _format("iban", _iban, r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
     _format("card", _card, r"\d{16}|[2-6]\d{12,18}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
     _format("ip", _ipv4, r"\d{1,3}(?:\.\d{1,3}){3}", r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"),

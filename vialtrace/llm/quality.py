@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vialtrace.llm.latent_space import LatentSpace
 from vialtrace.llm.sampling import labelled_sample
-from vialtrace.llm.tasks import array_function, text_slices, whole_text
+from vialtrace.llm.tasks import array_function, sliced, whole_text
 from vialtrace.llm.vectors import as_lists, matrix
 
 BLOCK_ROWS = 128
@@ -51,7 +51,7 @@ class QualityModel:
         space = LatentSpace.fit(examples, max_terms, dimensions)
 
         def work(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (as_lists(space.embed(texts)) for texts in text_slices(arrays))
+            return (as_lists(space.embed(texts)) for texts in sliced(arrays))
 
         vector = array_function(docs.sparkSession, work, "array<double>")("text").alias("vector")
         table = examples.select(F.xxhash64("text", "label").alias("key"), vector, "label").toArrow().sort_by("key")
@@ -69,7 +69,7 @@ class QualityModel:
 
         def work(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = shared.value
-            return (pa.array(model.vote(model.space.embed(texts))) for texts in text_slices(arrays))
+            return (pa.array(model.vote(model.space.embed(texts))) for texts in sliced(arrays))
 
         return docs.withColumn(output, array_function(docs.sparkSession, work, "double")(whole_text(text_column)))
 

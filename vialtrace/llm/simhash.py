@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from vialtrace.llm.components import STARS, Forest, with_component_id
-from vialtrace.llm.tasks import Batches, array_function, map_batches, text_slices, whole_groups, whole_text
+from vialtrace.llm.tasks import Batches, array_function, map_batches, sliced, whole_groups, whole_text
 from vialtrace.operators.joins import measured_lookup
 from vialtrace.runtime import materialize, small_frame
 
@@ -149,7 +149,7 @@ def _link_buckets(batches: Batches, radius: int) -> Batches:
 
 
 def _fingerprints(arrays: Iterator[pa.Array], shingle_words: int) -> Iterator[pa.Array]:
-    for texts in text_slices(arrays):
+    for texts in sliced(arrays):
         encoded = texts.cast(pa.large_binary()).to_pylist()
         yield pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())
 

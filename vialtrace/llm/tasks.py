@@ -65,20 +65,20 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def slice_bounds(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of at most ``SLICE_ROWS`` texts and ``SLICE_BYTES``. A longer text stands alone."""
-    before = offsets_of(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
+def slice_bounds(values: pa.Array) -> Iterator[slice]:
+    """Cut texts or lists into runs of at most ``SLICE_ROWS``, and ``SLICE_BYTES`` long. A longer one stands alone."""
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    before, start = offsets_of(lengths.fill_null(0).to_numpy()), 0
+    while start < len(values):
         fitting = int(np.searchsorted(before, before[start] + SLICE_BYTES, "right")) - 1
         end = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, end)
         start = end
 
 
-def text_slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The texts of a task in the runs of :func:`slice_bounds`."""
-    return (texts[bounds] for texts in arrays for bounds in slice_bounds(texts))
+def sliced(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The values of a task in the runs of :func:`slice_bounds`."""
+    return (values[bounds] for values in arrays for bounds in slice_bounds(values))
 
 
 def whole_groups(batches: Batches, key: str, min_rows: int) -> Iterator[pa.Table]:
