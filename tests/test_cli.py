@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.records import FEB, JAN, dose, frame, log_of, message, shipment, site, values
+from tests.records import FEB, JAN, dose, frame, log_of, message, notice, shipment, site, values
 from vialtrace.catalog import all_queries
 from vialtrace.cli import main
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES
 from vialtrace.plans.loading.exports import export_feeds
-from vialtrace.trackers import TRACKER_SCHEMA
+from vialtrace.trackers import NOTICE_SCHEMA, TRACKER_SCHEMA
 
 
 @pytest.fixture
@@ -44,6 +44,8 @@ def test_load_repair_withdraw_and_alert(spark, command, landing, warehouse, tmp_
     stored = f"--warehouse {warehouse.root}"
     assert values(command(f"run --landing {landing} {stored}"), "record_id") == ["EVT-1"]
     assert values(command(f"ingest --landing {landing} {stored}"), "quarantined_count") == [0, 0, 0, 1]
+    assert values(command(f"files {stored}"), "line_count", "skipped_lines") == [(2, 1)] * 4
+    assert command(f"unread --landing {landing} {stored} --feed sites").isEmpty()
     assert values(command(f"replay {stored} --feed shipments"), "released") == [True]
     assert values(command(f"withdraw {stored} --feed dosing_events --batch {FEB}"), "outcome") == ["reverted"]
     verdicts = command(f"transform {stored} --breach-minutes 20 --as-of 2025-06-30")
@@ -64,6 +66,13 @@ def test_a_backlog_of_messages_is_worked_off_file_by_file(spark, command, wareho
     assert warehouse.gold("tracker_sessions").version == 3
 
 
+def test_the_transit_board(spark, command, warehouse, tmp_path):
+    frame(spark, NOTICE_SCHEMA, [notice(1, 0)]).write.parquet(str(tmp_path / "dispatch_notices"))
+    frame(spark, TRACKER_SCHEMA, [message(1, 0, 9.0)]).write.parquet(str(tmp_path / "tracker_readings"))
+    board = command(f"stream transit_board --inbox {tmp_path} --warehouse {warehouse.root}")
+    assert values(board, "state") == ["out_of_range"]
+
+
 def test_watch(command, landing, warehouse):
     outcomes = command(f"watch --landing {landing} --warehouse {warehouse.root} --feed dosing_events")
     assert values(outcomes, "fast_forwarded") == [True, True]

@@ -15,7 +15,7 @@ from vialtrace.feeds import DOSING_EVENTS, FEEDS, SHIPMENTS, SITES, Feed
 from vialtrace.plans.curation.alerts import raise_warehouse_alerts
 from vialtrace.plans.curation.rollback import withdraw_batch
 from vialtrace.plans.curation.transform import ingest_and_transform, transform
-from vialtrace.plans.loading.ingest import ingest, unread_files
+from vialtrace.plans.loading.ingest import ingest, loaded_files, unread_files
 from vialtrace.plans.loading.replay import replay_quarantine, respell_carriers
 from vialtrace.runtime import build_session, empty_frame
 from vialtrace.settings import DEFAULT_BREACH_MINUTES, DEFAULT_WINDOW_DAYS, Settings
@@ -56,6 +56,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest(spark, options.landing, options.warehouse, options.late_files)
 
 
+def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the files that have been ingested, with what became of their lines."""
+    return loaded_files(Warehouse(spark, options.warehouse))
+
+
 def _unread(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List a feed's files that have landed but have not been loaded."""
     warehouse, landing = Warehouse(spark, options.warehouse), Landing(spark, options.landing)
@@ -161,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     thresholds = ["--breach-minutes", "--window-days", "--as-of"]
     commands: dict[str, tuple[Command, list[str]]] = {
         "ingest": (_ingest, ["--landing", "--warehouse", "--late-files"]),
+        "files": (_files, ["--warehouse"]),
         "unread": (_unread, ["--landing", "--warehouse", "--feed"]),
         "transform": (_transform, ["--warehouse", *thresholds]),
         "run": (_run, ["--landing", "--warehouse", *thresholds]),

@@ -13,6 +13,7 @@ from vialtrace.sources.landing import FILE_KEY, Landing
 from vialtrace.warehouse.audited import AuditedTable
 from vialtrace.warehouse.branches import BRANCH, LATE_MARK, State, batch_branch, branch_names, on_batch_branches
 from vialtrace.warehouse.layout import Warehouse
+from vialtrace.warehouse.ledger import LINE_COUNTS
 
 OUTCOME_COLUMNS = """feed string, batch_date date, rejected_lines long, published_count long, quarantined_count long,
     main_rows long"""
@@ -47,6 +48,12 @@ def ingest_feed(
     return table
 
 
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """Every file that :func:`ingest` has loaded, whether it was late, and what became of its lines."""
+    files = union_tagged("feed", {feed.name: warehouse.ledger(feed).read() for feed in FEEDS})
+    return files.select("feed", "batch_date", "file_name", "is_late", "line_count", *LINE_COUNTS.values())
+
+
 def unread_files(landing: Landing, warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The files that lie in the landing folder but have not been loaded, whether or not their batch is finished."""
     files, ledger = landing.files(feed), warehouse.ledger(feed)

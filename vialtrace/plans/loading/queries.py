@@ -16,7 +16,6 @@ from vialtrace.study import Study
 from vialtrace.warehouse.audited import AuditedTable
 from vialtrace.warehouse.branches import BRANCH, branch_names, on_batch_branches
 from vialtrace.warehouse.layout import Warehouse
-from vialtrace.warehouse.ledger import LINE_COUNTS
 
 SHIPMENT_FIELDS = (
     "shipment_id",
@@ -71,18 +70,8 @@ def ingest_dosing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled ingest over all CSV files, and report what became of each batch."""
-    return ingest(spark, Study(spark, data_dir).land_extracts(*FEEDS), Warehouse.scratch(spark).root).drop("unread_files")
-
-
-def ingest_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver every other line of each file after its batch was finished, and account for all lines by file."""
-    study, warehouse, folder = Study(spark, data_dir), Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    lines = study.extract_lines().filter(F.col("feed").isin([feed.name for feed in FEEDS]))
-    for is_late in (False, True):
-        Landing(spark, folder).lay_out(lines.filter((F.col("line_no") % 2 == 0) == is_late))
-        ingest(spark, folder, warehouse.root, late_files=is_late)
-    files = union_tagged("feed", {feed.name: warehouse.ledger(feed).read() for feed in FEEDS})
-    return files.select("feed", "batch_date", "file_name", "is_late", "line_count", *LINE_COUNTS.values())
+    report = ingest(spark, Study(spark, data_dir).land_extracts(*FEEDS), Warehouse.scratch(spark).root)
+    return report.drop("unread_files")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,17 @@ def _sources() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _declared(name: str, keyword: str) -> list[str]:
-    lines = re.findall(rf"^-- {keyword}: (.+)$", _sources()[name], re.MULTILINE)
+def _declared(sql: str, keyword: str) -> list[str]:
+    lines = re.findall(rf"^-- {keyword}: (.+)$", sql, re.MULTILINE)
     return [item for line in lines for item in line.split(", ")]
 
 
-def _with_prerequisites(name: str) -> list[str]:
-    """``name`` after everything that it uses, each once."""
-    earlier = [each for used in _declared(name, "uses") for each in _with_prerequisites(used)]
-    return list(dict.fromkeys([*earlier, name]))
+def _prerequisites(sql: str) -> dict[str, str]:
+    """The statements that ``sql`` uses, each after those that it uses in turn."""
+    found: dict[str, str] = {}
+    for name in _declared(sql, "uses"):
+        found |= _prerequisites(_sources()[name]) | {name: _sources()[name]}
+    return found
 
 
 def _with_clause(parts: dict[str, str]) -> str:
@@ -41,9 +43,13 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained query for ``name``, given views named like the delivered tables."""
-    parts = {each: _sources()[each] for each in _with_prerequisites(name)}
-    query = f"{_with_clause(parts)}\nSELECT * FROM {name}"
-    stand_ins = dict(item.split(" as ") for item in _declared(name, "reads"))
+    return self_contained(_sources()[name])
+
+
+def self_contained(sql: str) -> str:
+    """``sql`` together with the statements that its comment lines name."""
+    query = f"{_with_clause(_prerequisites(sql) | {'stated': sql})}\nSELECT * FROM stated"
+    stand_ins = dict(item.split(" as ") for item in _declared(sql, "reads"))
     if not stand_ins:
         return query
     inputs = {source: statement(source) for source in stand_ins}
