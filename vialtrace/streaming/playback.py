@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vialtrace.feeds import Feed
 from vialtrace.runtime import empty_frame, scratch_folder
-from vialtrace.sources.landing import Landing
+from vialtrace.sources.landing import LONG_NAMES, Landing
 from vialtrace.sources.storage import Storage
 from vialtrace.streaming.job import StreamJob, read_parquet_stream
 
@@ -57,6 +57,8 @@ class Playback:
     def landing(self, feed: Feed, lines: DataFrame) -> Landing:
         """A landing folder in which the files made of ``lines`` will arrive, batch by batch."""
         Landing(self._spark, self._storage.url("outbox")).lay_out(lines)
+        if self._storage.exists(f"outbox/{LONG_NAMES}"):
+            self._folders[0].append(LONG_NAMES)
         batches = self._storage.names(f"outbox/feed={feed.name}")
         for position, batch in enumerate(batches):
             self._folders[position * self._instalments // len(batches)].append(f"feed={feed.name}/{batch}")
