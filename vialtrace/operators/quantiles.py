@@ -13,7 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialtrace.operators.joins import lookup
+from vialtrace.operators.joins import hot_keys, lookup
+from vialtrace.operators.series import Series
 
 
 def _covers(position: Column) -> Column:
@@ -30,8 +31,8 @@ def exact_quantiles(
 
     Args:
         quantiles: The output columns and the quantile that each holds.
-        bin_width: Affects only the cost. A task sees either a group's occupied bins or the distinct
-            values of one bin, so choose it to keep both to a few million.
+        bin_width: Affects only the cost. The distinct values of a bin meet in one task, so choose it
+            to keep them to a few million.
     """
     binned = rows.filter(F.isnotnull(value)).select(
         F.struct(*keys).alias("_group"), F.floor(F.col(value) / bin_width).alias("_bin"), value
@@ -39,14 +40,14 @@ def exact_quantiles(
     positions = {name: (F.col("_size") - 1) * quantile for name, quantile in quantiles.items()}
     rows_in = F.count("*").alias("_rows")
 
-    group = Window.partitionBy("_group")
+    bins = Series.of(binned.groupBy("_group", "_bin").agg(rows_in), ["_group"], ["_bin"])
+    sizes = bins.rows.groupBy("_group").agg(F.sum("_rows").alias("_size"))
+    counted = bins.running_sum("_through", F.col("_rows")).rows
     wanted_bins = (
-        binned.groupBy("_group", "_bin")
-        .agg(rows_in)
-        .withColumn("_size", F.sum("_rows").over(group))
-        .withColumn("_before", F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows"))
+        lookup(counted, sizes, ["_group"], hot=hot_keys(bins.rows, ["_group"]))
+        .withColumn("_before", F.col("_through") - F.col("_rows"))
         .filter(reduce(or_, (_covers(F.floor(at)) | _covers(F.ceil(at)) for at in positions.values())))
-        .drop("_rows")
+        .drop("_rows", "_through")
     )
     in_bin = Window.partitionBy("_group", "_bin").orderBy(value)
     placed = (
