@@ -126,8 +126,10 @@ def _buckets(distinct: DataFrame, radius: int) -> DataFrame:
     entries = distinct.select("node", F.explode(masks).alias("mask")).select("*", bucket)
 
     crowded = entries.groupBy("bucket", "mask").count().filter(F.col("count") > CROWDED_BUCKET)
-    finer = F.broadcast(small_frame(distinct.sparkSession, tables, "mask long, finer array<long>"))
-    entries = measured_lookup(entries, crowded.join(finer, "mask").drop("count"), ["bucket", "mask"], "left")
+    is_crowded = F.lit(True).alias("is_crowded")
+    finer = small_frame(distinct.sparkSession, tables, "mask long, finer array<long>").select("*", is_crowded)
+    entries = measured_lookup(entries, crowded.select("bucket", "mask", is_crowded), ["bucket", "mask"], "left")
+    entries = entries.join(F.broadcast(finer), ["mask", "is_crowded"], "left")
     return entries.select("node", F.explode(F.coalesce("finer", F.array("mask"))).alias("mask")).select(bucket, "node")
 
 
