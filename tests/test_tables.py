@@ -82,6 +82,12 @@ def test_batches_may_be_merged_in_any_order_and_more_than_once(warehouse, offers
     ]
 
 
+def test_the_second_part_of_a_merged_batch_is_not_ignored_silently(warehouse, caplog):
+    _merge(warehouse, REPORTS[:1])
+    _merge(warehouse, REPORTS[1:2])
+    assert f"['batch-{JAN}'] are ignored" in caplog.text
+
+
 def test_a_merge_rewrites_only_the_partitions_that_hold_its_ids(warehouse):
     _merge(warehouse, REPORTS)
     before = warehouse.silver(SITES)

@@ -46,7 +46,7 @@ class Playback:
         cuts = ordered.approxQuantile("order", [step / count for step in range(count)], CUT_POINT_ERROR / count)
         splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
         dealt = Bucketizer(splits=splits, inputCol="order", outputCol="instalment").transform(ordered)
-        dealt = dealt.select(*rows.columns, F.col("instalment").cast("int") - 1).toDF(*rows.columns, "instalment")
+        dealt = dealt.drop("order").withColumn("instalment", F.col("instalment").cast("int"))
         outbox = f"outbox/{name}"
         dealt.write.partitionBy("instalment").parquet(self._storage.url(outbox))
         for folder in self._storage.names(outbox):
