@@ -14,7 +14,7 @@ import xxhash
 from tests.llm.graphs import smallest_reachable
 from tests.llm.texts import ODD_TEXTS, documents, prose, records, with_clashing_columns
 from tests.records import values
-from vialtrace.llm import components, queries, simhash, tasks
+from vialtrace.llm import components, queries, simhash
 from vialtrace.llm.corpus import Corpus
 
 
@@ -100,8 +100,9 @@ def test_a_long_chain_of_consecutive_ids_contracts_in_few_steps_over_many_tasks(
     starts = np.arange(20_000)
     stars, mappings = pa.table({"node": np.append(starts + 1, starts), "root": np.tile(starts, 2)}), []
     while len(stars):
-        shares = [stars.filter(stars["node"].to_numpy() % 101 == task).sort_by("node") for task in range(101)]
-        results = (components._contract(share.to_batches(), seed=len(mappings) + 1) for share in shares)
+        by_node = stars.group_by("node").aggregate([("root", "distinct")])
+        shares = [by_node.filter(by_node["node"].to_numpy() % 101 == task).to_reader() for task in range(101)]
+        results = (components._contract(share, seed=len(mappings) + 1) for share in shares)
         step = pa.Table.from_batches(batch for batches in results for batch in batches)
         settled = step["settled"].to_numpy()
         mappings.append(dict(zip(*step.filter(settled).select(["node", "root"]).to_pydict().values())))
@@ -110,9 +111,3 @@ def test_a_long_chain_of_consecutive_ids_contracts_in_few_steps_over_many_tasks(
     for mapping in mappings:
         roots = {mapping.get(node, node) for node in roots}
     assert len(roots) == 1 and len(mappings) < 30
-
-
-def test_chunks_split_no_key():
-    batches = (pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 1], [1, 2], [2, 3], [4]))
-    chunks = [chunk["key"].to_pylist() for chunk in tasks.whole_groups(batches, "key", 2)]
-    assert chunks == [[1] * 5, [2, 2], [3], [4]]

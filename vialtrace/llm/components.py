@@ -4,25 +4,26 @@ A task reduces the links that it finds to *stars*: one row ``(node, root)`` for
 included. Stars from different tasks that share a node belong together. So each step groups the rows by node,
 links the roots of each node, and gives stars over the roots alone, until no links are left.
 
-A node has one row at most from each chunk of work, however large its component, so no key is ever hot. Roots are
-chosen by a hash that changes with every step, which shortens even a chain by about a third each time.
+Each task sends one row at most for a node, however large its component, so no key is ever hot. Roots are chosen
+by a hash that changes with every step, which shortens even a chain by about a third each time.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialtrace.llm.tasks import Batches, map_batches, whole_groups
+from vialtrace.llm.tasks import Batches, map_batches, offsets_of
 from vialtrace.operators.joins import HASH_TABLE_BYTES_PER_ROW, measured_lookup
 from vialtrace.runtime import materialize
 
 STARS = "node long, root long"
-CHUNK_ROWS = 500_000
+BATCHES_AT_ONCE = 50
 MAPPING_BYTES_PER_ROW = 16 + HASH_TABLE_BYTES_PER_ROW
 
 
@@ -72,7 +73,7 @@ def _final_roots(stars: DataFrame) -> tuple[DataFrame, int]:
     steps: list[tuple[DataFrame, int]] = []
     unsettled = True
     while unsettled:
-        by_node = stars.select("node", "root").repartition("node").sortWithinPartitions("node")
+        by_node = stars.groupBy("node").agg(F.collect_set("root").alias("roots"))
         step = materialize(map_batches(by_node, partial(_contract, seed=len(steps) + 1), f"{STARS}, settled boolean"))
         settled, unsettled = step.selectExpr("count_if(settled)", "count_if(NOT settled)").first()
         steps.append((step.filter("settled").drop("settled"), settled))
@@ -87,12 +88,12 @@ def _final_roots(stars: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _contract(batches: Batches, seed: int) -> Batches:
-    for chunk in whole_groups(batches, "node", CHUNK_ROWS):
-        nodes = chunk["node"].to_numpy()
-        repeats = np.flatnonzero(nodes[1:] == nodes[:-1])
-        forest = Forest(chunk["root"].to_numpy(), seed)
-        forest.link(repeats, repeats + 1)
-        yield _rows(np.delete(nodes, repeats), np.delete(forest.roots(), repeats), settled=True)
+    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+        nodes, roots = pa.concat_batches(chunk).columns
+        forest, counts = Forest(roots.flatten().to_numpy(), seed), roots.value_lengths().to_numpy()
+        firsts = offsets_of(counts)[:-1]
+        forest.link(firsts.repeat(counts), np.arange(counts.sum()))
+        yield _rows(nodes.to_numpy(), forest.roots()[firsts], settled=True)
         yield _rows(*forest.stars(), settled=False)
 
 

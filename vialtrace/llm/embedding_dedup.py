@@ -59,10 +59,10 @@ def near_duplicates(
 
     found = _links(distinct, threshold, target_recall, sample_size)
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-    named = with_component_id(distinct, found).join(totals, "node", "left")
     # Rows find their vector's outcome by a 128-bit hash, so that vectors aren't shuffled again.
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low")).alias("digest")
-    outcomes = named.select(digest, (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "component_id")
+    named = with_component_id(distinct.select("node", "first_id", "copies", digest), found).join(totals, "node", "left")
+    outcomes = named.select("digest", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "component_id")
     component = F.coalesce("component_id", "id")
     return measured_lookup(rows.select("id", digest), outcomes.filter("n_links > 0"), ["digest"], "left").select(
         F.col("id").alias(id_column),
