@@ -29,7 +29,7 @@ PACKED_ID = np.dtype("<u4")
 ID_LISTS = pa.large_list(pa.int32())
 
 # A task remembers the ids of its most used short words. That saves time and changes no result.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 REMEMBERED_WORD_BYTES = 32
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialtrace.llm.tasks import ship_library
+from vialtrace.llm.tasks import prepare
 from vialtrace.operators.joins import hot_keys, lookup
 from vialtrace.runtime import materialize
 
@@ -125,7 +125,7 @@ def _difference_bundles(groups: DataFrame, bundles: int, loads_per_byte: list[fl
         shards = difference(sizes, [load * total for load in loads_per_byte])
         return bundle.append_column("shard", pa.array(shards, pa.int32()))
 
-    ship_library(groups.sparkSession)
+    prepare(groups.sparkSession)
     bundled = groups.withColumn("bundle", F.pmod("group", F.lit(bundles))).groupBy("bundle")
     return bundled.applyInArrow(work, "group long, size long, shard int")
 

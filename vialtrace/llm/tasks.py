@@ -17,15 +17,25 @@ from pyspark.sql import functions as F
 from vialtrace.runtime import scratch_folder
 from vialtrace.sources.storage import Storage
 
-SLICE_BYTES = 2 * 1024 * 1024
-SLICE_ROWS = 2048
+SLICE_BYTES = 1024 * 1024
+SLICE_ROWS = 1024
+# An executor holds each batch several times over outside its heap, which is too much at Spark's own 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks: ship the library, and bound Arrow batches unless the session does."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed there."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
@@ -43,7 +53,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    ship_library(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -51,7 +61,7 @@ def array_function(
     spark: SparkSession, work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str
 ) -> Callable[[Column], Column]:
     """A column function from ``work``, which maps a task's arrays of values to arrays of as many results."""
-    ship_library(spark)
+    prepare(spark)
 
     @F.arrow_udf(returns)
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:

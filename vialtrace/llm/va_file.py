@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialtrace.llm.tasks import Batches, map_batches, ship_library
+from vialtrace.llm.tasks import Batches, map_batches, prepare
 from vialtrace.llm.vectors import is_finite, matrix
 from vialtrace.runtime import materialize
 
@@ -85,7 +85,7 @@ def search(
     def work(some_queries: pa.Table, some_pages: pa.Table) -> pa.Table:
         return _search_tile(some_queries, some_pages, k)
 
-    ship_library(pages.sparkSession)
+    prepare(pages.sparkSession)
     tiles = dealt(asked, "id", "group", "stripe").cogroup(dealt(pages, "first_id", "stripe", "group"))
     found = tiles.applyInArrow(work, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
