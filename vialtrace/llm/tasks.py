@@ -54,7 +54,7 @@ def _ship_library(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: work(_releasing_memory(batches)), schema)
 
 
 def array_function(
@@ -65,11 +65,19 @@ def array_function(
 
     @F.arrow_udf(returns)
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return work(arrays)
+        return work(_releasing_memory(arrays))
 
     return apply
 
 
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Workers outlive their tasks, and Arrow's and NumPy's allocators would each keep the most they ever needed."""
+    for batch in batches:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        yield batch
+
+
 def whole_text(column: str) -> Column:
     """A text as the operators see it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
