@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialtrace.llm.feistel import Permutation
-from vialtrace.llm.pii_formats import FORMATS, Format
+from vialtrace.llm.pii_formats import FORMATS, KEY_BODY, KEY_MARK, Format
 from vialtrace.llm.tasks import array_function, sliced, whole_text
 
 KINDS = frozenset(each.kind for each in FORMATS)
 # Every format needs one of these on its line, so other lines are passed over.
-CUE = r"[0-9@=_]|A[KS]IA|sk-|xox"
+CUE = f"[0-9@=_]|A[KS]IA|sk-|xox|{KEY_MARK}"
 CUES = re.compile(CUE)
+KEY_LINES = re.compile(rf"(?:(?<={KEY_MARK})|(?<={KEY_MARK}\r)){KEY_BODY}")
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 CHANGE = pa.struct([("text", pa.string()), ("spans", pa.list_(SPAN))])
@@ -47,8 +48,8 @@ def pseudonymize(
     Args:
         key: Whoever has it can undo the pseudonyms.
         kinds: Which of ``KINDS`` to replace.
-        reverse: Undo the pseudonyms made with this key. A date comes back as the same day, but may gain a leading
-            zero; one with slashes is read month first where that is possible.
+        reverse: Undo the pseudonyms made with this key. A date comes back as the same day, but its leading zeros
+            and abbreviations may differ. One like ``03/04/2021`` is read month first where that is possible.
         spans_column: None to add no column.
     """
     if unknown := set(kinds) - KINDS:
@@ -82,9 +83,12 @@ def rewrite(text: str, permutation: Permutation, formats: Sequence[Format] = FOR
 
 
 def _cued_lines(text: str) -> Iterator[tuple[int, str]]:
+    """The lines that hold a cue, and where they start. The lines of a private key count as one."""
     end = 0
     while cue := CUES.search(text, end):
         start, end = text.rfind("\n", 0, cue.start()) + 1, text.find("\n", cue.end())
+        while end >= 0 and (key := KEY_LINES.match(text, end)):
+            end = text.find("\n", key.end())
         end = len(text) if end < 0 else end
         yield start, text[start:end]
 

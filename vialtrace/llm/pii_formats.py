@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -16,17 +17,33 @@ SIGNS_PER_BLOCK = 512
 HEX_LETTERS = "abcdef"
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
-MONTHS = (
-    "January", "February", "March", "April", "May", "June",
-    "July", "August", "September", "October", "November", "December",
-)
+
+# The names of the months.
+ENGLISH = "January February March April May June July August September October November December".split()
+GERMAN = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+SPANISH = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
+ABBREVIATED = [name[:3] for name in ENGLISH]
+ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
+# Countries whose IBANs end with a full group of four, by length. Only the length tells those from what follows.
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+# The calling codes of one and of two digits, other than 1. All the rest have three.
+CALLING_CODE = r"(?>7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
 
 # A number must not be part of a longer word or number.
 OPEN, CLOSE = r"(?<!\w)(?<!\d[-./])", r"(?!\w|[-./]\d)"
 # What stands between a setting's name and its value. Prose has colons too, so a value after one needs a digit.
 ASSIGNED = r"""["']? ?(?:=|:(?= ?\S{0,64}\d)) ?["']?"""
-YEAR, DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)"
-MONTH, MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join([*MONTHS, *(name[:3] for name in MONTHS)])})"
+YEAR, MONTH, DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+ORDINAL_DAY = f"{DAY}(?P<ending>st|nd|rd|th)?"
+KEY_MARK, KEY_BODY = "PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]++(?=-----END)"
 
 
 class Format(NamedTuple):
@@ -136,18 +153,28 @@ def _secret(match: re.Match, permutation: Permutation) -> str | None:
     return secret
 
 
-def _date(match: re.Match, permutation: Permutation) -> str | None:
-    """A day maps to the same other day in every spelling."""
+def _other_day(old: date, permutation: Permutation) -> date:
+    """A day that could be taken for a month maps to another such day, so that both read in the same order."""
+    new = old
+    while True:
+        new = date.fromordinal(*permutation.fields([new.toordinal()], [DAYS], "date"))
+        if (new.day <= 12) == (old.day <= 12):
+            return new
+
+
+def _date(match: re.Match, permutation: Permutation, months: Sequence[str] = ()) -> str | None:
+    """A day maps to the same other day in every spelling and language."""
     month, day = match["month"], match["day"]
     try:
-        number = int(month) if month.isdigit() else [name[:3] for name in MONTHS].index(month[:3]) + 1
-        old = date(int(match["year"]), number, int(day))
+        old = date(int(match["year"]), months.index(month) + 1 if months else int(month), int(day))
     except ValueError:
         return None
-    new = date.fromordinal(*permutation.fields([old.toordinal()], [DAYS], "date"))
-    width = min(len(day), len(month)) if month.isdigit() else 1 + day.startswith("0")
-    new_month = f"{new.month:0{width}}" if month.isdigit() else MONTHS[new.month - 1][: None if month in MONTHS else 3]
+    new = _other_day(old, permutation)
+    width = 1 + day.startswith("0") if months else min(len(day), len(month))
+    new_month = months[new.month - 1] if months else f"{new.month:0{width}}"
     parts = {"year": new.year, "month": new_month, "day": f"{new.day:0{width}}"}
+    if ending := match.groupdict().get("ending"):
+        parts["ending"] = ending * (new.day == 1) if ending == "er" else ORDINAL_ENDINGS.get(new.day, "th")
 
     text, origin = match["value"], match.start("value")
     for part in sorted(parts, key=match.start, reverse=True):
@@ -159,8 +186,15 @@ def _format(kind: str, rewrite: Callable, value: str, before: str = OPEN, after:
     return Format(kind, re.compile(f"{before}(?P<value>{value}){after}", re.ASCII), rewrite)
 
 
-# In order of precedence. A repetition is bounded unless it ends its pattern, so searching takes linear time.
+def _written_date(layout: str, months: Sequence[str]) -> Format:
+    """Dates with the name of a month where the layout has ``MONTH``."""
+    return _format("date", partial(_date, months=months), layout.replace(MONTH, f"(?P<month>{'|'.join(months)})"))
+
+
+# In order of precedence. A repetition is bounded or never backtracked into, so searching takes linear time.
 FORMATS = (
+    _format("secret", _secret, KEY_BODY, rf"-----BEGIN [A-Z ]{{0,20}}{KEY_MARK}", ""),
+    _format("secret", _secret, r"[^\s/@\0]{1,256}", r"://[^\s:/@]{0,64}:", "@"),
     _format(
         "email", _email, r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", r"(?<!(?u:\w))(?=(?u:\w))", ""
     ),
@@ -168,6 +202,12 @@ FORMATS = (
     _format("secret", _secret, r"[\w-]{20,}", r"\b(?:gh[opsu]_|sk-|xox[abp]-)", ""),
     _format("secret", _secret, r"""[^\s"'\0]{8,}""", rf"(?i:password|passwd|secret){ASSIGNED}", ""),
     _format("secret", _secret, r"[\w+/-]{16}[\w.+/=-]*", rf"(?i:token|api[_-]?key){ASSIGNED}", ""),
+    _format("secret", _secret, r"[\w+/-]{16}[\w.+/=-]*", r"Bearer (?=\S{0,64}\d)", ""),
+    _format(
+        "iban",
+        _iban,
+        "|".join(rf"(?:{names})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, names in FULL_GROUP_IBANS.items()),
+    ),
     _format("iban", _iban, r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
     _format("card", _card, r"\d{16}|[2-6]\d{12,18}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
     _format("ip", _ipv4, r"\d{1,3}(?:\.\d{1,3}){3}", r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"),
@@ -175,11 +215,16 @@ FORMATS = (
     _format("ssn", _ssn, r"\d{3}-\d\d-\d{4}"),
     _format("date", _date, rf"{YEAR}[-/](?P<month>\d\d)[-/](?P<day>\d\d)", after=rf"(?:(?=T\d)|{CLOSE})"),
     _format("date", _date, rf"{DAY}\.{MONTH}\.{YEAR}"),
-    _format("date", _date, f"{MONTH}/{DAY}/{YEAR}"),
-    _format("date", _date, f"{DAY}/{MONTH}/{YEAR}"),
-    _format("date", _date, f"{MONTH_NAME} {DAY},? {YEAR}"),
-    _format("date", _date, f"{DAY} {MONTH_NAME} {YEAR}"),
+    _format("date", _date, f"{MONTH}(?P<sign>[-/]){DAY}(?P=sign){YEAR}"),
+    _format("date", _date, f"{DAY}(?P<sign>[-/]){MONTH}(?P=sign){YEAR}"),
+    _written_date(f"{MONTH} {ORDINAL_DAY},? {YEAR}", ENGLISH),
+    _written_date(f"{ORDINAL_DAY} (?:of )?{MONTH},? {YEAR}", ENGLISH),
+    _written_date(rf"{MONTH}\.? {ORDINAL_DAY},? {YEAR}", ABBREVIATED),
+    _written_date(rf"{ORDINAL_DAY}[ -]{MONTH}\.?[ -]{YEAR}", ABBREVIATED),
+    _written_date(rf"{DAY}\. {MONTH} {YEAR}", GERMAN),
+    _written_date(f"{DAY}(?P<ending>er)? {MONTH} {YEAR}", FRENCH),
+    _written_date(f"{DAY} de {MONTH} del? {YEAR}", SPANISH),
     _format("phone", _phone, r"\+1[ .-]?(?P<line>(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4})"),
-    _format("phone", _phone, r"\+(?:7|[2-9]\d)(?P<line>(?:[ .-]?\(?\d\)?){6,12}[ .-]?\d)"),
+    _format("phone", _phone, rf"\+{CALLING_CODE}(?P<line>(?:[ .-]?\(?\d\)?){{6,12}}[ .-]?\d)"),
     _format("phone", _phone, r"(?:1[.-])?(?P<line>(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})"),
 )
