@@ -59,6 +59,7 @@ def test_a_record_written_by_hand_with_folded_fields_and_a_hex_digest():
         (b"Digest: sha1", b"Digest: rot13", "unknown algorithm"),
         (b"Length: 5", b"Length: 4", "Content-Length says"),
         (b"Length: 5", b"Length: 99999999999999999999", "Content-Length says"),
+        pytest.param(b"Length: 5", b"Length: " + b"9" * 5_000, "no WARC header", id="endless length"),
         (b"WARC/1.1", b"HTTP/1.1", "no WARC header"),
     ],
 )
@@ -73,6 +74,19 @@ def test_broken_gzip_ends_the_archive_with_an_error(rest):
     assert sound.payload == b"first" and "broken gzip" in broken.error
 
 
+@pytest.mark.parametrize("read_bytes", [1, 7, 32_768])
+def test_damage_at_any_byte_of_a_member_costs_no_other_record(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_format, "READ_BYTES", read_bytes)
+    first, victim, last = resource(b"first"), resource(b"victim"), resource(b"last")
+    for at in range(1, len(victim)):
+        flipped = victim[:at] + bytes([victim[at] ^ 0x55]) + victim[at + 1 :]
+        for damaged in (victim[:at], flipped, victim[:at] + gzip.compress(b"no record")):
+            found = read(first, damaged, last, last)
+            assert [record.payload for record in (found[0], *found[-2:])] == [b"first", b"last", b"last"]
+            assert found[-2].offset == len(first + damaged) and len(found) == 4
+            assert found[1].error or found[1].payload == b"victim"
+
+
 def test_odd_pages_read_back_and_files_of_failed_attempts_are_ignored(spark, tmp_path):
     rows = [(3, "http://a.example/é x\r\nEvil: 1", "copy"), (2, None, "copy"), (2, None, "copy"), (None, "", "copy")]
     rows += [(4, "u", None), (5, "u", ""), (6, "u", "😀"), (7, "u", LONG_TEXT), (-8, "u", LONG_TEXT)]
@@ -98,9 +112,9 @@ def test_odd_pages_read_back_and_files_of_failed_attempts_are_ignored(spark, tmp
 
 def test_archives_from_elsewhere_are_found_and_fail_the_read_only_if_strict(spark, tmp_path):
     (tmp_path / "crawl 1").mkdir()
-    (tmp_path / "crawl 1" / "a.warc.gz").write_bytes(resource(b"sound") + b"junk")
+    (tmp_path / "crawl 1" / "a.warc.gz").write_bytes(resource(b"sound") + b"junk" + resource(b"behind"))
     found = warc.read_warc(spark, str(tmp_path), strict=False)
-    assert values(found, "string(payload)", "error IS NULL") == [("sound", True), (None, False)]
+    assert values(found, "string(payload)", "error IS NULL") == [("behind", True), ("sound", True), (None, False)]
     with pytest.raises(Exception, match="broken gzip"):
         warc.read_warc(spark, str(tmp_path)).count()
 

@@ -5,6 +5,8 @@ Folders must be on a file system that PyArrow can open as well as Spark: a share
 
 from __future__ import annotations
 
+import io
+import re
 import string
 import uuid
 from collections.abc import Iterable, Iterator
@@ -86,7 +88,8 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
 
     The archives are those of the folder's manifest or, if it has none, all ``*.warc.gz`` below it. Every length
     and digest is verified. A revisit has no ``payload``, but the size and digest of the one that it stands for.
-    A damaged record raises :class:`WarcError` or, unless ``strict``, gives a row with only its place and ``error``.
+    A damaged record raises :class:`WarcError` or, unless ``strict``, gives a row with only its place and ``error``;
+    the sound records behind it are still read.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
@@ -173,7 +176,7 @@ def _archive_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_archive(url: str, strict: bool) -> Iterator[dict]:
     files, path = _locate(url)
-    with files.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES) as stream:
+    with io.BufferedReader(files.open_input_file(path), BUFFER_BYTES) as stream:
         for record in read_records(stream):
             if strict and record.error:
                 raise WarcError(f"{url}, record at byte {record.offset}: {record.error}")
@@ -201,7 +204,7 @@ def _row(url: str, record: Record) -> dict:
 
 def _integer(text: str | None) -> int | None:
     """The value of a field, if it spells a 64-bit integer."""
-    return int(text) if text and text.removeprefix("-").isdecimal() and -(2**63) <= int(text) < 2**63 else None
+    return int(text) if re.fullmatch("-?[0-9]{1,30}", text or "") and -(2**63) <= int(text) < 2**63 else None
 
 
 def _locate(url: str) -> tuple[fs.FileSystem, str]:

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 GZIP = 16 + zlib.MAX_WBITS
+GZIP_MAGIC = b"\x1f\x8b\x08"
+WARC_MAGIC = b"WARC/"
 READ_BYTES = 32 * 1024
 MAX_HEADER_BYTES = 64 * 1024 * 1024
 BLANK_LINE = b"\r\n\r\n"
+LENGTH = re.compile("[0-9]{1,30}")
 
 
 class WarcError(ValueError):
@@ -43,8 +48,8 @@ def compress_record(fields: Mapping[str, object], block: bytes) -> bytes:
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Read an archive from start to end, holding one record at a time.
 
-    A record with a wrong length or digest is reported and reading goes on. Broken gzip is reported too and ends
-    the archive, since the next member can't be found.
+    A record with a wrong length or digest is reported and reading goes on. A stretch of broken gzip is reported
+    once, and reading goes on at the next member that opens a record. Only then does the stream have to seek.
     """
     members = _Members(stream)
     while members.open_next():
@@ -56,8 +61,8 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
                 record = Record(offset, error=str(error))
                 members.skip_rest()
         except (zlib.error, EOFError) as error:
-            yield Record(offset, error=f"broken gzip: {error}")
-            return
+            record = Record(offset, error=f"broken gzip: {error}")
+            members.find_record(offset + 1)
         yield record
 
 
@@ -92,6 +97,28 @@ class _Members:
         while self.read(READ_BYTES):
             pass
 
+    def find_record(self, start: int) -> None:
+        """Move to the first member from ``start`` on that opens like a record, or else to the end.
+
+        The search goes back to ``start``, because inflating a cut-off member runs on into the sound ones behind it.
+        """
+        self._seek(start)
+        while self._find_magic():
+            candidate = self.position
+            with suppress(zlib.error, EOFError):
+                if self.open_next() and self.read(len(WARC_MAGIC)) == WARC_MAGIC:
+                    return self._seek(candidate)
+            self._seek(candidate + 1)
+
+    def _find_magic(self) -> bool:
+        while (found := self._pending.find(GZIP_MAGIC)) < 0 and (more := self._stream.read(READ_BYTES)):
+            self._pending, self._taken = self._pending[1 - len(GZIP_MAGIC) :] + more, self._taken + len(more)
+        self._pending = self._pending[found:] if found >= 0 else b""
+        return found >= 0
+
+    def _seek(self, position: int) -> None:
+        self._pending, self._taken = b"", self._stream.seek(position)
+
     def _has_input(self) -> bool:
         if not self._pending:
             self._pending = self._stream.read(READ_BYTES)
@@ -105,7 +132,7 @@ def _read_record(members: _Members, offset: int) -> Record:
         opening += more
     header, ended, content = opening.partition(BLANK_LINE)
     fields = _parse_fields(header)
-    if not header.startswith(b"WARC/") or not ended or not fields.get("content-length", "").isdecimal():
+    if not header.startswith(WARC_MAGIC) or not ended or not LENGTH.fullmatch(fields.get("content-length", "")):
         raise WarcError("no WARC header with a Content-Length")
 
     length = int(fields["content-length"])
