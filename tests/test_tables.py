@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from tests.records import APR, FEB, JAN, MAR, frame, site, values
 from vialtrace.feeds import SITES
 from vialtrace.plans.curation.merging import merge_records
+from vialtrace.runtime import configured
 from vialtrace.warehouse.manifest import ConcurrentWriteError
+from vialtrace.warehouse.table import Table
 
 
 def numbers(spark, start: int, end: int):
@@ -32,6 +34,20 @@ def test_replacing_a_partition_leaves_the_others(spark, warehouse):
     assert warehouse.gold("numbers").marks == {"source": "first"}
 
 
+@pytest.mark.parametrize("partition_by", ["kind", None])
+def test_replacing_files_leaves_the_rest_of_their_folders(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path / "data" / "a table 5%"), partition_by)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        table.append(numbers(spark, 0, 5))
+    files = table.files_holding(spark.range(1, 3))
+    assert values(table.read_files(files), "id") == [1, 2]
+    table.replace_files(files, numbers(spark, 8, 9))
+    assert values(table.read(), "id") == [0, 3, 4, 8]
+    table.replace_files(table.files_holding(spark.range(4)), numbers(spark, 9, 10))
+    assert values(table.read(), "id") == [4, 8, 9] and len(table.partitions) == 1
+    assert values(table.at_version(1).read(), "id") == [0, 1, 2, 3, 4]
+
+
 def test_a_failed_write_changes_nothing(spark, warehouse):
     warehouse.store("numbers", numbers(spark, 0, 2))
     with pytest.raises(PySparkException):
@@ -93,3 +109,13 @@ def test_a_merge_rewrites_only_the_partitions_that_hold_its_ids(warehouse):
     before = warehouse.silver(SITES)
     _merge(warehouse, [site(site_id="busy", batch_date=APR)])
     assert warehouse.silver(SITES).partitions_changed_since(before) == [str(MAR), str(APR)]
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_ids(spark, warehouse):
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        _merge(warehouse, [site(site_id=name, batch_date=JAN) for name in "abcdef"])
+    before = set(warehouse.silver(SITES).read().inputFiles())
+    _merge(warehouse, [site(site_id="a", batch_date=FEB)])
+    after = warehouse.silver(SITES).read()
+    assert len(before) >= 3 and len(before.difference(after.inputFiles())) == 1
+    assert values(after, "site_id", "batch_date", "versions") == [("a", FEB, 2), *((name, JAN, 1) for name in "bcdef")]

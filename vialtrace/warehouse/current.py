@@ -37,7 +37,7 @@ def _decide(rivals: DataFrame) -> DataFrame:
 class CurrentTable(Table):
     """Holds each id's row with the latest ``batch_date``, plus ``versions`` and ``first_batch_date``.
 
-    The table is partitioned by the winning row's batch, and a merge rewrites only partitions in which
+    The table is partitioned by the winning row's batch, and a merge rewrites only the files in which
     one of the incoming ids is stored. The branches merged so far are committed with the rows, so
     batches may be offered twice and in any order. If two branches of one date hold the same id, the
     branch whose name sorts last wins.
@@ -69,11 +69,11 @@ class CurrentTable(Table):
         if repeated:
             published = published.filter(branch_of(BRANCH).isin(new))
         rivals = self._as_versions(published)
-        touched = self._partitions_holding(published if offered is None else offered)
+        touched = self.files_holding((published if offered is None else offered).select(self.id_column))
         if touched:
-            rivals = rivals.unionByName(self.read(touched))
+            rivals = rivals.unionByName(self.read_files(touched))
         winners = self._winners_in_place(rivals) if offered is None else self._winners(rivals)
-        self.replace(touched, winners, merged=sorted(self.merged.union(new)))
+        self.replace_files(touched, winners, merged=sorted(self.merged.union(new)))
 
     def retract(self, withdrawn: DataFrame, branches: Collection[str], remaining: DataFrame) -> None:
         """Undo the merge of some branches, leaving the table as if it had never seen them.
@@ -85,17 +85,10 @@ class CurrentTable(Table):
         if self.merged.isdisjoint(branches):
             return
         affected = broadcast_if_small(withdrawn.select(self.id_column))
-        touched = self._partitions_holding(affected)
-        unaffected = self.read(touched).join(affected, self.id_column, "left_anti")
+        touched = self.files_holding(affected)
+        unaffected = self.read_files(touched).join(affected, self.id_column, "left_anti")
         rebuilt = self._winners(self._as_versions(remaining.join(affected, self.id_column, "left_semi")))
-        self.replace(touched, unaffected.unionByName(rebuilt), merged=sorted(self.merged.difference(branches)))
-
-    def _partitions_holding(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ids of ``rows`` are stored. Collects one date per partition."""
-        if not self.partitions:
-            return []
-        holders = self.read().join(rows.select(self.id_column).distinct(), self.id_column, "left_semi")
-        return [str(row.batch_date) for row in holders.select("batch_date").distinct().collect()]
+        self.replace_files(touched, unaffected.unionByName(rebuilt), merged=sorted(self.merged.difference(branches)))
 
     @staticmethod
     def _as_versions(published: DataFrame) -> DataFrame:

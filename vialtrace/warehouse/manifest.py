@@ -81,7 +81,16 @@ class Manifest:
             }
         return folders
 
+    def files_in(self, folder: str) -> list[str]:
+        """The files of a folder that :meth:`write_folders` made."""
+        return [f"{folder}/{name}" for name in self._storage.names(folder)]
+
+    @staticmethod
+    def relative_path(uri: str) -> str:
+        """A data file's path within its table, from the URI that a scan reports."""
+        return "data/" + unquote(uri.rpartition("/data/")[2])
+
     def read_folders(self, folders: Iterable[str], schema: T.StructType) -> DataFrame:
-        """Scan some of the folders that :meth:`write_folders` made."""
+        """Scan some of the folders that :meth:`write_folders` made, or single files of them."""
         urls = [self._storage.url(folder) for folder in folders]
         return self._spark.read.schema(schema).parquet(*urls) if urls else empty_frame(self._spark, schema)

@@ -1,9 +1,10 @@
-"""A Parquet table that is overwritten, appended to or replaced by partition, always all at once."""
+"""A Parquet table that is overwritten, appended to or replaced by partition or file, always all at once."""
 
 from __future__ import annotations
 
 import copy
 from collections.abc import Iterable
+from posixpath import dirname
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ class Table:
 
     @property
     def partitions(self) -> dict[str, list[str]]:
-        """The folders of each partition, by the partition's value as text."""
+        """The folders of each partition, or what files are left of them, by the partition's value as text."""
         return self._manifest.content.get("partitions", {})
 
     def at_version(self, version: int) -> Self:
@@ -66,8 +67,19 @@ class Table:
         if not self.exists:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         names = self.partitions if partitions is None else map(str, partitions)
-        folders = [folder for name in names for folder in self.partitions.get(name, ())]
-        return self._manifest.read_folders(folders, StructType.fromJson(self._manifest.content["schema"]))
+        return self.read_files(path for name in names for path in self.partitions.get(name, ()))
+
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        return self._manifest.read_folders(paths, StructType.fromJson(self._manifest.content["schema"]))
+
+    def files_holding(self, keys: DataFrame) -> list[str]:
+        """The files with a row that matches one of ``keys``. Collects no more names than planning the scan lists."""
+        if not self.partitions:
+            return []
+        stored = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        holders = stored.join(keys.distinct(), keys.columns, "left_semi").select("_file").distinct()
+        return sorted(self._manifest.relative_path(uri) for (uri,) in holders.collect())
 
     def overwrite(self, rows: DataFrame, **marks: Any) -> None:
         """Make ``rows`` the table's whole content."""
@@ -80,7 +92,20 @@ class Table:
     def replace(self, partitions: Iterable[Any], rows: DataFrame, **marks: Any) -> None:
         """Drop ``partitions`` and add ``rows``, which may also belong to other partitions."""
         dropped = set(map(str, partitions))
-        kept = {name: folders for name, folders in self.partitions.items() if name not in dropped}
+        self._commit({name: paths for name, paths in self.partitions.items() if name not in dropped}, rows, marks)
+
+    def replace_files(self, files: Iterable[str], rows: DataFrame, **marks: Any) -> None:
+        """Drop files that :meth:`files_holding` named, and add ``rows``. The other files of their folders stay."""
+        dropped = set(files)
+        opened = {folder: self._manifest.files_in(folder) for folder in set(map(dirname, dropped))}
+        kept = {
+            name: left
+            for name, paths in self.partitions.items()
+            if (left := [part for path in paths for part in opened.get(path, [path]) if part not in dropped])
+        }
+        self._commit(kept, rows, marks)
+
+    def _commit(self, kept: dict[str, list[str]], rows: DataFrame, marks: dict[str, Any]) -> None:
         if kept and sorted(rows.dtypes) != sorted(self.read(()).dtypes):
             raise ValueError(f"The columns {rows.dtypes} don't match those stored at {self.path}")
         split_by = [F.expr(self._partition_by)] if self._partition_by else []
