@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vialtrace.llm.passages import WORD_END, in_passages
 from vialtrace.llm.tasks import array_function, binary_array, flat_bytes, offsets_of, sliced, whole_text
 from vialtrace.llm.vocabulary import NO_MERGE, Vocabulary
 from vialtrace.llm.word_bounds import word_starts
@@ -87,6 +88,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._added = re.compile(b"|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))))
+        self._added_span_words = any(map(WORD_END.search, vocabulary.added))
         # Added tokens are words whose ids are known from the start and never forgotten.
         self._words = pa.array(vocabulary.added, pa.large_binary())
         self._ids = pa.array([[number] for number in vocabulary.added.values()], ID_LISTS)
@@ -94,6 +96,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text. There must be no nulls."""
+        if len(texts) != 1 or self._added_span_words:
+            return self._encode_at_once(texts)
+        ids = pa.concat_arrays([self._encode_at_once(passage).values for passage in in_passages(texts)])
+        return pa.LargeListArray.from_arrays([0, len(ids)], ids)
+
+    def _encode_at_once(self, texts: pa.Array) -> pa.LargeListArray:
         data, text_offsets = flat_bytes(texts)
         word_offsets = self._word_offsets(data, text_offsets)
         word_ids = self._ids_of(binary_array(data, word_offsets))

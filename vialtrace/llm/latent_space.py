@@ -1,7 +1,7 @@
 """Latent semantic analysis: texts as short unit vectors, by a truncated SVD of their weighted term counts.
 
 Besides its words, a text's terms describe how it is written: each word's case and length, the sign that it ends
-in, and whether it repeats what came before. Rare words count through those alone.
+in, and whether it repeats what came before in its passage. Rare words count through those alone.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vialtrace.llm.passages import in_passages
 from vialtrace.llm.tasks import Batches, map_batches, offsets_of, slice_bounds, sliced
 from vialtrace.llm.vectors import unit_rows
 from vialtrace.llm.words import Words, distinct_pairs
@@ -83,15 +84,26 @@ def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _document_frequencies(batches: Batches) -> Batches:
     for texts in sliced(batch["text"] for batch in batches):
-        terms, owners, codes = _occurrences(texts)
-        counts = np.bincount(distinct_pairs(owners, codes)[1], minlength=len(terms))
-        yield pa.record_batch([terms, counts], ["term", "texts"]).filter(counts > 0)
+        if len(texts) > 1:
+            yield _texts_per_term(texts)
+        else:
+            terms = pa.chunked_array(_texts_per_term(passage)["term"] for passage in in_passages(texts)).unique()
+            yield pa.record_batch({"term": terms, "texts": np.ones(len(terms), np.int64)})
 
 
-def _term_counts(texts: pa.Array, known: pa.Array) -> np.ndarray:
+def _texts_per_term(texts: pa.Array) -> pa.RecordBatch:
     terms, owners, codes = _occurrences(texts)
-    columns, width = pc.index_in(terms, known).fill_null(len(known)).to_numpy(), len(known) + 1
-    return np.bincount(owners * width + columns[codes], minlength=len(texts) * width).reshape(-1, width)[:, :-1]
+    counts = np.bincount(distinct_pairs(owners, codes)[1], minlength=len(terms))
+    return pa.record_batch([terms, counts], ["term", "texts"]).filter(counts > 0)
+
+
+def _term_counts(texts: pa.Array, known: pa.Array) -> np.ndarray:
+    width = len(known) + 1
+    counts = np.zeros(len(texts) * width, np.int64)
+    for terms, owners, codes in map(_occurrences, in_passages(texts)):
+        columns = pc.index_in(terms, known).fill_null(len(known)).to_numpy()
+        np.add.at(counts, owners * width + columns[codes], 1)
+    return counts.reshape(-1, width)[:, :-1]
 
 
 def _leading_directions(sparse: pa.Table, rarity: np.ndarray, dimensions: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from vialtrace.llm.components import STARS, Forest, with_component_id
+from vialtrace.llm.passages import cut_passages
 from vialtrace.llm.tasks import Batches, array_function, map_batches, sliced, whole_groups, whole_text
 from vialtrace.operators.joins import measured_lookup
 from vialtrace.runtime import materialize, small_frame
@@ -92,8 +93,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
     Only A to Z are lower-cased, and only ASCII white space parts words. A text of fewer words is one shingle.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    words = chain.from_iterable(passage.lower().split() for passage in cut_passages(text))
+    opening = list(islice(words, shingle_words))
+    readers = tee(chain(opening, words), len(opening))
+    shingles = map(b" ".join, zip(*(islice(reader, skip, None) for skip, reader in enumerate(readers))))
     hashes = map(xxh64_digest, shingles, repeat(HASH_SEED))
     votes, count = np.zeros(BITS, np.int64), 0
     while some := b"".join(islice(hashes, SHINGLES_AT_ONCE)):

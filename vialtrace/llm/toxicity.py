@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialtrace.llm.lexicon import FOLDS, FULL_VIEW, Lexicon, plain_words
+from vialtrace.llm.passages import in_passages
 from vialtrace.llm.sampling import labelled_sample
 from vialtrace.llm.tasks import array_function, slice_bounds, whole_text
 from vialtrace.llm.vectors import as_lists
@@ -35,6 +36,7 @@ OBFUSCATION = "|".join([r"\pL[\d*#$@!_]+\pL", r"(?:^|\PL)\pL[.-]\pL[.-]\pL", *(s
 # The lexicon is read as three: the terms of at least these weights.
 TIERS = (0.2, 0.45, 0.7)
 STRONGEST_WORDS = 3
+STYLE_MARKS = ("capitals", "punctuation", "exclamations", "obfuscation")
 CALIBRATION_FOLD = 0
 PRIOR_POINTS = 10
 
@@ -95,34 +97,48 @@ class ToxicityModel:
 
 def text_features(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> dict[str, np.ndarray]:
     """The features of each text by name, with the lexicon in the given view of each."""
-    words = Words(pc.replace_substring(texts, ",", ", "))
-    plain = plain_words(words.cores).dictionary_encode()
-    codes, rates = plain.indices.to_numpy()[words.codes], lexicon.rate(plain.dictionary)
-    hits = np.flatnonzero(rates.any(axis=1)[codes])
-    owners, per_word = words.owners[hits], 1 / np.maximum(words.counts, 1)
-    weights = rates[codes[hits], views[owners]]
-
-    features = {f"density_{tier}": words.per_text(owners[weights >= tier]) * per_word for tier in TIERS}
-    features["weighted_density"] = words.per_text(owners, weights**2) * per_word
-    owner, code = distinct_pairs(owners, codes[hits])
-    distinct = rates[code, views[owner]]
-    features["distinct_density"] = words.per_text(owner, distinct**2) * per_word
+    tallies, owners, listed = zip(*(_tally(passage, lexicon, views) for passage in in_passages(texts)))
+    totals = {name: sum(tally[name] for tally in tallies) for name in tallies[0]}
+    per_word = 1 / np.maximum(totals["words"], 1)
+    listed = pa.concat_arrays(listed).dictionary_encode()
+    owner, code = distinct_pairs(np.concatenate(owners), listed.indices.to_numpy())
+    distinct = lexicon.rate(listed.dictionary)[code, views[owner]]
+
+    features = {f"density_{tier}": totals[f"from_{tier}"] * per_word for tier in TIERS}
+    features["weighted_density"] = totals["squared_weights"] * per_word
+    features["distinct_density"] = np.bincount(owner, distinct**2, len(texts)) * per_word
     # Chance hits grow with the root of a text's length, so this is the density in units of its noise.
     features["evidence"] = features["distinct_density"] / np.sqrt(per_word)
     for rank, strongest in enumerate(_strongest(owner, distinct, len(texts)), 1):
         features[f"weight_{rank}"] = strongest
+    features["second_person"] = totals["second_person"] * per_word
+    features["second_person_proximity"] = totals["addressed_weights"]
+    return features | {name: totals[name] * per_word for name in STYLE_MARKS}
 
-    is_pronoun = np.asarray(pc.is_in(plain.dictionary, pa.array(SECOND_PERSON)))[codes]
-    features["second_person"] = words.per_text(words.owners[is_pronoun]) * per_word
-    closeness = _closeness(hits, is_pronoun, words.owners)
-    features["second_person_proximity"] = words.per_text(owners, weights**2 * closeness)
 
+def _tally(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, pa.Array]:
+    """Each text's counts, which add up over passages, and the texts and words of the distinct lexicon hits."""
+    words = Words(pc.replace_substring(texts, ",", ", "))
+    plain = plain_words(words.cores).dictionary_encode()
+    codes, rates = plain.indices.to_numpy()[words.codes], lexicon.rate(plain.dictionary)
+    hits = np.flatnonzero(rates.any(axis=1)[codes])
+    owners = words.owners[hits]
+    weights = rates[codes[hits], views[owners]]
+    is_pronoun = np.asarray(pc.is_in(plain.dictionary, pa.array(SECOND_PERSON)))[codes]
     length, core_length = pc.utf8_length(words.spellings).to_numpy(), pc.utf8_length(words.cores).to_numpy()
-    features["capitals"] = words.total(np.asarray(pc.utf8_is_upper(words.cores)) & (core_length > 1)) * per_word
-    features["punctuation"] = words.total(length - core_length) * per_word
-    features["exclamations"] = words.total(pc.count_substring(words.spellings, "!")) * per_word
-    features["obfuscation"] = words.total(pc.match_substring_regex(words.cores, f"(?i){OBFUSCATION}")) * per_word
-    return features
+    counts = {
+        "words": words.counts,
+        **{f"from_{tier}": words.per_text(owners[weights >= tier]) for tier in TIERS},
+        "squared_weights": words.per_text(owners, weights**2),
+        "second_person": words.per_text(words.owners[is_pronoun]),
+        "addressed_weights": words.per_text(owners, weights**2 * _closeness(hits, is_pronoun, words.owners)),
+        "capitals": words.total(np.asarray(pc.utf8_is_upper(words.cores)) & (core_length > 1)),
+        "punctuation": words.total(length - core_length),
+        "exclamations": words.total(pc.count_substring(words.spellings, "!")),
+        "obfuscation": words.total(pc.match_substring_regex(words.cores, f"(?i){OBFUSCATION}")),
+    }
+    owner, code = distinct_pairs(owners, codes[hits])
+    return counts, owner, plain.dictionary.take(code)
 
 
 def _strongest(owners: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
