@@ -53,6 +53,17 @@ def test_new_junk_is_told_from_new_prose(model):
     assert min(scores[:2]) > 0.9 and max(scores[2:]) < 0.1
 
 
+def test_a_stored_model_gives_the_same_scores_and_is_never_replaced(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded, texts = QualityModel.load(spark, str(tmp_path)), pa.array([prose(random.Random(4), 50), "A | B!!", ""])
+    assert np.array_equal(loaded.space.embed(texts), model.space.embed(texts))
+    assert np.array_equal(loaded.vote(model.vectors), model.vote(model.vectors))
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="holds a quality model"):
+        recipe.TOXICITY.model.load(spark, str(tmp_path))
+
+
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS, [None, *[1] * len(ODD_TEXTS)]))
     scored = model.score(docs)

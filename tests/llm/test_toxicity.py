@@ -64,6 +64,13 @@ def test_unseen_and_disguised_forms_of_a_learned_stem_are_caught(spark, model):
     assert min(scores[:2]) >= 0.7 and scores[2] < 0.1
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, [insulting(random.Random(3), SYLLABLES), prose(random.Random(4), 50), None])
+    for name, fitted in {"learned": model, "constant": ToxicityModel(0.25)}.items():
+        fitted.save(spark, f"{tmp_path}/{name}")
+        assert records(ToxicityModel.load(spark, f"{tmp_path}/{name}").score(docs)) == records(fitted.score(docs))
+
+
 def test_the_calibration_never_falls(model):
     assert (np.diff(model.calibration.predictions.toArray()) >= 0).all()
 

@@ -25,7 +25,6 @@ STEM_LENGTHS = range(3, 9)
 WORD_END = "$"
 MIN_TOXIC_TEXTS = 2
 STANDARD_ERRORS = 2.0
-MAX_TERMS = 50_000
 
 # Signs that are written in place of letters to slip a word past filters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
@@ -33,14 +32,14 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "
 
 @dataclass(frozen=True)
 class Lexicon:
-    """At most ``MAX_TERMS`` terms, and their weights by view with a last row of zeros for unknown terms."""
+    """The terms, and their weights by view with a last row of zeros for unknown terms."""
 
     terms: pa.Array
     weights: np.ndarray
 
     @classmethod
-    def learn(cls, examples: DataFrame, toxic_share: float) -> Lexicon:
-        """Count the terms of ``examples`` (``text``, ``label``, ``fold``) and keep those that point to toxicity."""
+    def learn(cls, examples: DataFrame, toxic_share: float, max_terms: int) -> Lexicon:
+        """Count the terms of ``examples`` (``text``, ``label``, ``fold``) and keep the most toxic ``max_terms``."""
         cells = [f"{name}_{fold}" for fold in range(FOLDS) for name in ("clean", "toxic")]
         schema = ", ".join(["term string", *(f"{cell} long" for cell in cells)])
 
@@ -56,7 +55,7 @@ class Lexicon:
         weights = F.array(*(_weight(texts("toxic", v), texts("clean", v), toxic_share) for v in range(FOLDS + 1)))
         rated = counted.filter(texts("toxic", FULL_VIEW) >= MIN_TOXIC_TEXTS).select("term", weights.alias("weights"))
         best = F.array_max("weights")
-        kept = rated.filter(best > 0).orderBy(best.desc(), "term").limit(MAX_TERMS).toArrow()
+        kept = rated.filter(best > 0).orderBy(best.desc(), "term").limit(max_terms).toArrow()
         table = np.pad(matrix(kept["weights"], np.float64, FOLDS + 1), ((0, 1), (0, 0)))
         return cls(kept["term"].combine_chunks(), table)
 

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrace.llm.latent_space import LatentSpace
+from vialtrace.llm.model_files import read_parts, write_parts
 from vialtrace.llm.sampling import labelled_sample
 from vialtrace.llm.tasks import array_function, sliced, whole_text
 from vialtrace.llm.vectors import as_lists, matrix
@@ -58,6 +59,30 @@ class QualityModel:
         vectors = matrix(table["vector"], np.float64, space.projection.shape[1])
         return cls(space, vectors, table["label"].to_numpy(), neighbours)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later deliveries are judged by the same standard."""
+        write_parts(
+            spark,
+            folder,
+            "quality",
+            terms=self.space.terms,
+            dimensions=self.space.projection.shape[1],
+            projection=self.space.projection,
+            vectors=self.vectors,
+            labels=self.labels,
+            neighbours=self.neighbours,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that :meth:`save` stored. It gives the same scores."""
+        parts = read_parts(spark, folder, "quality")
+        projection, vectors = (
+            np.reshape(parts[name], (len(parts[name]), parts["dimensions"])) for name in ("projection", "vectors")
+        )
+        space = LatentSpace(pa.array(parts["terms"], pa.string()), projection)
+        return cls(space, vectors, np.array(parts["labels"]), parts["neighbours"])
+
     def score(self, docs: DataFrame, text_column: str = "text", output: str = "score") -> DataFrame:
         """Add each text's score from 0 to 1, higher for better. Nothing but the text enters it.
 

@@ -12,10 +12,11 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialtrace.llm.lexicon import FOLDS, FULL_VIEW, Lexicon, plain_words
+from vialtrace.llm.model_files import read_parts, write_parts
 from vialtrace.llm.passages import in_passages
 from vialtrace.llm.sampling import labelled_sample
 from vialtrace.llm.tasks import array_function, slice_bounds, whole_text
@@ -58,6 +59,7 @@ class ToxicityModel:
         max_examples: int = 20_000,
         trees: int = 15,
         depth: int = 3,
+        max_terms: int = 50_000,
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
@@ -65,6 +67,7 @@ class ToxicityModel:
         """Learn from at most ``max_examples`` of the labelled documents, as drawn by ``labelled_sample``.
 
         The trees see four fifths of them, and the calibration the rest. With no examples at all, every score is 0.
+        The lexicon keeps the ``max_terms`` words and stems that point most strongly to toxicity.
         """
         examples = labelled_sample(docs, labels, label_column, max_examples, id_column, text_column)
         examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
@@ -73,7 +76,7 @@ class ToxicityModel:
         if tree_share in (None, 0, 1):
             return cls(toxic_share or 0.0)
 
-        lexicon = Lexicon.learn(examples, toxic_share)
+        lexicon = Lexicon.learn(examples, toxic_share, max_terms)
         table = materialize(_with_features(examples, lexicon, F.col("fold")).drop("text"))
         # The sample is bounded, and in one sorted partition its many small jobs are quick and repeatable.
         table = table.coalesce(1).sortWithinPartitions(vector_to_array("features"), "label")
@@ -81,6 +84,25 @@ class ToxicityModel:
         fitted = boosted.fit(table.filter(for_trees))
         return cls(toxic_share, lexicon, fitted, _calibrate(_with_margin(table.filter(~for_trees), fitted)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later deliveries are judged by the same standard."""
+        lexicon = {}
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+            lexicon = {"terms": self.lexicon.terms, "weights": self.lexicon.weights}
+        write_parts(spark, folder, "toxicity", toxic_share=self.toxic_share, **lexicon)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that :meth:`save` stored. It gives the same scores."""
+        parts = read_parts(spark, folder, "toxicity")
+        if "terms" not in parts:
+            return cls(parts["toxic_share"])
+        lexicon = Lexicon(pa.array(parts["terms"], pa.string()), np.array(parts["weights"]))
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(parts["toxic_share"], lexicon, trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
     def score(self, docs: DataFrame, text_column: str = "text", output: str = "score") -> DataFrame:
         """Add the probability that each text is toxic. Nothing but the text enters it, and nothing is shuffled.
 
