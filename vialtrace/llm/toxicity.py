@@ -119,12 +119,14 @@ class ToxicityModel:
 
 def text_features(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> dict[str, np.ndarray]:
     """The features of each text by name, with the lexicon in the given view of each."""
-    tallies, owners, listed = zip(*(_tally(passage, lexicon, views) for passage in in_passages(texts)))
+    tallies, hits = zip(*(_tally(passage, lexicon, views) for passage in in_passages(texts)))
     totals = {name: sum(tally[name] for tally in tallies) for name in tallies[0]}
     per_word = 1 / np.maximum(totals["words"], 1)
-    listed = pa.concat_arrays(listed).dictionary_encode()
-    owner, code = distinct_pairs(np.concatenate(owners), listed.indices.to_numpy())
-    distinct = lexicon.rate(listed.dictionary)[code, views[owner]]
+    hits = pa.concat_batches(hits)
+    if len(tallies) > 1:
+        # Several passages are those of one text, in which each word counts once.
+        hits = hits.take(pc.index_in(hits["word"].unique(), hits["word"]))
+    owner, distinct = hits["owner"].to_numpy(), hits["weight"].to_numpy()
 
     features = {f"density_{tier}": totals[f"from_{tier}"] * per_word for tier in TIERS}
     features["weighted_density"] = totals["squared_weights"] * per_word
@@ -138,8 +140,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> dict[
     return features | {name: totals[name] * per_word for name in STYLE_MARKS}
 
 
-def _tally(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, pa.Array]:
-    """Each text's counts, which add up over passages, and the texts and words of the distinct lexicon hits."""
+def _tally(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> tuple[dict[str, np.ndarray], pa.RecordBatch]:
+    """Each text's counts, which add up over passages, and its distinct words from the lexicon with their weights."""
     words = Words(pc.replace_substring(texts, ",", ", "))
     plain = plain_words(words.cores).dictionary_encode()
     codes, rates = plain.indices.to_numpy()[words.codes], lexicon.rate(plain.dictionary)
@@ -160,7 +162,8 @@ def _tally(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> tuple[dict[s
         "obfuscation": words.total(pc.match_substring_regex(words.cores, f"(?i){OBFUSCATION}")),
     }
     owner, code = distinct_pairs(owners, codes[hits])
-    return counts, owner, plain.dictionary.take(code)
+    distinct = {"owner": owner, "word": plain.dictionary.take(code), "weight": rates[code, views[owner]]}
+    return counts, pa.record_batch(distinct)
 
 
 def _strongest(owners: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
