@@ -165,6 +165,40 @@ def test_an_export_is_plain_csv_and_json_without_ground_truth(spark, tmp_path):
     ]
 
 
+def test_a_large_batch_written_by_one_task_is_read_back_by_several(spark, tmp_path):
+    ids = spark.range(1_400, numPartitions=1).selectExpr("string(id) AS shipment_id")
+    rest = frame(spark, SHIPMENTS.schema, [shipment(carrier="two\nlines" + "." * 100_000)]).drop("shipment_id")
+    export_feeds(spark, {SHIPMENTS: ids.crossJoin(F.broadcast(rest))}, str(tmp_path))
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.csv")) <= 128 * 1024 * 1024
+    found = values(read_exported_feed(spark, SHIPMENTS, str(tmp_path)), "int(shipment_id)", "spark_partition_id()")
+    assert [number for number, _ in found] == list(range(1_400))
+    assert len({task for _, task in found}) > 1
+
+
+@pytest.mark.parametrize(
+    "outsized",
+    [{"temperature_log": log_of(*[(minute, 5.0) for minute in range(400)])}, {"carrier": '"\n' * 12_000}],
+    ids=["logs", "text"],
+)
+def test_neighbouring_outsized_rows_neither_swell_a_file_nor_shred_the_others(spark, tmp_path, outsized):
+    ordinary = [shipment(shipment_id=str(number), batch_date=(JAN, FEB)[number % 2]) for number in range(2_000)]
+    blank = dict.fromkeys(SHIPMENTS.record_schema.names) | {"batch_date": JAN}
+    original = frame(spark, SHIPMENTS.schema, [*[shipment(**outsized)] * 30, blank, *ordinary]).coalesce(1)
+    write_csv(original, str(folder := tmp_path / "export"), ["batch_date"], max_file_bytes=200_000)
+    sizes = [file.stat().st_size for file in folder.glob("batch_date=*/*.csv")]
+    assert max(sizes) <= 200_000 and len(sizes) <= 30
+    whole = "to_json(struct(*))"
+    assert values(read_csv(spark, str(folder), SHIPMENTS.schema), whole) == values(original, whole)
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_each_record_over_the_file_limit_is_written_whole_to_its_own_file(spark, tmp_path, count):
+    original = frame(spark, SITES.schema, [site()] * count).coalesce(1)
+    write_csv(original, str(folder := tmp_path / "export"), ["batch_date"], max_file_bytes=10)
+    assert len(list(folder.rglob("*.csv"))) == count
+    assert [row.asDict() for row in read_csv(spark, str(folder), SITES.schema).collect()] == [site()] * count
+
+
 def test_a_file_from_pythons_csv_writer_can_be_read(spark, tmp_path):
     path = tmp_path / "sites.csv"
     with path.open("w", newline="", encoding="utf-8") as file:

@@ -7,6 +7,7 @@ columns are JSON text, in which NaN may stand as a bare word. Nothing is trimmed
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,15 @@ TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone"
 TOKENIZER_MAX_FIELDS = 20_480
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
 
+# Quoted fields may span lines, so a file can't be split between tasks and has to be small enough for one.
+MAX_FILE_BYTES = 128 * 1024 * 1024
+# Rows of up to this many times the average size are never set apart as outsized.
+OUTSIZED_FACTOR = 4
+
+# No value of these types is spelled longer than this, even in doubled quotes.
+SCALAR_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+MAX_SCALAR_BYTES = 41
+
 
 def _as_text(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
@@ -88,13 +98,71 @@ def parse_lines(lines: DataFrame, schema: T.StructType, keep_skipped: bool = Fal
     )
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as UTF-8 CSV files into a new folder, leaving out ground-truth columns."""
-    exported = [field for field in rows.schema if not field.name.startswith(GROUND_TRUTH_PREFIX)]
+def _fixed_bytes(data_type: T.DataType) -> int | None:
+    """The most bytes that a value of this type takes in a file, or None if the type sets no bound."""
+    if isinstance(data_type, T.StructType):
+        inner = [_fixed_bytes(field.dataType) for field in data_type]
+        keys = "{" + ",".join(f'""{name}"":' for name in data_type.names) + "}"
+        return None if None in inner else len(keys.encode()) + sum(inner)
+    return MAX_SCALAR_BYTES if isinstance(data_type, SCALAR_TYPES) else None
+
+
+def _field_bytes(value: Column, data_type: T.DataType) -> Column:
+    """The most bytes that a field takes with its quotes and comma. A log is sized by its length, not encoded."""
+    if fixed := _fixed_bytes(data_type):
+        size = F.lit(fixed)
+    elif isinstance(data_type, T.ArrayType) and (element := _fixed_bytes(data_type.elementType)):
+        size = F.array_size(value).cast("long") * (element + len(",")) + len("[]")
+    else:
+        size = F.octet_length(_encode(value, data_type).cast("string")).cast("long") * len('""')
+    return F.coalesce(size, F.lit(0)) + len('"",')
+
+
+def _fit_to_files(rows: DataFrame, max_file_bytes: int) -> tuple[DataFrame, int | None]:
+    """The same rows, and how many of them a file may take to stay within ``max_file_bytes``; None if all fit.
+
+    Spark ends files by row count only. A count by the average row would let neighbouring long logs swell a file,
+    and one by the longest would shred all files. So it goes by the largest ordinary row, and the outsized rows
+    alone are shuffled, evenly over so many tasks that each gets about half a file's worth at most.
+    """
+    size = sum((_field_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(0))
+    size_classes = (
+        rows.select(size.alias("size"))
+        .groupBy(F.ceil(F.log2("size")))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("size").alias("bytes"),
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+        )
+        .collect()
+    )
+    total_bytes = sum(each.bytes for each in size_classes)
+    if total_bytes <= max_file_bytes:
+        return rows, None
+    average = total_bytes / sum(each.rows for each in size_classes)
+    ordinary = max(each.largest for each in size_classes if each.smallest <= OUTSIZED_FACTOR * average)
+    if outsized_bytes := sum(each.bytes for each in size_classes if each.smallest > ordinary):
+        tasks = 2 * math.ceil(outsized_bytes / max_file_bytes)
+        rows = rows.filter(size <= ordinary).union(rows.filter(size > ordinary).repartition(tasks))
+    return rows, max(1, max_file_bytes // ordinary)
+
+
+def write_csv(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), max_file_bytes: int = MAX_FILE_BYTES
+) -> None:
+    """Write ``rows`` as UTF-8 CSV files into a new folder, leaving out ground-truth columns.
+
+    More rows make more files, not larger ones: each has a header and whole records, and at most about
+    ``max_file_bytes``. ``rows`` is read more than once for that, so it must give the same rows each time.
+    """
+    exported = rows.select(*[name for name in rows.columns if not name.startswith(GROUND_TRUTH_PREFIX)])
+    fitted, rows_per_file = _fit_to_files(exported, max_file_bytes)
+    file_limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
     (
-        rows.select(*[_encode(F.col(field.name), field.dataType).alias(field.name) for field in exported])
+        fitted.select(*[_encode(F.col(field.name), field.dataType).alias(field.name) for field in fitted.schema])
         .write.partitionBy(*partition_by)
-        .options(header=True, escape='"', emptyValue="", **TIME_OPTIONS)
+        .options(header=True, escape='"', emptyValue="", **TIME_OPTIONS, **file_limit)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(folder)
     )
