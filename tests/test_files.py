@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import csv
 import json
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.counters import task_metrics
 from tests.records import FEB, JAN, NAN, at, dose, frame, log_of, shipment, site, values
 from tests.studies import write_study
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES
-from vialtrace.plans.loading import queries
+from vialtrace.plans.loading import exports, queries
 from vialtrace.plans.loading.exports import export_feeds, export_labels, read_exported_feed
 from vialtrace.plans.loading.ingest import ingest, unread_files
 from vialtrace.plans.loading.replay import replay_quarantine
@@ -199,6 +201,31 @@ def test_each_record_over_the_file_limit_is_written_whole_to_its_own_file(spark,
     assert [row.asDict() for row in read_csv(spark, str(folder), SITES.schema).collect()] == [site()] * count
 
 
+def test_an_export_writes_interleaved_batches_without_holding_their_rows(spark, tmp_path):
+    feeds = {
+        feed: frame(spark, feed.schema, [record(batch_date=day) for day in (JAN, FEB) * 5]).coalesce(1)
+        for feed, record in {SITES: site, SHIPMENTS: shipment, DOSING_EVENTS: dose}.items()
+    }
+    settings = spark.conf.getAll
+    with task_metrics(spark) as tasks:
+        export_feeds(spark, feeds, str(tmp_path))
+    assert [task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]] == [0, 0, 0]
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("batches", [0, 2, 5], ids=["empty", "all open", "more than may be open"])
+def test_interleaved_copies_and_blank_rows_are_exported_whole_in_bounded_files(spark, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(exports, "MAX_OPEN_FILES", 3)
+    monkeypatch.setattr(exports, "write_csv", partial(write_csv, max_file_bytes=2_000))
+    kinds = [shipment(), shipment(carrier='two\n"lines"'), dict.fromkeys(SHIPMENTS.record_schema.names)]
+    records = [kind | {"batch_date": JAN + timedelta(days)} for kind in kinds * 5 for days in range(batches)]
+    original = frame(spark, SHIPMENTS.schema, records).coalesce(1)
+    export_feeds(spark, {SHIPMENTS: original}, str(tmp_path))
+    assert all(file.stat().st_size <= 2_000 for file in tmp_path.rglob("*.csv"))
+    whole = "to_json(struct(*))"
+    assert values(read_exported_feed(spark, SHIPMENTS, str(tmp_path)), whole) == values(original, whole)
+
+
 def test_a_file_from_pythons_csv_writer_can_be_read(spark, tmp_path):
     path = tmp_path / "sites.csv"
     with path.open("w", newline="", encoding="utf-8") as file:

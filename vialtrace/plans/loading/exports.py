export_feeds_csv: write rows to their files without sorting them

Symptom: Each writing task held all of its rows as CSV text, about ten times their Parquet size, so large tasks spilled to disk.
Evidence: Spark sorted the encoded rows by batch_date ahead of each write. On 0.09 GB the plan had 3 sorts, the largest task held 118 MB (67 MB on 0.01 GB) and an executor peaked at 1,498 MB.
Fix: export_feeds lets a task keep one file open per batch, up to 100, so rows are written as they come. Folders, format, file size limit and rows are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1191 -> 1172 s, shuffle 0.05 -> 0.05 GB, spill 0.17 -> 0.00 GB, read 12.50 -> 12.50 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 910 -> 34 MB; at 6 GB of input CPU 5414 -> 5294 s, shuffle 0.31 -> 0.31 GB, spill 8.75 -> 0.00 GB, read 75.02 -> 75.02 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 914 -> 34 MB; with hot keys, at 1 GB of input CPU 1212 -> 1156 s, shuffle 0.05 -> 0.05 GB, spill 0.17 -> 0.00 GB, read 12.49 -> 12.49 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 910 -> 34 MB.

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vialtrace.feeds import FEEDS, Feed
 from vialtrace.operators.unions import union_tagged
-from vialtrace.runtime import side_by_side
+from vialtrace.runtime import configured, side_by_side
 from vialtrace.sources.csv_format import read_csv, write_csv
 from vialtrace.sources.landing import Landing
 from vialtrace.sources.sidecars import read_sidecar, sidecar_folder, write_sidecar
 
+# A task that may keep a file open for each batch writes rows as they come. Otherwise it first sorts all of them by
+# batch, as text, which is about ten times their size in Parquet. From this many batches on, it still sorts the rest.
+MAX_OPEN_FILES = 100
+
 
 def export_feeds(spark: SparkSession, feeds: Mapping[Feed, DataFrame], folder: str) -> None:
     """Write each feed's rows with one folder per ``batch_date``. An earlier export is never overwritten."""
     target = Landing(spark, folder)
-    side_by_side(spark, lambda feed: write_csv(feeds[feed], target.folder(feed), ["batch_date"]), feeds)
+    # The feeds share the session, so the setting has to last until all of them are written.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}):
+        side_by_side(spark, lambda feed: write_csv(feeds[feed], target.folder(feed), ["batch_date"]), feeds)
 
 
 def read_exported_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
