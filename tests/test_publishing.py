@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.counters import task_metrics
 from tests.records import FEB, JAN, MAR, dose, frame, shipment, values
 from vialtrace.feeds import DOSING_EVENTS, SHIPMENTS, SITES
 from vialtrace.operators import joins
@@ -58,6 +59,27 @@ def test_rows_reach_quarantine_first_and_main_last(warehouse, batches):
     assert values(table.staged(MIXED), "event_id") == ["a", "c"]
 
 
+def test_a_faultless_batch_is_audited_and_counted_in_one_scan(spark, warehouse):
+    doses = [dose(event_id=str(number)) for number in range(1_000)]
+    table = warehouse.bronze(DOSING_EVENTS)
+    names = table.stage(on_batch_branches(frame(spark, DOSING_EVENTS.schema, doses)))
+    with task_metrics(spark) as tasks:
+        table.audit(names)
+    assert table.branches[CLEAN].valid_rows == len(doses)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) // len(doses) == 1
+
+
+def test_null_ids_and_copies_are_counted_apart_from_the_total_of_their_batch(spark, warehouse):
+    doses = [dose(event_id=name, batch_date=FEB) for name in ("a", "", "copy", "copy", "copy", None, None)]
+    doses += [dose(event_id=None, batch_date=MAR)] * 2
+    table = warehouse.bronze(DOSING_EVENTS)
+    table.load(on_batch_branches(frame(spark, DOSING_EVENTS.schema, doses)), [CLEAN, MIXED, SPOILED])
+    outcomes = values(table.outcomes(), "branch_name", "published_count", "quarantined_count")
+    assert outcomes == [(CLEAN, 0, 0), (MIXED, 2, 5), (SPOILED, 0, 2)]
+    assert values(table.main(), "event_id") == ["", "a"]
+    assert values(table.quarantine(), "event_id") == ["copy"] * 3 + [None] * 4
+
+
 @pytest.mark.parametrize("steps_done", [1, 2, 3])
 def test_a_load_picks_up_wherever_the_last_one_stopped(warehouse, batches, steps_done):
     first = warehouse.bronze(DOSING_EVENTS)

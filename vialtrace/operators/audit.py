@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialtrace.operators.expectations import Suite, Unique
+from vialtrace.operators.expectations import Expectation, NotNull, Suite, Unique
 from vialtrace.operators.joins import frequent_keys, lookup, measured_lookup, without
 
 REASON_SEPARATOR = "; "
@@ -85,22 +85,32 @@ class Audit:
         )
         return F.filter(labelled, lambda rule: rule["rows"] > 0)
 
-    def findings(self) -> DataFrame:
+    def findings(self, with_totals: bool = False) -> DataFrame:
         """One row per batch and id, the null id included.
 
         Has ``row_count``, ``failures`` (the id's failing rows for each rule) and ``is_valid``.
+
+        ``with_totals`` counts each whole batch in the same pass. That ``row_count`` comes in a further row, which is
+        marked ``is_total`` and, having no id, is never valid.
         """
         row_count = F.count("*")
-        repeats = F.when(self._has_id & (row_count > 1), row_count).otherwise(F.count_if(self._id_is_taken))
-        failures = [
-            repeats if rule == self._unique_id else F.count_if(fails)
-            for rule, fails in zip(self.suite.rules, self._row_failures)
-        ]
-        return (
-            self._prepared.groupBy(*self.record_key)
-            .agg(row_count.alias("row_count"), F.array(*failures).alias("failures"))
-            .withColumn("is_valid", self._has_id & (F.array_max("failures") == 0))
-        )
+
+        def failing_rows(rule: Expectation, fails: Column) -> Column:
+            if rule == self._unique_id:
+                return F.when(self._has_id & (row_count > 1), row_count).otherwise(F.count_if(self._id_is_taken))
+            # A task holds every counter once per record, and this one follows from the record's key.
+            if rule == NotNull(self.suite.id_column):
+                return F.when(self._has_id, 0).otherwise(row_count)
+            return F.count_if(fails)
+
+        failures = map(failing_rows, self.suite.rules, self._row_failures)
+        figures = [row_count.alias("row_count"), F.array(*failures).alias("failures")]
+        if with_totals:
+            groups = self._prepared.groupingSets([self.record_key, self.batch_columns], *self.record_key)
+            figures.append((F.grouping(self.suite.id_column) == 1).alias("is_total"))
+        else:
+            groups = self._prepared.groupBy(*self.record_key)
+        return groups.agg(*figures).withColumn("is_valid", self._has_id & (F.array_max("failures") == 0))
 
     def sound_rows(self) -> DataFrame:
         """The rows that have nothing wrong in themselves. Another row of their id may still spoil them."""

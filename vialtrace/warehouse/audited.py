@@ -135,7 +135,7 @@ class AuditedTable:
         if not staged:
             return
         audit = self._audit_of(staged)
-        failed = audit.findings().filter("NOT is_valid").persist()
+        failed = audit.findings(with_totals=True).filter("is_total OR NOT is_valid").persist()
         try:
             tallies = self._tally(staged, failed)
             audited = [self._counted(branch, tallies.get(branch.name)) for branch in staged]
@@ -249,15 +249,19 @@ class AuditedTable:
         return Audit(marked, self.suite, [BRANCH], id_is_taken=F.isnotnull("_is_taken"))
 
     def _tally(self, branches: list[Branch], failed: DataFrame) -> dict[str, Row]:
-        """Each branch's counts, and the size of its findings on repeated ids. Collects a row per branch."""
-        staged = self._read((branch, Part.STAGED) for branch in branches).selectExpr(BRANCH, "1 AS rows")
+        """Each branch's counts, and the size of its findings on repeated ids. Collects a row per branch.
+
+        ``failed`` includes the audit's totals, so the staged rows needn't be read again to be counted.
+        """
         rejected = self._read((branch, Part.REJECTED) for branch in branches).selectExpr(BRANCH, "1 AS rejected")
-        invalid = failed.select(
+        is_total, row_count = F.col("is_total"), F.col("row_count")
+        audited = failed.select(
             BRANCH,
-            F.col("row_count").alias("invalid"),
-            F.when(F.col("row_count") > 1, row_bytes(*failed.columns)).alias("shared_bytes"),
+            F.when(is_total, row_count).alias("rows"),
+            F.when(~is_total, row_count).alias("invalid"),
+            F.when(~is_total & (row_count > 1), row_bytes(*failed.drop("is_total").columns)).alias("shared_bytes"),
         )
-        counts = staged.unionByName(rejected, True).unionByName(invalid, True).fillna(0)
+        counts = audited.unionByName(rejected, True).fillna(0)
         by_branch = counts.groupBy(branch_of(BRANCH).alias(BRANCH))
         totals = by_branch.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
         return {row[BRANCH]: row for row in totals.collect()}
